@@ -213,10 +213,13 @@ def removed_fragments(df: DataFrame, rules: list[Rule], text: str = "txn_desc",
     if not ordered:
         return spark.createDataFrame([], "rule_name string, fragment string, occurrences bigint, txns bigint")
     seen = intermediate_texts(text, ordered)
+    def tag(name: str):
+        return lambda m: F.struct(F.lit(name).alias("rule_name"), m.alias("fragment"))
+
     pieces = [
         F.transform(
             F.coalesce(F.regexp_extract_all(seen[i], F.lit(r.pattern), 0), F.array().cast("array<string>")),
-            lambda m, name=r.name: F.struct(F.lit(name).alias("rule_name"), m.alias("fragment")),
+            tag(r.name),
         )
         for i, r in enumerate(ordered)
     ]

@@ -86,7 +86,7 @@ def _period_map(spark: SparkSession, group: list) -> DataFrame:
 
 
 def customer_days(txns: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
-    """One row per (cust_key, txn_date): amount sum (NULL when all NULL) and row count.
+    """One row per (cust_key, txn_date): amount sum (NULL when all NULL) and row count `txn_rows`.
 
     NULL customers and dates are dropped; `lo`/`hi` bound the dates scanned.
     """
@@ -96,7 +96,7 @@ def customer_days(txns: DataFrame, lo: dt.date | None = None, hi: dt.date | None
     if hi is not None:
         f = f.where(F.col("txn_date") <= F.lit(hi))
     return f.groupBy("cust_key", "txn_date").agg(
-        F.sum("txn_amt").alias("amt"), F.count(F.lit(1)).alias("n")
+        F.sum("txn_amt").alias("amt"), F.count(F.lit(1)).alias("txn_rows")
     )
 
 
@@ -147,7 +147,7 @@ def _panel_group(days: DataFrame, period_map: DataFrame) -> DataFrame:
     agg = joined.groupBy("as_of", "N", "cust_key", "week_end").agg(
         F.sum(F.when(cur, F.col("amt"))).alias("spent"),
         F.count_if(cur).alias("active_days"),
-        F.sum(F.when(cur, F.col("n"))).alias("txn_cnt"),
+        F.sum(F.when(cur, F.col("txn_rows"))).alias("txn_cnt"),
         F.max(~cur).alias("in_prev"),
     )
     return agg.where((F.col("active_days") > 0) & F.col("in_prev")).select(

@@ -417,3 +417,71 @@ def panel_report_ordered(spark: SparkSession, root: str) -> DataFrame:
     cols = ["row_no", "cust_key", "N", "last_day_of_curr_wk", "total_spent_amt", "total_active_days", "total_txn_cnt"]
     replace_table(numbered.select(*cols), path, sort_within=["row_no"])
     return read_table(spark, path)
+
+
+# ---- incremental and streaming -----------------------------------------
+
+
+def incremental_ingest_new_files(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the feed in runs by landing cut-off (each file once), then returns the file log.
+
+    The cut-offs are the ends of the feed's landing years, then everything; the
+    last run finds nothing new.
+    """
+    i = Inputs(spark, root)
+    wh = new_run_dir(spark, "incremental")
+    years = [r["y"] for r in i.raw.select(F.year("landed_at").alias("y")).distinct().orderBy("y").collect()]
+    for y in years[:-1]:
+        job.ingest_new_files(i.raw, wh, landed_by=dt.datetime(y + 1, 1, 1))
+    job.ingest_new_files(i.raw, wh)
+    job.ingest_new_files(i.raw, wh)
+    return job.read_file_log(spark, wh)
+
+
+def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    from cardledger.streaming import feed
+
+    return feed.read_feed_stream(spark, root, name_glob="card_txns.parquet")
+
+
+def stream_ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
+    from cardledger.streaming import feed
+
+    run = new_run_dir(spark, "stream-ingest")
+    feed.start_ingest(_feed_stream(spark, root), f"{run}/bronze", f"{run}/checkpoint").awaitTermination()
+    return feed.read_ingested_bronze(spark, f"{run}/bronze")
+
+
+def stream_late_row_alerts(spark: SparkSession, root: str) -> DataFrame:
+    from cardledger.streaming import feed
+
+    run = new_run_dir(spark, "stream-alerts")
+    feed.start_late_alerts(_feed_stream(spark, root), f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/alerts")
+
+
+def stream_upsert_gold(spark: SparkSession, root: str) -> DataFrame:
+    from cardledger.streaming import feed
+
+    i = Inputs(spark, root)
+    run = new_run_dir(spark, "stream-gold")
+    feed.start_gold_upserts(
+        _feed_stream(spark, root), i.rules, i.calendar, i.span, f"{run}/versions", f"{run}/checkpoint"
+    ).awaitTermination()
+    return feed.gold_view(spark, i.ledger, f"{run}/versions")
+
+
+def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    from cardledger.streaming import feed
+
+    run = new_run_dir(spark, "stream-daily")
+    feed.start_daily_totals(_feed_stream(spark, root), f"{run}/contributions", f"{run}/checkpoint").awaitTermination()
+    return feed.daily_totals_view(spark, f"{run}/contributions")
+
+
+def stream_daily_totals_watermarked(spark: SparkSession, root: str) -> DataFrame:
+    from cardledger.streaming import feed
+
+    run = new_run_dir(spark, "stream-spend")
+    feed.start_watermarked_spend(_feed_stream(spark, root), f"{run}/spend", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/spend")

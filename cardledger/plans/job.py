@@ -23,7 +23,7 @@ from cardledger.operators import ingest, merge, panel
 from cardledger.operators.cleaning import clean_by_passes, clean_by_rules
 from cardledger.operators.delay import add_delay
 from cardledger.operators.rules import Rule, collect_rules
-from cardledger.sources.snapshots import read_table, replace_table, table_exists
+from cardledger.sources.snapshots import append_to_table, read_table, replace_table, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -189,7 +189,7 @@ def backfill_panels(current: DataFrame, calendar: DataFrame, dates: DataFrame, w
         kept = read_table(spark, path).join(asked, "as_of", "left_anti")
         rows = kept.select(*cols).unionByName(rows.select(*cols))
     replace_table(rows.select(*cols), path, partition_by=["as_of"])
-    return read_table(spark, path)
+    return read_table(spark, path).select(*cols)
 
 
 # ---- the whole job ------------------------------------------------------
@@ -226,3 +226,61 @@ def run_reporting_job(
     gold = sync_gold(delayed, warehouse, initial=initial_gold)
     store_panel(current, calendar, today, warehouse)
     return gold
+
+
+# ---- incremental ingest -------------------------------------------------
+
+# Most landing files one incremental run takes on; their names are broadcast.
+MAX_FILES_PER_RUN = 1_000_000
+
+
+def file_log_rows(triaged: DataFrame) -> DataFrame:
+    """Per landing file: rows read, accepted and rejected, first and last landing time."""
+    return triaged.groupBy("src_file").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows_read"),
+        F.count_if(F.col("outcome") == "accepted").cast("bigint").alias("rows_accepted"),
+        F.count_if(F.col("outcome") == "rejected").cast("bigint").alias("rows_rejected"),
+        F.min("landed_at").alias("first_landed"),
+        F.max("landed_at").alias("last_landed"),
+    )
+
+
+def ingest_new_files(raw: DataFrame, warehouse: str, landed_by=None) -> int:
+    """Loads the landing files not yet in the file log; returns how many were loaded.
+
+    A file is taken when every one of its rows landed by `landed_by` (all files
+    when None). Its accepted and rejected rows are appended to the ingest table
+    as one segment, and the file's log rows are committed with that segment
+    (they sit in the same snapshot folder), so a file is either fully loaded and
+    logged or not at all, and a restart skips what is logged.
+    """
+    spark = raw.sparkSession
+    path = table_path(warehouse, "ingest_log")
+    per_file = raw.groupBy("src_file").agg(F.max("landed_at").alias("last"))
+    if landed_by is not None:
+        per_file = per_file.where(F.col("last") <= F.lit(landed_by))
+    if table_exists(spark, path):
+        logged = read_table(spark, path).where(F.col("kind") == "file").select("src_file").distinct()
+        per_file = per_file.join(logged, "src_file", "left_anti")
+    new_files = per_file.select("src_file")
+    n = new_files.count()
+    if n == 0:
+        return 0
+    if n > MAX_FILES_PER_RUN:
+        raise ValueError(f"{n} new files exceed {MAX_FILES_PER_RUN} per run; load them with a landing cut-off")
+    triaged = ingest.triage(raw.join(F.broadcast(new_files), "src_file", "left_semi"))
+    rows = triaged.withColumn("kind", F.lit("row"))
+    log_rows = file_log_rows(triaged).withColumn("kind", F.lit("file"))
+    segment = rows.unionByName(log_rows, allowMissingColumns=True)
+    append_to_table(segment, path, partition_by=["kind", "outcome"])
+    return n
+
+
+def read_file_log(spark: SparkSession, warehouse: str) -> DataFrame:
+    log_df = read_table(spark, table_path(warehouse, "ingest_log")).where(F.col("kind") == "file")
+    return log_df.select("src_file", "rows_read", "rows_accepted", "rows_rejected", "first_landed", "last_landed")
+
+
+def read_incremental_bronze(spark: SparkSession, warehouse: str) -> DataFrame:
+    rows = read_table(spark, table_path(warehouse, "ingest_log")).where(F.col("kind") == "row")
+    return ingest.bronze_from_triage(rows)

@@ -23,8 +23,12 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("committed_at", T.LongType()),
     T.StructField("snapshot", T.StringType()),
     T.StructField("rows", T.LongType()),
+    T.StructField("mode", T.StringType()),
 ])
 
+# Commit modes: a replace starts the table afresh; an append adds a segment to it.
+REPLACE, APPEND = "replace", "append"
+
 
 def _commits(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -33,24 +37,35 @@ def _commits(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _latest_snapshot(spark: SparkSession, path: str) -> str | None:
+def _live_segments(spark: SparkSession, path: str) -> list[str]:
+    """Snapshot folders that make up the table: the last replace and the appends after it."""
     commits = _commits(spark, path)
     if commits is None:
-        return None
-    row = commits.orderBy(F.col("committed_at").desc(), F.col("snapshot").desc()).limit(1).collect()
-    return row[0]["snapshot"] if row else None
+        return []
+    rows = commits.orderBy("committed_at", "snapshot").collect()
+    live: list[str] = []
+    for r in rows:
+        if (r["mode"] or REPLACE) == REPLACE:
+            live = [r["snapshot"]]
+        else:
+            live.append(r["snapshot"])
+    return live
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return _latest_snapshot(spark, path) is not None
+    return bool(_live_segments(spark, path))
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The newest committed snapshot of the table at `path`."""
-    snap = _latest_snapshot(spark, path)
-    if snap is None:
+    """The committed rows of the table at `path`."""
+    live = _live_segments(spark, path)
+    if not live:
         raise FileNotFoundError(f"no committed table at {path}")
-    return spark.read.parquet(f"{path}/{snap}")
+    out = None
+    for seg in live:
+        df = spark.read.parquet(f"{path}/{seg}")
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out
 
 
 def replace_table(
@@ -60,9 +75,13 @@ def replace_table(
     partition_by: list[str] | None = None,
     sort_within: list[str] | None = None,
     check=None,
+    mode: str = REPLACE,
 ) -> str:
     """Writes `df` as the table's new snapshot and commits it; returns the snapshot name.
 
+    With `mode` APPEND the snapshot is added to the table as a new segment
+    instead of replacing it.
+
     `schema`, when given, casts and orders the columns by name. `check`, when
     given, is called with the written (not yet committed) snapshot and may raise
     to abandon the write, which leaves the table unchanged.
@@ -80,11 +99,16 @@ def replace_table(
     if check is not None:
         check(written)
     rows = written.count()
-    record = spark.createDataFrame([(time.time_ns(), snap, rows)], _COMMIT_SCHEMA)
+    record = spark.createDataFrame([(time.time_ns(), snap, rows, mode)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{path}/_commits/{snap}")
     return snap
 
 
+def append_to_table(df: DataFrame, path: str, **kwargs) -> str:
+    """Adds `df` to the table as a committed segment; returns the segment name."""
+    return replace_table(df, path, mode=APPEND, **kwargs)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Creates an empty table with `schema` unless one is already committed."""
     if not table_exists(spark, path):
