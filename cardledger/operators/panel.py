@@ -86,7 +86,7 @@ def _period_map(spark: SparkSession, group: list) -> DataFrame:
 
 
 def customer_days(txns: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
-    """One row per (cust_key, txn_date): amount sum (NULL when all NULL) and row count `txn_rows`.
+    """One row per (cust_key, txn_date): amount in cents (NULL when all NULL) and row count `txn_rows`.
 
     NULL customers and dates are dropped; `lo`/`hi` bound the dates scanned.
     """
@@ -95,8 +95,11 @@ def customer_days(txns: DataFrame, lo: dt.date | None = None, hi: dt.date | None
         f = f.where(F.col("txn_date") >= F.lit(lo))
     if hi is not None:
         f = f.where(F.col("txn_date") <= F.lit(hi))
+    # Amounts are summed as whole cents in a long: exact for decimal(10,2) and
+    # kept in the fixed-width fast path of the hash aggregate.
+    cents = (F.col("txn_amt") * 100).cast("long")
     return f.groupBy("cust_key", "txn_date").agg(
-        F.sum("txn_amt").alias("amt"), F.count(F.lit(1)).alias("txn_rows")
+        F.sum(cents).alias("amt_cents"), F.count(F.lit(1)).alias("txn_rows")
     )
 
 
@@ -145,7 +148,7 @@ def _panel_group(days: DataFrame, period_map: DataFrame) -> DataFrame:
     joined = days.join(F.broadcast(period_map), days["txn_date"] == period_map["day"], "inner")
     cur = F.col("is_curr")
     agg = joined.groupBy("as_of", "N", "cust_key", "week_end").agg(
-        F.sum(F.when(cur, F.col("amt"))).alias("spent"),
+        F.sum(F.when(cur, F.col("amt_cents"))).alias("spent_cents"),
         F.count_if(cur).alias("active_days"),
         F.sum(F.when(cur, F.col("txn_rows"))).alias("txn_cnt"),
         F.max(~cur).alias("in_prev"),
@@ -155,7 +158,7 @@ def _panel_group(days: DataFrame, period_map: DataFrame) -> DataFrame:
         "cust_key",
         F.col("N").cast("smallint").alias("N"),
         F.col("week_end").alias("last_day_of_curr_wk"),
-        F.col("spent").cast("decimal(20,2)").alias("total_spent_amt"),
+        (F.col("spent_cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("total_spent_amt"),
         F.col("active_days").cast("int").alias("total_active_days"),
         F.col("txn_cnt").cast("int").alias("total_txn_cnt"),
     )

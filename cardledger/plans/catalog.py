@@ -475,8 +475,8 @@ def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     from cardledger.streaming import feed
 
     run = new_run_dir(spark, "stream-daily")
-    feed.start_daily_totals(_feed_stream(spark, root), f"{run}/contributions", f"{run}/checkpoint").awaitTermination()
-    return feed.daily_totals_view(spark, f"{run}/contributions")
+    feed.start_version_log(_feed_stream(spark, root), f"{run}/versions", f"{run}/checkpoint").awaitTermination()
+    return feed.daily_totals_from_versions(spark, f"{run}/versions")
 
 
 def stream_daily_totals_watermarked(spark: SparkSession, root: str) -> DataFrame:

@@ -11,9 +11,14 @@ so a stop and restart loses and repeats nothing:
   version log; the gold view keeps the latest-landed version per txn_id over the
   starting table, so an older version never replaces a newer one, whatever the
   order of arrival, and a replayed batch changes nothing.
-* `start_daily_totals` keeps per-transaction state (`applyInPandasWithState`)
-  and emits signed contributions, so corrections and re-sends replace rather
-  than add to earlier versions; totals are sums of the contributions.
+* `start_version_log` appends every accepted version; `daily_totals_from_versions`
+  keeps, per txn_id, the latest-landed version (the per-transaction state lives
+  in the log), so corrections and re-sends replace rather than add to earlier
+  versions. The stream itself is stateless and stays in the JVM.
+* `start_daily_totals` is the same result from Spark's state store: per-txn_id
+  state in `applyInPandasWithState` emits signed contributions that are summed.
+  It calls Python once per key and micro-batch, so the version log is the
+  default; the signed contributions suit consumers that want deltas.
 * `start_watermarked_spend` is daily spend with a lateness limit: records whose
   day has fallen behind the watermark are dropped.
 """
@@ -129,7 +134,22 @@ def gold_view(spark: SparkSession, start: DataFrame, sink: str) -> DataFrame:
     return latest.select(*[f.name for f in schemas.GOLD_TXN.fields])
 
 
-# ---- daily totals with per-transaction state -----------------------------
+# ---- daily totals ---------------------------------------------------------
+
+VERSION_LOG_COLUMNS = ["txn_id", "txn_date", "post_date", "txn_amt", "txn_desc", "cust_key", "landed_at", "src_file"]
+
+
+def start_version_log(stream: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
+    """Appends every accepted, typed version as it lands (exactly once per input row)."""
+    return _start(ingest.accepted_rows(stream).select(*VERSION_LOG_COLUMNS), sink, checkpoint, **kw)
+
+
+def daily_totals_from_versions(spark: SparkSession, sink: str) -> DataFrame:
+    """Daily totals over the latest-landed version of each transaction in the log."""
+    from cardledger.operators.reports import daily_totals
+
+    return daily_totals(latest_versions(spark.read.parquet(sink).select(*VERSION_LOG_COLUMNS)))
+
 
 CONTRIBUTION = T.StructType([
     T.StructField("txn_id", T.StringType()),

@@ -47,6 +47,7 @@ def test_streams_survive_restart_and_match_batch(spark, scratch):
             feed.start_gold_upserts(stream, RULES, calendar, span, f"{scratch}/versions", f"{scratch}/ck2"),
             feed.start_daily_totals(stream, f"{scratch}/contrib", f"{scratch}/ck3"),
             feed.start_late_alerts(stream, f"{scratch}/alerts", f"{scratch}/ck4"),
+            feed.start_version_log(stream, f"{scratch}/log", f"{scratch}/ck5"),
         ):
             q.awaitTermination()
 
@@ -71,6 +72,8 @@ def test_streams_survive_restart_and_match_batch(spark, scratch):
     totals = sorted(map(tuple, feed.daily_totals_view(spark, f"{scratch}/contrib").collect()))
     expected = sorted(map(tuple, reports.daily_totals(ingest.current_transactions(raw)).collect()))
     assert totals == expected
+    from_log = sorted(map(tuple, feed.daily_totals_from_versions(spark, f"{scratch}/log").collect()))
+    assert from_log == expected
 
     alerts = spark.read.parquet(f"{scratch}/alerts")
     assert [r["txn_id"] for r in alerts.collect()] == [ID_C]
