@@ -485,3 +485,32 @@ def stream_daily_totals_watermarked(spark: SparkSession, root: str) -> DataFrame
     run = new_run_dir(spark, "stream-spend")
     feed.start_watermarked_spend(_feed_stream(spark, root), f"{run}/spend", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/spend")
+
+
+# ---- calendar and landing-file round trips ------------------------------
+
+
+def rebuild_work_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuilds the calendar from weekends plus the weekday holidays it lists.
+
+    A calendar that follows the weekend-and-holiday rule is reproduced exactly,
+    so any difference from the stored table points at a flag set by hand.
+    """
+    i = Inputs(spark, root)
+    span = i.span
+    holidays = i.calendar.where(cal.is_nonworking() & ~F.dayofweek("day").isin(1, 7)).select("day")
+    return cal.build_calendar(spark, span.first_day, span.last_day, holidays)
+
+
+def feed_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Delivers the feed as CSV landing files and reads them back with the declared schema.
+
+    The result equals the feed row for row: spaces, empty strings, NULLs, quotes
+    and timestamps survive, which is what typed ingest of CSV deliveries needs.
+    """
+    from cardledger import schemas
+    from cardledger.sources.feed import NULL_MARKER, read_csv_typed, write_csv_landing
+
+    run = new_run_dir(spark, "csv-landing")
+    write_csv_landing(Inputs(spark, root).raw, f"{run}/landing")
+    return read_csv_typed(spark, f"{run}/landing", schemas.RAW_FEED, null_marker=NULL_MARKER)

@@ -493,6 +493,14 @@ SELECT txn_id, txn_date, post_date, delay, txn_amt, txn_desc, cust_key FROM ledg
 WHERE txn_id NOT IN (SELECT txn_id FROM src)
 """
 
+REBUILD_WORK_CALENDAR = r"""
+SELECT day, CASE WHEN isodow(day) IN (6, 7) OR coalesce(is_nonworking = 'Y', false) THEN 'Y' ELSE 'N' END
+       AS is_nonworking
+FROM work_calendar
+"""
+
+FEED_CSV_ROUND_TRIP = "SELECT * FROM card_txns"
+
 
 # Query name -> reference SQL. Queries whose result is the same table share SQL.
 BY_QUERY = {
@@ -554,4 +562,6 @@ BY_QUERY = {
     "stream_late_row_alerts": STREAM_LATE_ROW_ALERTS,
     "stream_upsert_gold": STREAM_UPSERT_GOLD,
     "restart_stream_upsert": STREAM_UPSERT_GOLD,
+    "rebuild_work_calendar": REBUILD_WORK_CALENDAR,
+    "feed_csv_round_trip": FEED_CSV_ROUND_TRIP,
 }

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Field text that stands for NULL in landing files written by this library.
+NULL_MARKER = "\\N"
+
 
 def read_input(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Reads the Parquet table `name` under `root`, optionally pruned to `columns`."""
@@ -18,19 +21,29 @@ def read_input(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
-def read_csv_typed(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
+def read_csv_typed(
+    spark: SparkSession, path: str, schema: StructType, header: bool = True, null_marker: str | None = None
+) -> DataFrame:
     """Reads delimited files with a declared schema, bound by position.
 
     The header line is skipped, not used for names. Leading and trailing spaces
-    are kept, since a cleaning rule may start with a space.
+    are kept, since a cleaning rule may start with a space. Quoted fields may
+    span lines; CRLF and LF line ends are both read. An empty field is NULL,
+    unless `null_marker` names the text that stands for NULL (as in files from
+    `write_csv_landing`), in which case an empty field is the empty string.
     """
+    reader = spark.read
+    if null_marker is not None:
+        reader = reader.option("nullValue", null_marker).option("emptyValue", "")
     return (
-        spark.read.schema(schema)
+        reader.schema(schema)
         .option("header", header)
         .option("sep", ",")
         .option("mode", "PERMISSIVE")
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
         .csv(path)
     )
 
@@ -43,3 +56,23 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
 def read_csv_raw(spark: SparkSession, path: str) -> DataFrame:
     """Reads CSV with no options: string columns _c0, _c1, ... and the header as a row."""
     return spark.read.csv(path)
+
+
+def write_csv_landing(df: DataFrame, path: str) -> None:
+    """Writes rows as comma-separated landing files with a header, keeping every value.
+
+    Spaces at either end are kept, NULL is written as the marker \\N (so it
+    stays distinct from the empty string, written as ""), and timestamps keep
+    their microseconds, so `read_csv_typed` with the same schema gives the rows
+    back. A text value that is exactly \\N cannot be told from NULL.
+    """
+    (
+        df.write.option("header", True)
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("escapeQuotes", True)
+        .csv(path)
+    )
