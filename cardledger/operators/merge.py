@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UpdateRule = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
@@ -59,6 +59,24 @@ def merge_sync(
     return j.select(*exprs)
 
 
+DUPLICATE_KEY_MESSAGE = "merge source holds a key more than once"
+
+
+def fail_on_duplicate_key(df: DataFrame, key: str) -> DataFrame:
+    """`df` unchanged, but evaluating it fails when a non-NULL `key` value repeats.
+
+    The count runs in the job that consumes `df`. A source coming out of an
+    aggregate or join on `key` is already clustered and sorted by it, so the
+    check adds no shuffle; any other source is shuffled by the key once.
+    """
+    n = F.count(F.lit(1)).over(Window.partitionBy(key))
+    guard = F.when(
+        F.col(key).isNotNull() & (F.col("_key_rows") > 1),
+        F.raise_error(F.concat(F.lit(DUPLICATE_KEY_MESSAGE + ": "), F.col(key).cast("string"))),
+    ).otherwise(F.lit(True))
+    return df.withColumn("_key_rows", n).where(guard).drop("_key_rows")
+
+
 def assert_unique_key(df: DataFrame, key: str) -> None:
     """Raises when `key` repeats among non-NULL values (reads only the key column)."""
     dups = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).limit(1).collect()

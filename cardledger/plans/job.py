@@ -124,8 +124,9 @@ def sync_gold(
 
     `initial` is the table's state when no gold table is committed yet (for
     example a table carried over from an earlier system); without it the table
-    starts empty. The merged rows are written to a new snapshot, checked for a
-    repeated txn_id (which abandons the write), and only then committed.
+    starts empty. The merged rows are written to a new snapshot and committed
+    only if the write finishes; a repeated txn_id fails the write itself, so
+    nothing is committed.
     """
     spark = delayed.sparkSession
     path = table_path(warehouse, "gold_txn")
@@ -137,12 +138,12 @@ def sync_gold(
         target = spark.createDataFrame([], schemas.GOLD_TXN)
     source = gold_rows(delayed)
     merged = merge.merge_sync(target, source, "txn_id", GOLD_COLUMNS[1:], update=update)
-    replace_table(
-        merged,
-        path,
-        schemas.GOLD_TXN,
-        check=lambda written: merge.assert_unique_key(written, "txn_id"),
-    )
+    try:
+        replace_table(merge.fail_on_duplicate_key(merged, "txn_id"), path, schemas.GOLD_TXN)
+    except Exception as e:
+        if merge.DUPLICATE_KEY_MESSAGE in str(e):
+            raise merge.DuplicateSourceKeyError(merge.DUPLICATE_KEY_MESSAGE) from e
+        raise
     return read_table(spark, path)
 
 
@@ -220,7 +221,10 @@ def run_reporting_job(
     load_calendar(calendar, warehouse)
     ingest_feed(raw, warehouse)
     bronze = read_bronze(spark, warehouse)
-    current = ingest.latest_versions(bronze)
+    # The current transactions feed both the gold sync and the panel; a reliable
+    # checkpoint (in the shared checkpoint folder) computes them once, keeps their
+    # hash partitioning by txn_id for the sync, and survives lost executors.
+    current = ingest.latest_versions(bronze).checkpoint()
     silver = publish_silver(clean(current, valid_rules, clean_method))
     delayed = add_delay(silver, calendar, delay_method, span)
     gold = sync_gold(delayed, warehouse, initial=initial_gold)

@@ -493,6 +493,28 @@ SELECT txn_id, txn_date, post_date, delay, txn_amt, txn_desc, cust_key FROM ledg
 WHERE txn_id NOT IN (SELECT txn_id FROM src)
 """
 
+PANEL_WEEK_OVER_WEEK = "WITH " + _CURRENT + "," + _CALENDAR + r""",
+weekly AS (SELECT DISTINCT as_of FROM report_dates WHERE run_kind = 'weekly'),
+pairs AS (SELECT as_of FROM weekly WHERE (as_of - 7) IN (SELECT as_of FROM weekly)),
+wanted AS (SELECT as_of FROM pairs UNION SELECT (as_of - 7)::DATE FROM pairs),
+ends AS (SELECT a.as_of, w.week_end FROM wanted a JOIN cal c ON c.day = a.as_of JOIN weeks w USING (wk_seq)),
+bounds AS (
+  SELECT as_of, (week_end - 27)::DATE AS cs, week_end AS ce,
+         ((week_end - 27) - INTERVAL 1 YEAR)::DATE AS ps, (week_end - INTERVAL 1 YEAR)::DATE AS pe
+  FROM ends
+),
+active AS (
+  SELECT DISTINCT b.as_of, c.cust_key
+  FROM bounds b JOIN cur c ON c.txn_date BETWEEN b.cs AND b.ce AND c.cust_key IS NOT NULL
+  WHERE EXISTS (SELECT 1 FROM cur p WHERE p.cust_key = c.cust_key AND p.txn_date BETWEEN b.ps AND b.pe)
+),
+later AS (SELECT as_of, cust_key FROM active WHERE as_of IN (SELECT as_of FROM pairs)),
+earlier AS (SELECT (as_of + 7)::DATE AS as_of, cust_key FROM active WHERE (as_of + 7) IN (SELECT as_of FROM pairs))
+SELECT as_of, cust_key, 'entered' AS change FROM (SELECT * FROM later EXCEPT SELECT * FROM earlier)
+UNION ALL
+SELECT as_of, cust_key, 'left' AS change FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later)
+"""
+
 REBUILD_WORK_CALENDAR = r"""
 SELECT day, CASE WHEN isodow(day) IN (6, 7) OR coalesce(is_nonworking = 'Y', false) THEN 'Y' ELSE 'N' END
        AS is_nonworking
@@ -562,6 +584,7 @@ BY_QUERY = {
     "stream_late_row_alerts": STREAM_LATE_ROW_ALERTS,
     "stream_upsert_gold": STREAM_UPSERT_GOLD,
     "restart_stream_upsert": STREAM_UPSERT_GOLD,
+    "panel_week_over_week": PANEL_WEEK_OVER_WEEK,
     "rebuild_work_calendar": REBUILD_WORK_CALENDAR,
     "feed_csv_round_trip": FEED_CSV_ROUND_TRIP,
 }
