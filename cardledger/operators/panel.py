@@ -68,20 +68,21 @@ def _map_rows(b) -> int:
     return (b["curr_end"] - b["curr_start"]).days + 1 + (b["prev_end"] - b["prev_start"]).days + 1
 
 
-def _period_map(spark: SparkSession, group: list) -> DataFrame:
-    """Day -> (as_of, N, is_curr) for the periods of one group of requests."""
-    req = spark.createDataFrame(
-        [(b["as_of"], int(b["N"]), b["curr_start"], b["curr_end"], b["prev_start"], b["prev_end"]) for b in group],
-        "as_of date, N smallint, curr_start date, curr_end date, prev_start date, prev_end date",
-    )
-    curr = req.select(
-        "as_of", "N", F.col("curr_end").alias("week_end"), F.lit(True).alias("is_curr"),
-        F.explode(F.sequence("curr_start", "curr_end")).alias("day"),
-    )
-    prev = req.select(
-        "as_of", "N", F.col("curr_end").alias("week_end"), F.lit(False).alias("is_curr"),
-        F.explode(F.sequence("prev_start", "prev_end")).alias("day"),
+def _requests(spark: SparkSession, group: list) -> DataFrame:
+    """One row per (as_of, N) of a group, numbered by `pid`."""
+    return spark.createDataFrame(
+        [(k, b["as_of"], int(b["N"]), b["curr_start"], b["curr_end"], b["prev_start"], b["prev_end"])
+         for k, b in enumerate(group)],
+        "pid int, as_of date, N smallint, curr_start date, curr_end date, prev_start date, prev_end date",
     )
+
+
+def _period_map(requests: DataFrame) -> DataFrame:
+    """Day -> (pid, is_curr) for the current and prior periods of the requests."""
+    curr = requests.select("pid", F.lit(True).alias("is_curr"),
+                           F.explode(F.sequence("curr_start", "curr_end")).alias("day"))
+    prev = requests.select("pid", F.lit(False).alias("is_curr"),
+                           F.explode(F.sequence("prev_start", "prev_end")).alias("day"))
     return curr.unionByName(prev)
 
 
@@ -139,25 +140,32 @@ def panel_for_bounds(txns: DataFrame, bounds: DataFrame) -> DataFrame:
         days = days.checkpoint()
     out = None
     for g in groups:
-        part = _panel_group(days, _period_map(spark, g))
+        part = _panel_group(days, _requests(spark, g))
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def _panel_group(days: DataFrame, period_map: DataFrame) -> DataFrame:
+def _panel_group(days: DataFrame, requests: DataFrame) -> DataFrame:
+    """Panel rows of one group of requests: one broadcast equi-join and one aggregate.
+
+    The aggregate is keyed by (pid, cust_key); the request's columns are attached
+    afterwards from the small request table.
+    """
+    period_map = _period_map(requests)
     joined = days.join(F.broadcast(period_map), days["txn_date"] == period_map["day"], "inner")
     cur = F.col("is_curr")
-    agg = joined.groupBy("as_of", "N", "cust_key", "week_end").agg(
+    agg = joined.groupBy("pid", "cust_key").agg(
         F.sum(F.when(cur, F.col("amt_cents"))).alias("spent_cents"),
         F.count_if(cur).alias("active_days"),
         F.sum(F.when(cur, F.col("txn_rows"))).alias("txn_cnt"),
         F.max(~cur).alias("in_prev"),
     )
-    return agg.where((F.col("active_days") > 0) & F.col("in_prev")).select(
+    active = agg.where((F.col("active_days") > 0) & F.col("in_prev"))
+    return active.join(F.broadcast(requests.select("pid", "as_of", "N", "curr_end")), "pid").select(
         "as_of",
         "cust_key",
         F.col("N").cast("smallint").alias("N"),
-        F.col("week_end").alias("last_day_of_curr_wk"),
+        F.col("curr_end").alias("last_day_of_curr_wk"),
         (F.col("spent_cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("total_spent_amt"),
         F.col("active_days").cast("int").alias("total_active_days"),
         F.col("txn_cnt").cast("int").alias("total_txn_cnt"),
