@@ -1,26 +1,31 @@
 """Where jobs put the tables and checkpoints they write.
 
 Everything goes under the shared folder the cluster names in
-`spark.checkpoint.dir`, never under a machine-local temporary folder. Each run
-gets a fresh sub-folder, so runs never overwrite one another.
+`spark.checkpoint.dir`, never under a machine-local temporary folder. When that
+setting is missing, a folder inside the session's warehouse directory (shared
+storage on a cluster) is named as the checkpoint folder instead. Each run gets a
+fresh sub-folder, so runs never overwrite one another.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; it must be set on the cluster."""
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder, set from the warehouse directory if missing."""
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder that every executor can reach"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        path = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        log.warning("spark.checkpoint.dir is not set; using %s", path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
