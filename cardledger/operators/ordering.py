@@ -12,8 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardledger.sources.workspace import shared_dir
+
 
 def number_in_order(df: DataFrame, order: list[str], out: str = "row_no") -> DataFrame:
+    shared_dir(df.sparkSession)
     sorted_df = df.orderBy(*order).withColumns({
         "_pid": F.spark_partition_id(),
         "_mid": F.monotonically_increasing_id(),

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.schemas import PANEL_HORIZONS
+from cardledger.sources.workspace import shared_dir
 
 # Largest day-to-period map broadcast in one join (rows of four small columns).
 MAX_PERIOD_MAP_ROWS = 2_000_000
@@ -137,6 +138,7 @@ def panel_for_bounds(txns: DataFrame, bounds: DataFrame) -> DataFrame:
     days = customer_days(txns, lo, hi)
     groups = _groups(rows)
     if len(groups) > 1:
+        shared_dir(spark)
         days = days.checkpoint()
     out = None
     for g in groups:

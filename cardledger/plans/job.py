@@ -24,6 +24,7 @@ from cardledger.operators.cleaning import clean_by_passes, clean_by_rules
 from cardledger.operators.delay import add_delay
 from cardledger.operators.rules import Rule, collect_rules
 from cardledger.sources.snapshots import append_to_table, read_table, replace_table, table_exists
+from cardledger.sources.workspace import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -224,6 +225,7 @@ def run_reporting_job(
     # The current transactions feed both the gold sync and the panel; a reliable
     # checkpoint (in the shared checkpoint folder) computes them once, keeps their
     # hash partitioning by txn_id for the sync, and survives lost executors.
+    shared_dir(spark)
     current = ingest.latest_versions(bronze).checkpoint()
     silver = publish_silver(clean(current, valid_rules, clean_method))
     delayed = add_delay(silver, calendar, delay_method, span)
