@@ -8,12 +8,15 @@ current period.
 
 Plan: the facts are pre-aggregated once to one row per (customer, day) with a
 map-side partial aggregate, which bounds every later row count by active
-customer-days, even for a customer holding a large share of all rows. A small
-map from each day to the (as-of, N, current or prior) periods holding it is
-broadcast and equi-joined to those rows, and one aggregate by (as-of, N,
-customer) gives every panel row. The map has sum(14N) rows per as-of date; its
-size is computed on the driver and requests are split into groups that each
-stay under the broadcast limit.
+customer-days, even for a customer holding a large share of the rows. The
+windows of one as-of date are nested (a shared end, earlier starts for longer
+horizons), so a small map sends each day to each as-of date whose widest window
+holds it, tagged with the narrowest horizon ("band") that holds it. The map is
+broadcast and equi-joined to the customer-days, and one aggregate per (as-of,
+customer) keeps per-band sums; a horizon's measures are the sums over its band
+and the narrower ones. The map has about 730 rows per as-of date; its size is
+computed on the driver and requests are split into groups that each stay under
+the broadcast limit.
 """
 
 from __future__ import annotations
@@ -65,25 +68,58 @@ def _collect_bounds(bounds: DataFrame) -> list:
     return bounds.select("as_of", "N", "curr_start", "curr_end", "prev_start", "prev_end").collect()
 
 
-def _map_rows(b) -> int:
-    return (b["curr_end"] - b["curr_start"]).days + 1 + (b["prev_end"] - b["prev_start"]).days + 1
+def _per_date(bounds: list) -> list[dict]:
+    """Requests grouped by as-of date, horizons ascending, with their window starts."""
+    by_date: dict = {}
+    for b in bounds:
+        by_date.setdefault(b["as_of"], []).append(b)
+    out = []
+    for as_of, rows in sorted(by_date.items()):
+        rows = sorted(rows, key=lambda r: r["N"])
+        out.append({
+            "as_of": as_of,
+            "week_end": rows[0]["curr_end"],
+            "prev_end": rows[0]["prev_end"],
+            "horizons": [int(r["N"]) for r in rows],
+            "curr_starts": [r["curr_start"] for r in rows],
+            "prev_starts": [r["prev_start"] for r in rows],
+        })
+    return out
+
+
+def _map_rows(d: dict) -> int:
+    return (d["week_end"] - d["curr_starts"][-1]).days + 1 + (d["prev_end"] - d["prev_starts"][-1]).days + 1
 
 
-def _requests(spark: SparkSession, group: list) -> DataFrame:
-    """One row per (as_of, N) of a group, numbered by `pid`."""
+def _requests(spark: SparkSession, group: list[dict]) -> DataFrame:
+    """One row per as-of date of a group, numbered by `aid`, with its window starts."""
     return spark.createDataFrame(
-        [(k, b["as_of"], int(b["N"]), b["curr_start"], b["curr_end"], b["prev_start"], b["prev_end"])
-         for k, b in enumerate(group)],
-        "pid int, as_of date, N smallint, curr_start date, curr_end date, prev_start date, prev_end date",
+        [(k, d["as_of"], d["week_end"], d["prev_end"], d["curr_starts"], d["prev_starts"])
+         for k, d in enumerate(group)],
+        "aid int, as_of date, week_end date, prev_end date, curr_starts array<date>, prev_starts array<date>",
     )
 
 
+def _band(day, starts) -> object:
+    """Index of the smallest horizon whose window (starts ascending by horizon) holds `day`."""
+    return F.array_position(F.transform(starts, lambda s: day >= s), F.lit(True)).cast("int") - 1
+
+
 def _period_map(requests: DataFrame) -> DataFrame:
-    """Day -> (pid, is_curr) for the current and prior periods of the requests."""
-    curr = requests.select("pid", F.lit(True).alias("is_curr"),
-                           F.explode(F.sequence("curr_start", "curr_end")).alias("day"))
-    prev = requests.select("pid", F.lit(False).alias("is_curr"),
-                           F.explode(F.sequence("prev_start", "prev_end")).alias("day"))
+    """Day -> (aid, is_curr, band) over each as-of date's widest current and prior windows.
+
+    The windows of one as-of date are nested (same end, earlier starts for longer
+    horizons), so each day needs one entry, tagged with the smallest horizon
+    holding it, instead of one entry per horizon.
+    """
+    curr = requests.select(
+        "aid", "curr_starts", F.lit(True).alias("is_curr"),
+        F.explode(F.sequence(F.element_at("curr_starts", -1), F.col("week_end"))).alias("day"),
+    ).select("aid", "is_curr", "day", _band(F.col("day"), F.col("curr_starts")).alias("band"))
+    prev = requests.select(
+        "aid", "prev_starts", F.lit(False).alias("is_curr"),
+        F.explode(F.sequence(F.element_at("prev_starts", -1), F.col("prev_end"))).alias("day"),
+    ).select("aid", "is_curr", "day", _band(F.col("day"), F.col("prev_starts")).alias("band"))
     return curr.unionByName(prev)
 
 
@@ -105,14 +141,14 @@ def customer_days(txns: DataFrame, lo: dt.date | None = None, hi: dt.date | None
     )
 
 
-def _groups(bounds: list) -> list[list]:
+def _groups(dates: list[dict]) -> list[list[dict]]:
     groups, cur, size = [], [], 0
-    for b in sorted(bounds, key=lambda r: (r["as_of"], r["N"])):
-        rows = _map_rows(b)
+    for d in dates:
+        rows = _map_rows(d)
         if cur and size + rows > MAX_PERIOD_MAP_ROWS:
             groups.append(cur)
             cur, size = [], 0
-        cur.append(b)
+        cur.append(d)
         size += rows
     if cur:
         groups.append(cur)
@@ -135,39 +171,69 @@ def panel_for_bounds(txns: DataFrame, bounds: DataFrame) -> DataFrame:
         return spark.createDataFrame([], schema)
     lo = min(min(b["curr_start"], b["prev_start"]) for b in rows)
     hi = max(max(b["curr_end"], b["prev_end"]) for b in rows)
-    days = customer_days(txns, lo, hi)
-    groups = _groups(rows)
+    # Customer-days are few per customer (at most one per calendar day, however
+    # many rows a customer holds), so clustering them by customer is skew-safe;
+    # it lets the (as_of, customer) aggregate after the broadcast join run without
+    # shuffling the joined rows, which outnumber the customer-days many times.
+    days = customer_days(txns, lo, hi).repartition("cust_key")
+    dates = _per_date(rows)
+    groups = _groups(dates)
     if len(groups) > 1:
         shared_dir(spark)
         days = days.checkpoint()
     out = None
     for g in groups:
-        part = _panel_group(days, _requests(spark, g))
+        part = _panel_group(days, _requests(spark, g), g)
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def _panel_group(days: DataFrame, requests: DataFrame) -> DataFrame:
-    """Panel rows of one group of requests: one broadcast equi-join and one aggregate.
+def _panel_group(days: DataFrame, requests: DataFrame, group: list[dict]) -> DataFrame:
+    """Panel rows of one group of as-of dates: one broadcast equi-join and one aggregate.
 
-    The aggregate is keyed by (pid, cust_key); the request's columns are attached
-    afterwards from the small request table.
+    Per (as-of date, customer) the aggregate keeps, for each horizon band, the
+    current-window spend, active days and rows, and the smallest band with a
+    prior-window day. A horizon's measures are the sums over its band and the
+    narrower ones, and it is active when both its windows hold a day.
     """
+    horizons = sorted({n for d in group for n in d["horizons"]})
+    if any(d["horizons"] != horizons for d in group):
+        raise ValueError("every as-of date of a group must ask for the same horizons")
     period_map = _period_map(requests)
     joined = days.join(F.broadcast(period_map), days["txn_date"] == period_map["day"], "inner")
-    cur = F.col("is_curr")
-    agg = joined.groupBy("pid", "cust_key").agg(
-        F.sum(F.when(cur, F.col("amt_cents"))).alias("spent_cents"),
-        F.count_if(cur).alias("active_days"),
-        F.sum(F.when(cur, F.col("txn_rows"))).alias("txn_cnt"),
-        F.max(~cur).alias("in_prev"),
+    cur, band = F.col("is_curr"), F.col("band")
+    aggs = [F.min(F.when(~cur, band)).alias("prev_band")]
+    for h in range(len(horizons)):
+        in_band = cur & (band == h)
+        aggs += [
+            F.sum(F.when(in_band, F.col("amt_cents"))).alias(f"a{h}"),
+            F.count_if(in_band).alias(f"d{h}"),
+            F.sum(F.when(in_band, F.col("txn_rows"))).alias(f"c{h}"),
+        ]
+    agg = joined.groupBy("aid", "cust_key").agg(*aggs)
+    per_horizon = []
+    for h, n in enumerate(horizons):
+        amounts = [F.col(f"a{b}") for b in range(h + 1)]
+        spent = F.when(F.coalesce(*amounts).isNotNull(),
+                       sum((F.coalesce(a, F.lit(0)) for a in amounts[1:]), F.coalesce(amounts[0], F.lit(0))))
+        active_days = sum((F.col(f"d{b}") for b in range(1, h + 1)), F.col("d0"))
+        txn_cnt = sum((F.coalesce(F.col(f"c{b}"), F.lit(0)) for b in range(1, h + 1)), F.coalesce(F.col("c0"), F.lit(0)))
+        per_horizon.append(F.struct(
+            F.lit(n).cast("smallint").alias("N"),
+            spent.alias("spent_cents"),
+            active_days.alias("active_days"),
+            txn_cnt.alias("txn_cnt"),
+            (F.col("prev_band") <= h).alias("in_prev"),
+        ))
+    exploded = agg.select("aid", "cust_key", F.explode(F.array(*per_horizon)).alias("p")).select(
+        "aid", "cust_key", "p.*"
     )
-    active = agg.where((F.col("active_days") > 0) & F.col("in_prev"))
-    return active.join(F.broadcast(requests.select("pid", "as_of", "N", "curr_end")), "pid").select(
+    active = exploded.where((F.col("active_days") > 0) & F.coalesce(F.col("in_prev"), F.lit(False)))
+    return active.join(F.broadcast(requests.select("aid", "as_of", "week_end")), "aid").select(
         "as_of",
         "cust_key",
-        F.col("N").cast("smallint").alias("N"),
-        F.col("curr_end").alias("last_day_of_curr_wk"),
+        "N",
+        F.col("week_end").alias("last_day_of_curr_wk"),
         (F.col("spent_cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("total_spent_amt"),
         F.col("active_days").cast("int").alias("total_active_days"),
         F.col("txn_cnt").cast("int").alias("total_txn_cnt"),
