@@ -20,10 +20,16 @@ def count_matches(c: str | Column, pattern: str) -> Column:
     return F.coalesce(F.size(F.regexp_extract_all(_col(c), F.lit(pattern), 0)), F.lit(0)).cast("int")
 
 
+# Whitespace trimmed from merchant keys: the Unicode White_Space characters and
+# the four information separators U+001C to U+001F.
+EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+
+
 def merchant_name(c: str | Column) -> Column:
     """Merchant key of a cleaned description: edge whitespace removed, full Unicode upper case.
 
-    NULL when the description is NULL or nothing is left.
+    Upper-casing uses the full case mapping ('ß' becomes 'SS'). NULL when the
+    description is NULL or nothing is left.
     """
-    m = F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    m = F.upper(F.regexp_replace(_col(c), EDGE_WHITESPACE, ""))
     return F.when(F.char_length(m) > 0, m)

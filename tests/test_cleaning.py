@@ -121,3 +121,13 @@ def test_valid_rules_keep_their_spaces(spark):
                                               "name string, priority int, pattern string"))
     assert [r.name for r in got] == ["p", "c"]
     assert got[1].pattern == " (GBR) *$"
+
+
+def test_merchant_key_trims_unicode_edges_and_folds_case(spark):
+    from cardledger.functions import merchant_name
+
+    # Descriptions made up for the test.
+    rows = [("  straße\t",), ("  ",), (None,), ("café  bar 　",), ("\x1fX\x1c",)]
+    df = spark.createDataFrame(rows, "d string")
+    got = [r[0] for r in df.select(merchant_name("d")).collect()]
+    assert got == ["STRASSE", None, None, "CAFÉ  BAR", "X"]
