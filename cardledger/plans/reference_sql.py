@@ -515,6 +515,81 @@ UNION ALL
 SELECT as_of, cust_key, 'left' AS change FROM (SELECT * FROM earlier EXCEPT SELECT * FROM later)
 """
 
+# Merchant key: edge whitespace (Unicode White_Space and U+001C..U+001F) removed,
+# 'ß' spelled 'SS' before upper-casing (full case mapping), empty -> NULL.
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}]"
+_MERCHANT = (
+    "nullif(upper(replace(regexp_replace(desc_cleaned, '^" + _WS + "+|" + _WS + "+$', '', 'g'), 'ß', 'SS')), '')"
+)
+
+MERCHANT_MONTHLY_SPEND = "WITH RECURSIVE " + _SILVER + r""",
+m AS (SELECT *, """ + _MERCHANT + r""" AS merchant FROM silver WHERE txn_date IS NOT NULL)
+SELECT merchant, date_trunc('month', txn_date)::DATE AS txn_month, count(*) AS txns,
+       count(DISTINCT cust_key) AS customers, sum(txn_amt)::DECIMAL(20,2) AS spend
+FROM m WHERE merchant IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_MERCHANTS_BY_SPEND = "WITH RECURSIVE " + _SILVER + r""",
+m AS (SELECT *, """ + _MERCHANT + r""" AS merchant FROM silver WHERE year(txn_date) = 2024),
+per AS (SELECT merchant, sum(txn_amt)::DECIMAL(20,2) AS spend, count(*) AS txns
+        FROM m WHERE merchant IS NOT NULL GROUP BY merchant HAVING sum(txn_amt) IS NOT NULL)
+SELECT rank::INTEGER AS rank, merchant, spend, txns
+FROM (SELECT row_number() OVER (ORDER BY spend DESC, merchant) AS rank, * FROM per) WHERE rank <= 20
+"""
+
+APPROX_TOP_MERCHANTS = "WITH RECURSIVE " + _SILVER + r""",
+m AS (SELECT """ + _MERCHANT + r""" AS merchant FROM silver WHERE year(txn_date) = 2024),
+k AS (SELECT merchant FROM m WHERE merchant IS NOT NULL)
+SELECT merchant, count(*) AS txns_est FROM k GROUP BY merchant
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM k)
+"""
+
+DELAY_BY_MERCHANT = "WITH RECURSIVE " + _DELAYED + r""",
+m AS (SELECT *, """ + _MERCHANT + r""" AS merchant FROM delayed WHERE delay IS NOT NULL)
+SELECT merchant, count(*) AS txns, avg(delay)::DOUBLE AS avg_delay, max(delay)::INTEGER AS max_delay,
+       count(*) FILTER (delay < 0) AS reversed
+FROM m WHERE merchant IS NOT NULL GROUP BY merchant HAVING count(*) >= 100
+"""
+
+_VERSION = "{'txn_date': txn_date, 'post_date': post_date, 'txn_amt': txn_amt, 'txn_desc': txn_desc, 'cust_key': cust_key}"
+
+CORRECTION_HISTORY = r"""
+WITH g AS (
+  SELECT txn_id, min(landed_at) AS first_landed, max(landed_at) AS latest_landed,
+         arg_min(""" + _VERSION + r""", landed_at) AS a, arg_max(""" + _VERSION + r""", landed_at) AS b
+  FROM card_txns GROUP BY txn_id
+),
+c AS (
+  SELECT txn_id, first_landed, latest_landed, list_filter([
+    CASE WHEN a.txn_date IS DISTINCT FROM b.txn_date THEN 'txn_date' END,
+    CASE WHEN a.post_date IS DISTINCT FROM b.post_date THEN 'post_date' END,
+    CASE WHEN a.txn_amt IS DISTINCT FROM b.txn_amt THEN 'txn_amt' END,
+    CASE WHEN a.txn_desc IS DISTINCT FROM b.txn_desc THEN 'txn_desc' END,
+    CASE WHEN a.cust_key IS DISTINCT FROM b.cust_key THEN 'cust_key' END], lambda x: x IS NOT NULL) AS changed
+  FROM g
+)
+SELECT * FROM c WHERE len(changed) > 0
+"""
+
+
+def _infer_one(col: str) -> str:
+    date_ok = (f"regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+               f"AND try_strptime({col}, '%Y-%m-%d') IS NOT NULL")
+    dec_ok = f"regexp_full_match({col}, '-?[0-9]+([.][0-9]+)?')"
+    return (
+        f"SELECT '{col}' AS column_name, count({col}) AS non_null, "
+        f"count(*) FILTER ({date_ok}) AS date_ok, count(*) FILTER ({dec_ok}) AS decimal_ok, "
+        f"max(length({col}))::INTEGER AS max_chars, "
+        f"CASE WHEN count({col}) > 0 AND count(*) FILTER ({date_ok}) = count({col}) THEN 'date' "
+        f"WHEN count({col}) > 0 AND count(*) FILTER ({dec_ok}) = count({col}) THEN 'decimal' "
+        f"ELSE 'string' END AS suggested FROM card_txns"
+    )
+
+
+INFER_RAW_TYPES = "\nUNION ALL\n".join(
+    _infer_one(c) for c in ["txn_id", "txn_date", "post_date", "txn_amt", "txn_desc", "cust_key"]
+)
+
 REBUILD_WORK_CALENDAR = r"""
 SELECT day, CASE WHEN isodow(day) IN (6, 7) OR coalesce(is_nonworking = 'Y', false) THEN 'Y' ELSE 'N' END
        AS is_nonworking
@@ -585,6 +660,12 @@ BY_QUERY = {
     "stream_upsert_gold": STREAM_UPSERT_GOLD,
     "restart_stream_upsert": STREAM_UPSERT_GOLD,
     "panel_week_over_week": PANEL_WEEK_OVER_WEEK,
+    "merchant_monthly_spend": MERCHANT_MONTHLY_SPEND,
+    "top_merchants_by_spend": TOP_MERCHANTS_BY_SPEND,
+    "approx_top_merchants": APPROX_TOP_MERCHANTS,
+    "delay_by_merchant": DELAY_BY_MERCHANT,
+    "correction_history": CORRECTION_HISTORY,
+    "infer_raw_types": INFER_RAW_TYPES,
     "rebuild_work_calendar": REBUILD_WORK_CALENDAR,
     "feed_csv_round_trip": FEED_CSV_ROUND_TRIP,
 }
