@@ -54,3 +54,13 @@ def test_reports_stay_in_the_jvm(spark):
                  "weekly_customer_spend", "snapshot_drift"):
         plan = plan_of(getattr(catalog, name)(spark, root))
         assert not any(n in plan for n in PYTHON_NODES), name
+
+
+def test_scale_settings_grow_with_input():
+    from cardledger.plans.settings import scale_settings
+
+    small = scale_settings(10 * 1024 * 1024, cores=8)
+    huge = scale_settings(100 * 1024**4, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(huge["spark.sql.shuffle.partitions"]) == 409600
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
