@@ -479,9 +479,9 @@ def stream_upsert_gold(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     run = new_run_dir(spark, "stream-gold")
     feed.start_gold_upserts(
-        _feed_stream(spark, root), i.rules, i.calendar, i.span, f"{run}/versions", f"{run}/checkpoint"
+        _feed_stream(spark, root), i.rules, i.calendar, i.span, f"{run}/gold", f"{run}/checkpoint", start=i.ledger
     ).awaitTermination()
-    return feed.gold_view(spark, i.ledger, f"{run}/versions")
+    return feed.gold_view(spark, i.ledger, f"{run}/gold")
 
 
 def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -76,11 +76,13 @@ def replace_table(
     sort_within: list[str] | None = None,
     check=None,
     mode: str = REPLACE,
+    tag: str | None = None,
 ) -> str:
     """Writes `df` as the table's new snapshot and commits it; returns the snapshot name.
 
     With `mode` APPEND the snapshot is added to the table as a new segment
-    instead of replacing it.
+    instead of replacing it. `tag` (letters, digits, '-' and '_') is kept in the
+    snapshot's name so that `has_tag` can tell whether such a write committed.
 
     `schema`, when given, casts and orders the columns by name. `check`, when
     given, is called with the written (not yet committed) snapshot and may raise
@@ -90,20 +92,28 @@ def replace_table(
     if schema is not None:
         df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     snap = f"snapshot-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if tag:
+        snap = f"{snap}-{tag}"
     writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
     writer = writer_df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/{snap}")
-    written = spark.read.parquet(f"{path}/{snap}")
     if check is not None:
-        check(written)
-    rows = written.count()
-    record = spark.createDataFrame([(time.time_ns(), snap, rows, mode)], _COMMIT_SCHEMA)
+        check(spark.read.parquet(f"{path}/{snap}"))
+    record = spark.createDataFrame([(time.time_ns(), snap, None, mode)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{path}/_commits/{snap}")
     return snap
 
 
+def has_tag(spark: SparkSession, path: str, tag: str) -> bool:
+    """True when a write tagged `tag` has committed to the table at `path`."""
+    try:
+        return bool(spark.read.schema(_COMMIT_SCHEMA).json(f"{path}/_commits/*-{tag}").limit(1).collect())
+    except AnalysisException:
+        return False
+
+
 def append_to_table(df: DataFrame, path: str, **kwargs) -> str:
     """Adds `df` to the table as a committed segment; returns the segment name."""
     return replace_table(df, path, mode=APPEND, **kwargs)

@@ -7,10 +7,14 @@ so a stop and restart loses and repeats nothing:
 * `start_ingest` appends typed rows and rejects (Parquet file sink, one folder
   partitioned by outcome).
 * `start_late_alerts` appends one alert per row that landed over 30 days late.
-* `start_gold_upserts` appends each arriving version, cleaned and delayed, to a
-  version log; the gold view keeps the latest-landed version per txn_id over the
-  starting table, so an older version never replaces a newer one, whatever the
-  order of arrival, and a replayed batch changes nothing.
+* `start_gold_upserts` commits each micro-batch's arriving versions, cleaned and
+  delayed, as a segment appended to a snapshot table, tagged with the batch id
+  so a replayed batch is skipped; every `compact_every` batches it commits the
+  resolved table as a replacing snapshot (in the same thread, so no append can
+  race it). The gold view keeps the latest-landed version per txn_id over the
+  starting table and the live segments, so an older version never replaces a
+  newer one, whatever the order of arrival, and reads stay bounded by the
+  compaction interval.
 * `start_version_log` appends every accepted version; `daily_totals_from_versions`
   keeps, per txn_id, the latest-landed version (the per-transaction state lives
   in the log), so corrections and re-sends replace rather than add to earlier
@@ -40,6 +44,7 @@ from cardledger.operators.delay import delay_by_sequence
 from cardledger.operators.ingest import latest_versions
 from cardledger.operators.reports import late_rows
 from cardledger.operators.rules import Rule
+from cardledger.sources.snapshots import append_to_table, has_tag, read_table, replace_table, table_exists
 
 
 def read_feed_stream(
@@ -113,25 +118,75 @@ def gold_versions(stream: DataFrame, rules: list[Rule], calendar: DataFrame, spa
     )
 
 
-def start_gold_upserts(stream: DataFrame, rules: list[Rule], calendar: DataFrame, span: CalendarSpan,
-                       sink: str, checkpoint: str, **kw) -> StreamingQuery:
-    return _start(gold_versions(stream, rules, calendar, span), sink, checkpoint, **kw)
-
-
-def gold_view(spark: SparkSession, start: DataFrame, sink: str) -> DataFrame:
+def start_gold_upserts(
+    stream: DataFrame,
+    rules: list[Rule],
+    calendar: DataFrame,
+    span: CalendarSpan,
+    table: str,
+    checkpoint: str,
+    start: DataFrame | None = None,
+    compact_every: int = 50,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Upserts arriving versions into the gold snapshot table at `table`.
+
+    `start` is the gold table before the stream (rows without a landing time);
+    the first compaction folds it in, so `gold_view` must be given the same one.
+    """
+    versions = gold_versions(stream, rules, calendar, span)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tag = f"batch{batch_id:012d}"
+        if not has_tag(spark, table, tag):
+            append_to_table(batch.select(*VERSION_COLUMNS), table, tag=tag)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_tag = f"compact{batch_id:012d}"
+            if not has_tag(spark, table, compact_tag):
+                replace_table(_resolve(spark, start, table, keep_landed=True), table, tag=compact_tag)
+
+    w = stream_writer(versions, checkpoint, available_now).foreachBatch(write_batch)
+    return w.start()
+
+
+def stream_writer(df: DataFrame, checkpoint: str, available_now: bool = True):
+    w = df.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+
+
+def _resolve(spark: SparkSession, start: DataFrame | None, table: str, keep_landed: bool = False) -> DataFrame:
+    """Latest-landed version per txn_id over the starting rows and the table's live segments."""
+    gold_cols = [f.name for f in schemas.GOLD_TXN.fields]
+    parts = []
+    if table_exists(spark, table):
+        live = read_table(spark, table).select(*VERSION_COLUMNS)
+        parts.append(live)
+        compacted = has_compaction(spark, table)
+    else:
+        compacted = False
+    if start is not None and not compacted:
+        parts.append(start.select(*gold_cols).withColumn("landed_at", F.lit(None).cast("timestamp")))
+    if not parts:
+        empty = spark.createDataFrame([], schemas.GOLD_TXN)
+        return empty.withColumn("landed_at", F.lit(None).cast("timestamp")) if keep_landed else empty
+    both = parts[0]
+    for p in parts[1:]:
+        both = both.unionByName(p)
+    # Rows carried over from the starting table have no landing time and lose to any version.
+    ordered = both.withColumn("_order", F.coalesce(F.col("landed_at"), F.lit("0001-01-01 00:00:00").cast("timestamp")))
+    latest = latest_versions(ordered, key="txn_id", order="_order").drop("_order")
+    return latest.select(*VERSION_COLUMNS) if keep_landed else latest.select(*gold_cols)
+
+
+def has_compaction(spark: SparkSession, table: str) -> bool:
+    """True once the table's live segments start from a compaction (which holds the starting rows)."""
+    return has_tag(spark, table, "compact*")
+
+
+def gold_view(spark: SparkSession, start: DataFrame, table: str) -> DataFrame:
     """The gold table: per txn_id, the latest-landed streamed version, else the starting row."""
-    base = start.select(*[f.name for f in schemas.GOLD_TXN.fields]).withColumn(
-        "landed_at", F.lit(None).cast("timestamp")
-    )
-    try:
-        versions = spark.read.parquet(sink).select(*VERSION_COLUMNS)
-    except Exception:
-        versions = spark.createDataFrame([], base.schema)
-    both = versions.unionByName(base).withColumn(
-        "_order", F.coalesce(F.col("landed_at"), F.lit("0001-01-01 00:00:00").cast("timestamp"))
-    )
-    latest = latest_versions(both.drop("landed_at"), key="txn_id", order="_order")
-    return latest.select(*[f.name for f in schemas.GOLD_TXN.fields])
+    return _resolve(spark, start, table)
 
 
 # ---- daily totals ---------------------------------------------------------

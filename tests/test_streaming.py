@@ -29,6 +29,10 @@ WAVE2 = [
     (ID_B, "2024-03-04", "2024-03-04", "-5.00", "CAFE  IRL", "C2", TS(2024, 3, 8, 3), "f2"),
 ]
 RULES = [Rule("country", 90, r" (GBR|IRL) *$")]
+# A gold row from before the stream whose id never arrives; it must survive compactions.
+ID_D = "DDDDDDDD-0000-4000-8000-000000000004"
+START = [(ID_D, dt.date(2023, 1, 2), dt.date(2023, 1, 3), 1, Decimal("3.00"), "KEPT", "C9"),
+         (ID_A, dt.date(2023, 1, 2), dt.date(2023, 1, 3), 1, Decimal("1.00"), "OLD", "C1")]
 
 
 def land(spark, rows, path):
@@ -40,11 +44,14 @@ def test_streams_survive_restart_and_match_batch(spark, scratch):
     span = validate_calendar(calendar)
     landing = f"{scratch}/landing"
 
+    START_DF = spark.createDataFrame(START, schemas.GOLD_TXN)
+
     def run_all():
         stream = feed.read_feed_stream(spark, f"{landing}/*", files_per_batch=1)
         for q in (
             feed.start_ingest(stream, f"{scratch}/bronze", f"{scratch}/ck1"),
-            feed.start_gold_upserts(stream, RULES, calendar, span, f"{scratch}/versions", f"{scratch}/ck2"),
+            feed.start_gold_upserts(stream, RULES, calendar, span, f"{scratch}/gold", f"{scratch}/ck2",
+                                    start=START_DF, compact_every=2),
             feed.start_daily_totals(stream, f"{scratch}/contrib", f"{scratch}/ck3"),
             feed.start_late_alerts(stream, f"{scratch}/alerts", f"{scratch}/ck4"),
             feed.start_version_log(stream, f"{scratch}/log", f"{scratch}/ck5"),
@@ -63,9 +70,10 @@ def test_streams_survive_restart_and_match_batch(spark, scratch):
         map(tuple, ingest.accepted_rows(raw).collect()), key=repr)
     assert feed.read_ingested_quarantine(spark, f"{scratch}/bronze").count() == 1
 
-    start = spark.createDataFrame([], schemas.GOLD_TXN)
-    gold = {r["txn_id"]: r for r in feed.gold_view(spark, start, f"{scratch}/versions").collect()}
-    assert set(gold) == {ID_A, ID_B, ID_C}
+    gold = {r["txn_id"]: r for r in feed.gold_view(spark, spark.createDataFrame(START, schemas.GOLD_TXN),
+                                                    f"{scratch}/gold").collect()}
+    assert set(gold) == {ID_A, ID_B, ID_C, ID_D}
+    assert gold[ID_D]["txn_desc"] == "KEPT"
     assert gold[ID_A]["txn_amt"] == Decimal("12.00") and gold[ID_A]["txn_desc"] == "SHOP"
     assert gold[ID_B]["txn_desc"] == "CAFE "
 
@@ -87,7 +95,7 @@ def test_older_version_never_replaces_newer(spark, scratch):
     land(spark, [WAVE2[0]], f"{landing}/w1")
     land(spark, [WAVE1[0]], f"{landing}/w2")
     stream = feed.read_feed_stream(spark, f"{landing}/*", files_per_batch=1)
-    feed.start_gold_upserts(stream, RULES, calendar, span, f"{scratch}/v", f"{scratch}/ck").awaitTermination()
-    start = spark.createDataFrame([], schemas.GOLD_TXN)
-    row = feed.gold_view(spark, start, f"{scratch}/v").collect()[0]
+    feed.start_gold_upserts(stream, RULES, calendar, span, f"{scratch}/v", f"{scratch}/ck",
+                            compact_every=1).awaitTermination()
+    row = feed.gold_view(spark, None, f"{scratch}/v").collect()[0]
     assert row["txn_amt"] == Decimal("12.00")
