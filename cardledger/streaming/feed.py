@@ -15,10 +15,10 @@ so a stop and restart loses and repeats nothing:
   starting table and the live segments, so an older version never replaces a
   newer one, whatever the order of arrival, and reads stay bounded by the
   compaction interval.
-* `start_version_log` appends every accepted version; `daily_totals_from_versions`
-  keeps, per txn_id, the latest-landed version (the per-transaction state lives
-  in the log), so corrections and re-sends replace rather than add to earlier
-  versions. The stream itself is stateless and stays in the JVM.
+* `start_version_log` keeps, per txn_id, the latest-landed accepted version in a
+  compacting snapshot table (the same keyed upsert as the gold stream), and
+  `daily_totals_from_versions` totals those versions, so corrections and
+  re-sends replace rather than add to earlier versions. The work stays in the JVM.
 * `start_daily_totals` is the same result from Spark's state store: per-txn_id
   state in `applyInPandasWithState` emits signed contributions that are summed.
   It calls Python once per key and micro-batch, so the version log is the
@@ -42,7 +42,7 @@ from cardledger.operators.calendar import CalendarSpan
 from cardledger.operators.cleaning import clean_by_rules
 from cardledger.operators.delay import delay_by_sequence
 from cardledger.operators.ingest import latest_versions
-from cardledger.operators.reports import late_rows
+from cardledger.operators.reports import daily_totals, late_rows
 from cardledger.operators.rules import Rule
 from cardledger.sources.snapshots import append_to_table, has_tag, read_table, replace_table, table_exists
 
@@ -118,75 +118,106 @@ def gold_versions(stream: DataFrame, rules: list[Rule], calendar: DataFrame, spa
     )
 
 
-def start_gold_upserts(
-    stream: DataFrame,
-    rules: list[Rule],
-    calendar: DataFrame,
-    span: CalendarSpan,
+def start_keyed_upserts(
+    versions: DataFrame,
     table: str,
     checkpoint: str,
+    key: str = "txn_id",
+    order: str = "landed_at",
     start: DataFrame | None = None,
     compact_every: int = 50,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Upserts arriving versions into the gold snapshot table at `table`.
-
-    `start` is the gold table before the stream (rows without a landing time);
-    the first compaction folds it in, so `gold_view` must be given the same one.
+    """Keeps a snapshot table at `table` holding, per `key`, the version with the greatest `order`.
+
+    Each micro-batch is committed as an appended segment tagged with its batch
+    id, so a replayed batch is skipped. Every `compact_every` batches the
+    resolved table is committed as a replacing snapshot, in the same thread as
+    the appends, so reads stay bounded by the compaction interval. `start` holds
+    the rows before the stream (they lose to any arriving version); the first
+    compaction folds them in, so `keyed_view` must be given the same one.
     """
-    versions = gold_versions(stream, rules, calendar, span)
+    columns = versions.columns
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tag = f"batch{batch_id:012d}"
         if not has_tag(spark, table, tag):
-            append_to_table(batch.select(*VERSION_COLUMNS), table, tag=tag)
+            append_to_table(batch.select(*columns), table, tag=tag)
         if compact_every and (batch_id + 1) % compact_every == 0:
             compact_tag = f"compact{batch_id:012d}"
             if not has_tag(spark, table, compact_tag):
-                replace_table(_resolve(spark, start, table, keep_landed=True), table, tag=compact_tag)
-
-    w = stream_writer(versions, checkpoint, available_now).foreachBatch(write_batch)
-    return w.start()
+                resolved = keyed_view(spark, table, columns, key, order, start)
+                replace_table(resolved, table, tag=compact_tag)
 
-
-def stream_writer(df: DataFrame, checkpoint: str, available_now: bool = True):
-    w = df.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
-    return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    w = versions.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.foreachBatch(write_batch).start()
 
 
-def _resolve(spark: SparkSession, start: DataFrame | None, table: str, keep_landed: bool = False) -> DataFrame:
-    """Latest-landed version per txn_id over the starting rows and the table's live segments."""
-    gold_cols = [f.name for f in schemas.GOLD_TXN.fields]
+def keyed_view(
+    spark: SparkSession,
+    table: str,
+    columns: list[str],
+    key: str = "txn_id",
+    order: str = "landed_at",
+    start: DataFrame | None = None,
+) -> DataFrame:
+    """Per `key`, the row with the greatest `order` over `start` and the table's live segments."""
     parts = []
+    compacted = False
     if table_exists(spark, table):
-        live = read_table(spark, table).select(*VERSION_COLUMNS)
-        parts.append(live)
-        compacted = has_compaction(spark, table)
-    else:
-        compacted = False
+        parts.append(read_table(spark, table).select(*columns))
+        compacted = has_tag(spark, table, "compact*")
     if start is not None and not compacted:
-        parts.append(start.select(*gold_cols).withColumn("landed_at", F.lit(None).cast("timestamp")))
+        parts.append(start.select(*columns))
     if not parts:
-        empty = spark.createDataFrame([], schemas.GOLD_TXN)
-        return empty.withColumn("landed_at", F.lit(None).cast("timestamp")) if keep_landed else empty
+        return spark.createDataFrame([], start.schema) if start is not None else None
     both = parts[0]
     for p in parts[1:]:
         both = both.unionByName(p)
-    # Rows carried over from the starting table have no landing time and lose to any version.
-    ordered = both.withColumn("_order", F.coalesce(F.col("landed_at"), F.lit("0001-01-01 00:00:00").cast("timestamp")))
-    latest = latest_versions(ordered, key="txn_id", order="_order").drop("_order")
-    return latest.select(*VERSION_COLUMNS) if keep_landed else latest.select(*gold_cols)
+    # Rows without an order value (carried over from the start) lose to any version.
+    floor = F.lit("0001-01-01 00:00:00").cast("timestamp")
+    ordered = both.withColumn("_order", F.coalesce(F.col(order), floor))
+    return latest_versions(ordered, key=key, order="_order").drop("_order").select(*columns)
 
 
-def has_compaction(spark: SparkSession, table: str) -> bool:
-    """True once the table's live segments start from a compaction (which holds the starting rows)."""
-    return has_tag(spark, table, "compact*")
+def start_gold_upserts(
+    stream: DataFrame,
+    rules: list[Rule],
+    calendar: DataFrame,
+    span: CalendarSpan,
+    table: str,
+    checkpoint: str,
+    start: DataFrame | None = None,
+    compact_every: int = 50,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Upserts arriving versions, cleaned and delayed, into the gold snapshot table at `table`.
+
+    `start` is the gold table before the stream; `gold_view` must be given the same one.
+    """
+    return start_keyed_upserts(
+        gold_versions(stream, rules, calendar, span), table, checkpoint,
+        start=_gold_start(start), compact_every=compact_every, available_now=available_now,
+    )
+
+
+def _gold_start(start: DataFrame | None) -> DataFrame | None:
+    if start is None:
+        return None
+    return start.select(*[f.name for f in schemas.GOLD_TXN.fields]).withColumn(
+        "landed_at", F.lit(None).cast("timestamp")
+    )
 
 
-def gold_view(spark: SparkSession, start: DataFrame, table: str) -> DataFrame:
+def gold_view(spark: SparkSession, start: DataFrame | None, table: str) -> DataFrame:
     """The gold table: per txn_id, the latest-landed streamed version, else the starting row."""
-    return _resolve(spark, start, table)
+    gold_cols = [f.name for f in schemas.GOLD_TXN.fields]
+    view = keyed_view(spark, table, VERSION_COLUMNS, start=_gold_start(start))
+    if view is None:
+        return spark.createDataFrame([], schemas.GOLD_TXN)
+    return view.select(*gold_cols)
 
 
 # ---- daily totals ---------------------------------------------------------
@@ -194,16 +225,18 @@ def gold_view(spark: SparkSession, start: DataFrame, table: str) -> DataFrame:
 VERSION_LOG_COLUMNS = ["txn_id", "txn_date", "post_date", "txn_amt", "txn_desc", "cust_key", "landed_at", "src_file"]
 
 
-def start_version_log(stream: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
-    """Appends every accepted, typed version as it lands (exactly once per input row)."""
-    return _start(ingest.accepted_rows(stream).select(*VERSION_LOG_COLUMNS), sink, checkpoint, **kw)
-
+def start_version_log(stream: DataFrame, table: str, checkpoint: str, compact_every: int = 50, **kw) -> StreamingQuery:
+    """Keeps the latest-landed accepted version of each transaction as it lands."""
+    versions = ingest.accepted_rows(stream).select(*VERSION_LOG_COLUMNS)
+    return start_keyed_upserts(versions, table, checkpoint, compact_every=compact_every, **kw)
 
-def daily_totals_from_versions(spark: SparkSession, sink: str) -> DataFrame:
-    """Daily totals over the latest-landed version of each transaction in the log."""
-    from cardledger.operators.reports import daily_totals
 
-    return daily_totals(latest_versions(spark.read.parquet(sink).select(*VERSION_LOG_COLUMNS)))
+def daily_totals_from_versions(spark: SparkSession, table: str) -> DataFrame:
+    """Daily totals over the latest-landed version of each transaction."""
+    current = keyed_view(spark, table, VERSION_LOG_COLUMNS)
+    if current is None:
+        current = spark.createDataFrame([], schemas.BRONZE)
+    return daily_totals(current)
 
 
 CONTRIBUTION = T.StructType([
