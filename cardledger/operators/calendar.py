@@ -72,12 +72,6 @@ def validate_calendar(calendar: DataFrame) -> CalendarSpan:
     return CalendarSpan(first, last, int(s["rows"]))
 
 
-def calendar_table(calendar: DataFrame) -> DataFrame:
-    """The validated calendar with its flag and `is_working`."""
-    validate_calendar(calendar)
-    return calendar.select("day", "is_nonworking", (~is_nonworking()).alias("is_working"))
-
-
 def calendar_index(calendar: DataFrame, span: CalendarSpan | None = None) -> DataFrame:
     """Each day with `seq`, `wk_seq` and `week_end` (the calendar must be valid).
 

@@ -70,9 +70,6 @@ def with_day_lookups(
     }).drop("_t_day", "_p_day", "_t_nw_cum", "_p_nw_cum")
 
 
-LOOKUP_COLUMNS = ["_t_in", "_p_in", "_t_seq", "_p_seq", "_t_nw", "_p_nw", "_t_before", "_p_upto"]
-
-
 def sequence_delay(txn: str = "txn_date", post: str = "post_date") -> Column:
     """Working days in (txn, post], negative when reversed; NULL off the calendar."""
     return (F.col("_p_seq") - F.col("_t_seq")).cast("int")

@@ -77,13 +77,6 @@ def fail_on_duplicate_key(df: DataFrame, key: str) -> DataFrame:
     return df.withColumn("_key_rows", n).where(guard).drop("_key_rows")
 
 
-def assert_unique_key(df: DataFrame, key: str) -> None:
-    """Raises when `key` repeats among non-NULL values (reads only the key column)."""
-    dups = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") > 1).limit(1).collect()
-    if dups:
-        raise DuplicateSourceKeyError(f"merge source holds {key} {dups[0][key]!r} more than once")
-
-
 def _same(a: Column, b: Column) -> Column:
     return a.eqNullSafe(b)
 

@@ -78,11 +78,3 @@ def _check_patterns(rules: DataFrame, out: list[Rule]) -> None:
         except Exception:
             bad.append(r.name)
     raise InvalidRulesError(f"invalid regular expression in rule(s): {', '.join(bad)}")
-
-
-def rules_frame(rules: DataFrame) -> DataFrame:
-    """The validated rule table, typed, for storing."""
-    valid = collect_rules(rules)
-    return rules.sparkSession.createDataFrame(
-        [(r.name, r.priority, r.pattern) for r in valid], "name string, priority int, pattern string"
-    )

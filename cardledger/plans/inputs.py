@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardledger.operators import ingest
 from cardledger.operators.calendar import CalendarSpan, validate_calendar
@@ -66,7 +65,3 @@ class Inputs:
     def delayed(self) -> DataFrame:
         """Silver plus the default (working-day sequence) delay."""
         return delay_by_sequence(self.silver(), self.calendar, self.span)
-
-
-def month_start(c: str = "txn_date"):
-    return F.trunc(F.col(c), "month")
