@@ -238,6 +238,11 @@ def run_reporting_job(
 
 # Most landing files one incremental run takes on; their names are broadcast.
 MAX_FILES_PER_RUN = 1_000_000
+# Columns of the file log kept beside the loaded rows.
+LOG_COLUMNS = [
+    ("rows_read", "bigint"), ("rows_accepted", "bigint"), ("rows_rejected", "bigint"),
+    ("first_landed", "timestamp"), ("last_landed", "timestamp"),
+]
 
 
 def file_log_rows(triaged: DataFrame) -> DataFrame:
@@ -256,8 +261,8 @@ def ingest_new_files(raw: DataFrame, warehouse: str, landed_by=None) -> int:
 
     A file is taken when every one of its rows landed by `landed_by` (all files
     when None). Its accepted and rejected rows are appended to the ingest table
-    as one segment, and the file's log rows are committed with that segment
-    (they sit in the same snapshot folder), so a file is either fully loaded and
+    as one segment, and the file's log rows are written into the same snapshot
+    folder before the segment commits, so a file is either fully loaded and
     logged or not at all, and a restart skips what is logged.
     """
     spark = raw.sparkSession
@@ -275,10 +280,25 @@ def ingest_new_files(raw: DataFrame, warehouse: str, landed_by=None) -> int:
     if n > MAX_FILES_PER_RUN:
         raise ValueError(f"{n} new files exceed {MAX_FILES_PER_RUN} per run; load them with a landing cut-off")
     triaged = ingest.triage(raw.join(F.broadcast(new_files), "src_file", "left_semi"))
-    rows = triaged.withColumn("kind", F.lit("row"))
-    log_rows = file_log_rows(triaged).withColumn("kind", F.lit("file"))
-    segment = rows.unionByName(log_rows, allowMissingColumns=True)
-    append_to_table(segment, path, partition_by=["kind", "outcome"])
+    # Row files and log files carry the same columns (the other kind's are NULL),
+    # so the table reads without schema merging.
+    row_cols = [c for c in triaged.columns if c != "outcome"]
+    rows = triaged.select(*row_cols, *[F.lit(None).cast(t).alias(c) for c, t in LOG_COLUMNS], "outcome")
+
+    def add_file_log(folder: str) -> None:
+        # The log is computed from the rows just written (a few columns read
+        # back), so the feed is scanned once, and it commits with them.
+        written = spark.read.parquet(f"{folder}/kind=row")
+        log = file_log_rows(written)
+        log_rows = log.select(
+            *[F.lit(None).cast(written.schema[c].dataType).alias(c) if c != "src_file" else F.col(c) for c in row_cols],
+            *[F.col(c).cast(t).alias(c) for c, t in LOG_COLUMNS],
+            F.lit(None).cast("string").alias("outcome"),
+        )
+        log_rows.write.partitionBy("outcome").parquet(f"{folder}/kind=file")
+
+    append_to_table(rows.withColumn("kind", F.lit("row")), path, partition_by=["kind", "outcome"],
+                    before_commit=add_file_log)
     return n
 
 

@@ -56,14 +56,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(_live_segments(spark, path))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The committed rows of the table at `path`."""
+def read_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
+    """The committed rows of the table at `path`.
+
+    `merge_schema` reads tables whose snapshots hold files with different
+    columns (absent columns read as NULL).
+    """
     live = _live_segments(spark, path)
     if not live:
         raise FileNotFoundError(f"no committed table at {path}")
     out = None
     for seg in live:
-        df = spark.read.parquet(f"{path}/{seg}")
+        df = spark.read.option("mergeSchema", merge_schema).parquet(f"{path}/{seg}")
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
     return out
 
@@ -77,12 +81,15 @@ def replace_table(
     check=None,
     mode: str = REPLACE,
     tag: str | None = None,
+    before_commit=None,
 ) -> str:
     """Writes `df` as the table's new snapshot and commits it; returns the snapshot name.
 
     With `mode` APPEND the snapshot is added to the table as a new segment
     instead of replacing it. `tag` (letters, digits, '-' and '_') is kept in the
     snapshot's name so that `has_tag` can tell whether such a write committed.
+    `before_commit`, when given, is called with the snapshot folder after the
+    rows are written, to add files that must commit together with them.
 
     `schema`, when given, casts and orders the columns by name. `check`, when
     given, is called with the written (not yet committed) snapshot and may raise
@@ -101,6 +108,8 @@ def replace_table(
     writer.parquet(f"{path}/{snap}")
     if check is not None:
         check(spark.read.parquet(f"{path}/{snap}"))
+    if before_commit is not None:
+        before_commit(f"{path}/{snap}")
     record = spark.createDataFrame([(time.time_ns(), snap, None, mode)], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").json(f"{path}/_commits/{snap}")
     return snap
