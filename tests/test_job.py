@@ -85,3 +85,17 @@ def test_incremental_ingest_loads_each_file_once(spark, inputs, scratch):
 
     full = accepted_rows(inputs.raw)
     assert bronze.exceptAll(full).count() == 0 and full.exceptAll(bronze).count() == 0
+
+
+def test_views_answer_sql(spark, inputs, scratch):
+    from cardledger.plans.views import register_views
+
+    run(spark, inputs, scratch, "rules", "sequence")
+    names = register_views(spark, root=data_dir("sf0.001"), warehouse=scratch)
+    assert {"card_txns", "current_transactions", "silver_txn", "bronze", "quarantine", "gold_txn",
+            "gold_panel"} <= set(names)
+    n_gold = spark.sql("SELECT count(*) AS n FROM gold_txn").first()["n"]
+    n_cur = spark.sql("SELECT count(DISTINCT txn_id) AS n FROM bronze").first()["n"]
+    assert n_gold == n_cur == inputs.current().count()
+    top = spark.sql("SELECT N, count(*) AS c FROM gold_panel GROUP BY N ORDER BY N").collect()
+    assert [r["N"] for r in top] == sorted(r["N"] for r in top)
