@@ -14,12 +14,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardledger import schemas
 from cardledger.operators import calendar as cal
 from cardledger.operators import cleaning, delay, ingest, merge, panel, reports
+from cardledger.operators.ordering import number_in_order
 from cardledger.plans import job
 from cardledger.plans.inputs import REPORT_DATE, Inputs
-from cardledger.sources.snapshots import read_table, table_profile
+from cardledger.sources.feed import NULL_MARKER, read_csv_typed, write_csv_landing
+from cardledger.sources.snapshots import read_table, replace_table, table_profile
 from cardledger.sources.workspace import new_run_dir
+from cardledger.streaming import feed
 
 # The checkpoint whose next rule the one-step query looks up.
 NEXT_RULE_AFTER = 20
@@ -418,15 +422,11 @@ def panel_week_over_week(spark: SparkSession, root: str) -> DataFrame:
 
 def panel_report_ordered(spark: SparkSession, root: str) -> DataFrame:
     """The panel numbered by (N, cust_key) and written in that order."""
-    from cardledger.operators.ordering import number_in_order
-
     i = Inputs(spark, root)
     rows = panel.periodic_panel(i.current(), _week_end(i))
     numbered = number_in_order(rows, ["N", "cust_key"], "row_no")
     wh = new_run_dir(spark, "panel")
     path = job.table_path(wh, "panel_report")
-    from cardledger.sources.snapshots import replace_table
-
     cols = ["row_no", "cust_key", "N", "last_day_of_curr_wk", "total_spent_amt", "total_active_days", "total_txn_cnt"]
     replace_table(numbered.select(*cols), path, sort_within=["row_no"])
     return read_table(spark, path)
@@ -452,30 +452,22 @@ def incremental_ingest_new_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
-    from cardledger.streaming import feed
-
     return feed.read_feed_stream(spark, root, name_glob="card_txns.parquet")
 
 
 def stream_ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
-    from cardledger.streaming import feed
-
     run = new_run_dir(spark, "stream-ingest")
     feed.start_ingest(_feed_stream(spark, root), f"{run}/bronze", f"{run}/checkpoint").awaitTermination()
     return feed.read_ingested_bronze(spark, f"{run}/bronze")
 
 
 def stream_late_row_alerts(spark: SparkSession, root: str) -> DataFrame:
-    from cardledger.streaming import feed
-
     run = new_run_dir(spark, "stream-alerts")
     feed.start_late_alerts(_feed_stream(spark, root), f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/alerts")
 
 
 def stream_upsert_gold(spark: SparkSession, root: str) -> DataFrame:
-    from cardledger.streaming import feed
-
     i = Inputs(spark, root)
     run = new_run_dir(spark, "stream-gold")
     feed.start_gold_upserts(
@@ -485,16 +477,12 @@ def stream_upsert_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    from cardledger.streaming import feed
-
     run = new_run_dir(spark, "stream-daily")
     feed.start_version_log(_feed_stream(spark, root), f"{run}/versions", f"{run}/checkpoint").awaitTermination()
     return feed.daily_totals_from_versions(spark, f"{run}/versions")
 
 
 def stream_daily_totals_watermarked(spark: SparkSession, root: str) -> DataFrame:
-    from cardledger.streaming import feed
-
     run = new_run_dir(spark, "stream-spend")
     feed.start_watermarked_spend(_feed_stream(spark, root), f"{run}/spend", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/spend")
@@ -521,9 +509,6 @@ def feed_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     The result equals the feed row for row: spaces, empty strings, NULLs, quotes
     and timestamps survive, which is what typed ingest of CSV deliveries needs.
     """
-    from cardledger import schemas
-    from cardledger.sources.feed import NULL_MARKER, read_csv_typed, write_csv_landing
-
     run = new_run_dir(spark, "csv-landing")
     write_csv_landing(Inputs(spark, root).raw, f"{run}/landing")
     return read_csv_typed(spark, f"{run}/landing", schemas.RAW_FEED, null_marker=NULL_MARKER)

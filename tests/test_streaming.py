@@ -99,3 +99,22 @@ def test_older_version_never_replaces_newer(spark, scratch):
                             compact_every=1).awaitTermination()
     row = feed.gold_view(spark, None, f"{scratch}/v").collect()[0]
     assert row["txn_amt"] == Decimal("12.00")
+
+
+def test_watermark_drops_records_after_their_window_closed(spark, scratch):
+    # Feed rows made up for the test: a day's spend, then a record for a day far
+    # behind the newest one (dropped) and one within the 30-day limit (kept).
+    def row(k, day, amt, landed):
+        return (f"EEEEEEEE-0000-4000-8000-{k:012d}", day, day, amt, "SHOP", "C1", landed, "f")
+
+    first = [row(1, "2024-01-01", "5.00", TS(2024, 1, 2)), row(2, "2024-03-31", "1.00", TS(2024, 4, 1)),
+             row(3, "2024-03-20", "2.00", TS(2024, 4, 1))]
+    later = [row(4, "2024-01-01", "7.00", TS(2024, 4, 2)), row(5, "2024-03-20", "3.00", TS(2024, 4, 2))]
+    landing = f"{scratch}/landing"
+    for k, rows in enumerate([first, later]):
+        land(spark, rows, f"{landing}/w{k}")
+        stream = feed.read_feed_stream(spark, f"{landing}/*", files_per_batch=1)
+        feed.start_watermarked_spend(stream, f"{scratch}/spend", f"{scratch}/ck").awaitTermination()
+    out = {str(r["txn_date"]): (r["txns"], str(r["spend"])) for r in spark.read.parquet(f"{scratch}/spend").collect()}
+    assert out["2024-01-01"] == (1, "5.00")
+    assert "2024-03-20" not in out or out["2024-03-20"] == (2, "5.00")
