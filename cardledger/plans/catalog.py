@@ -204,12 +204,12 @@ def delay_by_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def nonworking_days_between(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return delay.nonworking_days_between(i.current(), i.calendar)
+    return delay.nonworking_days_between(i.current("txn_date", "post_date"), i.calendar)
 
 
 def flag_nonworking_dates(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return delay.flag_nonworking_dates(i.current(), i.calendar)
+    return delay.flag_nonworking_dates(i.current("txn_date", "post_date"), i.calendar)
 
 
 def delay_method_disagreements(spark: SparkSession, root: str) -> DataFrame:
@@ -219,11 +219,11 @@ def delay_method_disagreements(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_calendar_transactions(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return delay.out_of_calendar(i.current(), i.calendar)
+    return delay.out_of_calendar(i.current("txn_date", "post_date"), i.calendar)
 
 
 def calendar_day_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return reports.calendar_day_gaps(Inputs(spark, root).current())
+    return reports.calendar_day_gaps(Inputs(spark, root).current("txn_date", "post_date", "txn_amt"))
 
 
 def posting_lag_by_weekday(spark: SparkSession, root: str) -> DataFrame:
@@ -295,33 +295,33 @@ def transactions_in_period(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refund_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.refund_summary(Inputs(spark, root).current())
+    return reports.refund_summary(Inputs(spark, root).current("cust_key", "txn_date", "txn_amt"))
 
 
 def daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    return reports.daily_totals(Inputs(spark, root).current())
+    return reports.daily_totals(Inputs(spark, root).current("cust_key", "txn_date", "txn_amt"))
 
 
 def customer_row_share(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_row_share(Inputs(spark, root).current())
+    return reports.customer_row_share(Inputs(spark, root).current("cust_key"))
 
 
 def customer_activity_span(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_activity_span(Inputs(spark, root).current())
+    return reports.customer_activity_span(Inputs(spark, root).current("cust_key", "txn_date", "txn_amt"))
 
 
 def customer_yoy_spend(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_yoy_spend(Inputs(spark, root).current())
+    return reports.customer_yoy_spend(Inputs(spark, root).current("cust_key", "txn_date", "txn_amt"))
 
 
 def weekly_customer_spend(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return reports.weekly_customer_spend(i.current(), i.span)
+    return reports.weekly_customer_spend(i.current("cust_key", "txn_date", "txn_amt"), i.span)
 
 
 def approx_distinct_customers_per_week(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return reports.approx_customers_per_week(i.current(), i.span)
+    return reports.approx_customers_per_week(i.current("cust_key", "txn_date"), i.span)
 
 
 def merchant_monthly_spend(spark: SparkSession, root: str) -> DataFrame:
@@ -346,27 +346,27 @@ def _week_end(i: Inputs, today: dt.date = REPORT_DATE) -> dt.date:
 def periodic_panel(spark: SparkSession, root: str) -> DataFrame:
     """The gold panel for the report date, staged and committed; returns the committed table."""
     i = Inputs(spark, root)
-    return job.store_panel(i.current(), i.calendar, REPORT_DATE, new_run_dir(spark, "panel"))
+    return job.store_panel(i.current("cust_key", "txn_date", "txn_amt"), i.calendar, REPORT_DATE, new_run_dir(spark, "panel"))
 
 
 def period_panel_single_horizon(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return panel.periodic_panel(i.current(), _week_end(i), horizons=(13,))
+    return panel.periodic_panel(i.current("cust_key", "txn_date", "txn_amt"), _week_end(i), horizons=(13,))
 
 
 def active_customers(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return panel.periodic_panel(i.current(), _week_end(i)).select("cust_key", "N")
+    return panel.periodic_panel(i.current("cust_key", "txn_date", "txn_amt"), _week_end(i)).select("cust_key", "N")
 
 
 def dormant_customers(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return panel.dormant_customers(i.current(), _week_end(i))
+    return panel.dormant_customers(i.current("cust_key", "txn_date", "txn_amt"), _week_end(i))
 
 
 def panel_backfill(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
-    return job.backfill_panels(i.current(), i.calendar, i.report_dates, new_run_dir(spark, "panel"))
+    return job.backfill_panels(i.current("cust_key", "txn_date", "txn_amt"), i.calendar, i.report_dates, new_run_dir(spark, "panel"))
 
 
 def active_customer_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -374,7 +374,7 @@ def active_customer_counts(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     week_ends = cal.resolve_week_ends(i.report_dates, i.calendar, "as_of")
     bounds = panel.period_bounds(week_ends)
-    rows = panel.panel_for_bounds(i.current(), bounds)
+    rows = panel.panel_for_bounds(i.current("cust_key", "txn_date", "txn_amt"), bounds)
     counts = rows.groupBy("as_of", "N").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("total_spent_amt").alias("spend")
     )
@@ -401,7 +401,7 @@ def panel_week_over_week(spark: SparkSession, root: str) -> DataFrame:
     pairs = weekly.join(prior, "as_of", "left_semi")
     wanted = pairs.unionByName(pairs.select(F.date_sub("as_of", 7).alias("as_of"))).distinct()
     week_ends = cal.resolve_week_ends(wanted, i.calendar, "as_of")
-    active = panel.panel_for_bounds(i.current(), panel.period_bounds(week_ends, horizons=(4,)))
+    active = panel.panel_for_bounds(i.current("cust_key", "txn_date", "txn_amt"), panel.period_bounds(week_ends, horizons=(4,)))
     roles = active.select(
         "cust_key",
         F.explode(F.array(
@@ -423,7 +423,7 @@ def panel_week_over_week(spark: SparkSession, root: str) -> DataFrame:
 def panel_report_ordered(spark: SparkSession, root: str) -> DataFrame:
     """The panel numbered by (N, cust_key) and written in that order."""
     i = Inputs(spark, root)
-    rows = panel.periodic_panel(i.current(), _week_end(i))
+    rows = panel.periodic_panel(i.current("cust_key", "txn_date", "txn_amt"), _week_end(i))
     numbered = number_in_order(rows, ["N", "cust_key"], "row_no")
     wh = new_run_dir(spark, "panel")
     path = job.table_path(wh, "panel_report")
