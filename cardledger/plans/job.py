@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -176,8 +177,11 @@ def panel_history(current: DataFrame, calendar: DataFrame, dates: DataFrame) ->
 def backfill_panels(current: DataFrame, calendar: DataFrame, dates: DataFrame, warehouse: str) -> DataFrame:
     """Replaces the stored panel of each requested as_of, keeping other dates' panels.
 
-    The new history (kept dates plus the recomputed ones) is committed as one
-    snapshot, so no as_of is ever visible half-written.
+    Each run appends one committed segment holding only the dates it computed,
+    plus one marker row per date (so a date whose panel became empty replaces
+    its old rows too); readers keep, per as_of, the newest segment. A date is
+    therefore never visible half-written, and a backfill writes what it
+    computed, not the whole history.
     """
     spark = current.sparkSession
     path = table_path(warehouse, "panel_history")
@@ -185,13 +189,26 @@ def backfill_panels(current: DataFrame, calendar: DataFrame, dates: DataFrame, w
     bad = [r["as_of"] for r in unresolved.collect()]
     if bad:
         log.warning("as_of dates with no calendar week, skipped: %s", ", ".join(map(str, bad)))
-    cols = ["as_of", *[f.name for f in schemas.PANEL.fields]]
-    if table_exists(spark, path):
-        asked = dates.select("as_of").distinct()
-        kept = read_table(spark, path).join(asked, "as_of", "left_anti")
-        rows = kept.select(*cols).unionByName(rows.select(*cols))
-    replace_table(rows.select(*cols), path, partition_by=["as_of"])
-    return read_table(spark, path).select(*cols)
+    resolved = cal.resolve_week_ends(dates, calendar, "as_of").where(F.col("week_end").isNotNull())
+    markers = resolved.select(
+        "as_of", *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.PANEL.fields]
+    )
+    seq = time.time_ns()
+    segment = rows.select(*PANEL_HISTORY_COLUMNS).unionByName(markers.select(*PANEL_HISTORY_COLUMNS))
+    append_to_table(segment.withColumn("_seq", F.lit(seq)), path, partition_by=["as_of"])
+    return read_panel_history(spark, warehouse)
+
+
+PANEL_HISTORY_COLUMNS = ["as_of", *[f.name for f in schemas.PANEL.fields]]
+
+
+def read_panel_history(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Stored panels: per as_of, the rows of the newest segment that computed it."""
+    stored = read_table(spark, table_path(warehouse, "panel_history"))
+    # One row per stored as_of: bounded by the dates ever requested, so broadcast.
+    newest = stored.groupBy("as_of").agg(F.max("_seq").alias("_seq"))
+    kept = stored.join(F.broadcast(newest), ["as_of", "_seq"], "inner")
+    return kept.where(F.col("cust_key").isNotNull()).select(*PANEL_HISTORY_COLUMNS)
 
 
 # ---- the whole job ------------------------------------------------------

@@ -96,3 +96,20 @@ def test_backfill_skips_unresolvable_dates(spark):
     dates = {r["as_of"] for r in out.select("as_of").distinct().collect()}
     assert all(d <= D(2025, 1, 5) for d in dates)
     assert out.columns[0] == "as_of"
+
+
+def test_backfill_replaces_only_the_requested_dates(spark, scratch):
+    from cardledger.plans import job
+
+    i = Inputs(spark, data_dir("sf0.001"))
+    cur = i.current("cust_key", "txn_date", "txn_amt")
+    job.backfill_panels(cur, i.calendar, i.report_dates, scratch)
+    before = job.read_panel_history(spark, scratch)
+    target = before.groupBy("as_of").count().orderBy(F.col("count").desc()).first()["as_of"]
+    # Rerun one date with no transactions at all: its panel becomes empty.
+    empty = cur.where(F.lit(False))
+    job.backfill_panels(empty, i.calendar, i.report_dates.where(F.col("as_of") == F.lit(target)), scratch)
+    after = job.read_panel_history(spark, scratch)
+    assert after.where(F.col("as_of") == F.lit(target)).count() == 0
+    others = before.where(F.col("as_of") != F.lit(target))
+    assert others.exceptAll(after).count() == 0 and after.exceptAll(others).count() == 0
