@@ -24,7 +24,7 @@ from cardledger.operators import ingest, merge, panel
 from cardledger.operators.cleaning import clean_by_passes, clean_by_rules
 from cardledger.operators.delay import add_delay
 from cardledger.operators.rules import Rule, collect_rules
-from cardledger.sources.snapshots import append_to_table, read_table, replace_table, table_exists
+from cardledger.sources.snapshots import append_to_table, read_table, replace_table, segment_count, table_exists
 from cardledger.sources.workspace import shared_dir
 
 log = logging.getLogger(__name__)
@@ -174,14 +174,17 @@ def panel_history(current: DataFrame, calendar: DataFrame, dates: DataFrame) ->
     return rows, unresolved
 
 
-def backfill_panels(current: DataFrame, calendar: DataFrame, dates: DataFrame, warehouse: str) -> DataFrame:
+def backfill_panels(
+    current: DataFrame, calendar: DataFrame, dates: DataFrame, warehouse: str, compact_after: int = 20
+) -> DataFrame:
     """Replaces the stored panel of each requested as_of, keeping other dates' panels.
 
     Each run appends one committed segment holding only the dates it computed,
     plus one marker row per date (so a date whose panel became empty replaces
     its old rows too); readers keep, per as_of, the newest segment. A date is
     therefore never visible half-written, and a backfill writes what it
-    computed, not the whole history.
+    computed, not the whole history. Once more than `compact_after` segments
+    are live, the newest rows per date are committed as one replacing snapshot.
     """
     spark = current.sparkSession
     path = table_path(warehouse, "panel_history")
@@ -196,18 +199,27 @@ def backfill_panels(current: DataFrame, calendar: DataFrame, dates: DataFrame, w
     seq = time.time_ns()
     segment = rows.select(*PANEL_HISTORY_COLUMNS).unionByName(markers.select(*PANEL_HISTORY_COLUMNS))
     append_to_table(segment.withColumn("_seq", F.lit(seq)), path, partition_by=["as_of"])
+    if segment_count(spark, path) > compact_after:
+        # Fold the segments into one snapshot so reads stay bounded.
+        current_history = read_panel_history(spark, warehouse, keep_seq=True)
+        replace_table(current_history, path, partition_by=["as_of"])
     return read_panel_history(spark, warehouse)
 
 
 PANEL_HISTORY_COLUMNS = ["as_of", *[f.name for f in schemas.PANEL.fields]]
 
 
-def read_panel_history(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Stored panels: per as_of, the rows of the newest segment that computed it."""
+def read_panel_history(spark: SparkSession, warehouse: str, keep_seq: bool = False) -> DataFrame:
+    """Stored panels: per as_of, the rows of the newest segment that computed it.
+
+    With `keep_seq`, marker rows and the segment order are kept (for compaction).
+    """
     stored = read_table(spark, table_path(warehouse, "panel_history"))
     # One row per stored as_of: bounded by the dates ever requested, so broadcast.
     newest = stored.groupBy("as_of").agg(F.max("_seq").alias("_seq"))
     kept = stored.join(F.broadcast(newest), ["as_of", "_seq"], "inner")
+    if keep_seq:
+        return kept.select(*PANEL_HISTORY_COLUMNS, "_seq")
     return kept.where(F.col("cust_key").isNotNull()).select(*PANEL_HISTORY_COLUMNS)
 
 

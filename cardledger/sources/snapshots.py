@@ -52,6 +52,11 @@ def _live_segments(spark: SparkSession, path: str) -> list[str]:
     return live
 
 
+def segment_count(spark: SparkSession, path: str) -> int:
+    """Number of snapshot folders a read of the table goes through."""
+    return len(_live_segments(spark, path))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(_live_segments(spark, path))
 

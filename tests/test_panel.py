@@ -113,3 +113,21 @@ def test_backfill_replaces_only_the_requested_dates(spark, scratch):
     assert after.where(F.col("as_of") == F.lit(target)).count() == 0
     others = before.where(F.col("as_of") != F.lit(target))
     assert others.exceptAll(after).count() == 0 and after.exceptAll(others).count() == 0
+
+
+def test_backfill_history_compacts(spark, scratch):
+    from cardledger.plans import job
+    from cardledger.sources.snapshots import segment_count
+
+    i = Inputs(spark, data_dir("sf0.001"))
+    cur = i.current("cust_key", "txn_date", "txn_amt")
+    dates = [r["as_of"] for r in i.report_dates.select("as_of").distinct().orderBy("as_of").limit(3).collect()]
+    for d in dates:
+        job.backfill_panels(cur, i.calendar, i.report_dates.where(F.col("as_of") == F.lit(d)), scratch,
+                            compact_after=2)
+    path = job.table_path(scratch, "panel_history")
+    assert segment_count(spark, path) == 1
+    full = job.backfill_panels(cur, i.calendar, i.report_dates.where(F.col("as_of").isin(dates)),
+                               f"{scratch}/fresh")
+    got = job.read_panel_history(spark, scratch)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
