@@ -117,3 +117,12 @@ def test_number_in_order_is_gap_free(spark):
     by_no = sorted(out, key=lambda r: r["row_no"])
     keys = [(r["a"], r["b"]) for r in by_no]
     assert keys == sorted(keys)
+
+
+def test_run_folders_live_under_the_shared_checkpoint_folder(spark):
+    from cardledger.sources.workspace import new_run_dir, shared_dir
+
+    base = shared_dir(spark)
+    assert base == spark.sparkContext.getCheckpointDir().rstrip("/")
+    a, b = new_run_dir(spark, "x"), new_run_dir(spark, "x")
+    assert a.startswith(base + "/cardledger/x-") and a != b
