@@ -21,9 +21,11 @@ from cardledger.sources.feed import read_input
 
 Q = 10
 EDIT_RATE = 0.08
+# Powers of the hash base.
+B = {k: np.uint64(pow(0x9E3779B97F4A7C15, k, 1 << 64)) for k in (1, 2, 4)}
 # Passages travel to the executors in blocks of at most so many; every block sees all documents.
 PASSAGES_PER_BLOCK = 20_000
-CHARS_AT_ONCE = 1 << 19
+CHARS_AT_ONCE = 1 << 16
 FILTER_BITS = 20
 FOUND = "array<struct<item_id:long,start:int,end:int,edits:int>>"
 
@@ -41,12 +43,12 @@ def qgram_hashes(chars: np.ndarray) -> np.ndarray:
     n = len(chars) - Q + 1
     if n <= 0:
         return np.zeros(0, dtype=np.uint64)
-    out = chars[:n].astype(np.uint64)
-    for k in range(1, Q):
-        out *= np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(32)
-        out += chars[k : n + k]
-    return out * np.uint64(0xC2B2AE3D27D4EB4F)
+    # Hashes of 2, 4 and 8 characters, each joined from two of half the length; the last two characters follow.
+    one = chars.astype(np.uint64)
+    two = one[:-1] * B[1] + one[1:]
+    four = two[:-2] * B[2] + two[2:]
+    eight = four[:-4] * B[4] + four[4:]
+    return (eight[:n] * B[2] + two[8 : 8 + n]) * B[1]
 
 
 def edit_distance_within(passage: np.ndarray, region: np.ndarray, budget: int) -> tuple[int, int, int] | None:
