@@ -76,6 +76,14 @@ def edit_distance_within(passage: np.ndarray, region: np.ndarray, budget: int) -
     return (int(cost[end]), int(start[end]), end) if cost[end] <= budget else None
 
 
+def _position(passage: np.ndarray, region: np.ndarray) -> int | None:
+    """Where the region holds the passage without edits."""
+    for at in np.flatnonzero(region[: len(region) - len(passage) + 1] == passage[0]) if len(region) >= len(passage) else ():
+        if np.array_equal(region[at : at + len(passage)], passage):
+            return int(at)
+    return None
+
+
 class PassageIndex:
     """The q-grams of a block of passages."""
 
@@ -115,15 +123,23 @@ class PassageIndex:
         half = 2 * self.budget[item] + 1
         diagonal = place - self.offset[entry] + half * 2
         band = np.concatenate([diagonal // half, diagonal // half - 1])
-        keys, counts = np.unique(np.stack([np.r_[item, item], band]), axis=1, return_counts=True)
-        keys = keys[:, counts >= self.bound[keys[0]]]
+        # Each passage position counts once in a band, however often the document repeats its q-gram there.
+        n_bands, longest = int(band.max()) + 2, int(self.offset.max()) + 1
+        place = (np.r_[item, item] * n_bands + band + 1) * longest + np.r_[self.offset[entry], self.offset[entry]]
+        bands, counts = np.unique(np.unique(place) // longest, return_counts=True)
+        enough = np.flatnonzero(counts >= self.bound[bands // n_bands])
+        bands = bands[enough[np.argsort(-counts[enough], kind="stable")]]
         best: dict[int, tuple[int, int, int]] = {}
-        for i, b in keys.T.tolist():
-            item_id, passage = self.items[i]
+        for i, b in zip((bands // n_bands).tolist(), (bands % n_bands - 1).tolist(), strict=True):
+            if i in best and best[i][0] == 0:
+                continue
+            passage = self.items[i][1]
             budget = int(self.budget[i])
             width = 2 * budget + 1
             start = max((b - 2) * width - budget, 0)
-            match = edit_distance_within(passage, chars[start : b * width + len(passage) + budget], budget)
+            region = chars[start : b * width + len(passage) + budget]
+            same = _position(passage, region)
+            match = edit_distance_within(passage, region, budget) if same is None else (0, same, same + len(passage))
             if match:
                 edits, s, e = match
                 best[i] = min(best.get(i, (budget + 1, 0, 0)), (edits, start + s, start + e))
