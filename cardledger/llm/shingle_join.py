@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardledger.llm.components import connected_components
+from cardledger.llm.hashing import BASE, RollingHash, mixed
 from cardledger.llm.tables import body, packed, unpacked
 from cardledger.sources.feed import read_input
 from cardledger.sources.workspace import shared_dir
@@ -33,37 +34,20 @@ from cardledger.sources.workspace import shared_dir
 WORDS = 5
 THRESHOLD = (3, 4)
 PATHS = 48
+LEAST_SHARED = 3
 BLOCK_SETS = 500
 PIECES = 16
 # The ids of sets to fetch are sent to all executors up to this many; beyond it the texts are shuffled to them.
 BROADCAST_IDS = 2_000_000
 
-_BASE = 0x9E3779B97F4A7C15
-_CODES = np.random.default_rng(5).integers(1, 1 << 63, 256, dtype=np.uint64)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-_SPACE_MAX = 1 << 16
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    out = np.full(n, base, dtype=np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(32))
 
 
 class Shingler:
-    """Hashes of a text's distinct shingles. Keeps the powers it needs, as long as the longest text so far."""
+    """Hashes of a text's distinct shingles."""
 
     def __init__(self) -> None:
-        self._grow(_SPACE_MAX)
-
-    def _grow(self, n: int) -> None:
-        self.up, self.down = _powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n)
+        self.rolling = RollingHash()
 
     def shingles(self, text: str) -> np.ndarray:
         """Ascending hashes of the distinct 5-word shingles; of the whole sequence if there are fewer words."""
@@ -72,16 +56,13 @@ class Shingler:
         starts, ends = edges[::2], edges[1::2]
         if not len(starts):
             return np.zeros(0, dtype=np.uint64)
-        if len(raw) >= len(self.up):
-            self._grow(2 * len(raw))
-        sums = np.r_[np.zeros(1, dtype=np.uint64), np.cumsum(_CODES[raw] * self.up[: len(raw)])]
-        words = _mixed((sums[ends] - sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
+        words = mixed(self.rolling.of(raw).parts(starts, ends) + (ends - starts).astype(np.uint64))
         size = min(WORDS, len(words))
         n = len(words) - size + 1
         out = np.full(n, size, dtype=np.uint64)
         for k in range(size):
-            out = out * np.uint64(_BASE) + words[k : k + n]
-        return np.unique(_mixed(out))
+            out = out * np.uint64(BASE) + words[k : k + n]
+        return np.unique(mixed(out))
 
 
 @F.pandas_udf("struct<n:long,node:long,paths:array<long>>")
@@ -92,9 +73,9 @@ def _signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rows = []
         for text in texts:
             s = shingler.shingles(text)
-            digest = _mixed(np.bitwise_xor.reduce(_mixed(s + np.uint64(1)), keepdims=True) + np.uint64(len(s))) if len(s) else None
+            digest = mixed(np.bitwise_xor.reduce(mixed(s + np.uint64(1)), keepdims=True) + np.uint64(len(s))) if len(s) else None
             low = s[: PATHS + 1]
-            paths = _mixed(low[:-1] * np.uint64(_BASE) + low[1:]) if len(low) > 1 else low
+            paths = mixed(low[:-1] * np.uint64(BASE) + low[1:]) if len(low) > 1 else low
             rows.append((len(s), None if digest is None else int(digest.view(np.int64)[0]), paths.view(np.int64)))
         out = pd.DataFrame(rows, columns=["n", "node", "paths"])
         yield out.assign(node=out["node"].astype("Int64"))
@@ -168,6 +149,10 @@ class PrefixTree:
 
 def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links between similar sets, as many as it takes to join each of their components."""
+    if len(sets) == 2:
+        part, whole = THRESHOLD
+        shared = len(np.intersect1d(*sets, assume_unique=True))
+        return [(0, 1)] if shared * whole >= part * (len(sets[0]) + len(sets[1]) - shared) else []
     tree, group, links = PrefixTree(sets), np.arange(len(sets)), []
     for i in range(len(sets)):
         if (group == group[0]).all():
@@ -179,11 +164,25 @@ def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     return links
 
 
-def _join_group(rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.drop_duplicates("node")
-    nodes = rows["node"].to_numpy()
-    links = spanning_links([np.frombuffer(s, dtype=np.uint64) for s in rows["set"]])
-    return pd.DataFrame({"a": [nodes[i] for i, _ in links], "b": [nodes[j] for _, j in links]}, dtype="int64")
+def _join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Links within each group (g, x, y) of a partition that is sorted by group; a group may span batches."""
+    key, nodes, sets = None, [], []
+
+    def links() -> pd.DataFrame:
+        found = spanning_links(sets) if len(sets) > 1 else []
+        return pd.DataFrame({"a": [nodes[i] for i, _ in found], "b": [nodes[j] for _, j in found]}, dtype="int64")
+
+    for batch in batches:
+        for g, x, y, node, data in zip(batch["g"], batch["x"], batch["y"], batch["node"], batch["set"], strict=True):
+            if (g, x, y) != key:
+                if len(sets) > 1:
+                    yield links()
+                key, nodes, sets = (g, x, y), [], []
+            if not nodes or nodes[-1] != node:
+                nodes.append(node)
+                sets.append(np.frombuffer(data, dtype=np.uint64))
+    if len(sets) > 1:
+        yield links()
 
 
 def _links(docs: DataFrame, meetings: DataFrame) -> DataFrame:
@@ -193,7 +192,14 @@ def _links(docs: DataFrame, meetings: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("rep"), body().alias("t"))
     found = texts.join(F.broadcast(needed) if small else needed, "rep").select("node", "rep", "t")
     sets = found.select("node", _set_bytes("t").alias("set"))
-    return meetings.join(sets, "node").groupBy("g", "x", "y").applyInPandas(lambda rows: _join_group(rows), "a long, b long")
+    groups = meetings.join(sets, "node").select("g", "x", "y", "node", "set").repartition("g", "x", "y")
+    return groups.sortWithinPartitions("g", "x", "y", "node").mapInPandas(_join_groups, "a long, b long")
+
+
+def _mixed_places(members: DataFrame) -> DataFrame:
+    """The members of those places where sets of several components meet."""
+    mixed = members.groupBy("path").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return members.join(mixed.select("path"), "path")
 
 
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
@@ -205,34 +211,35 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     base = docs.select("doc_id", _signature(body()).alias("s")).select("doc_id", "s.*").checkpoint()
-    sets = base.where("doc_id IS NOT NULL AND node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("paths").alias("paths"))
-    places = sets.select("node", "rep", F.explode(F.array_distinct("paths")).alias("path"))
+    sets = base.where("doc_id IS NOT NULL AND node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("paths").alias("paths"), F.first("n").alias("n"))
+    places = sets.select("node", "rep", (F.col("n") <= PATHS).alias("few"), F.explode(F.array_distinct("paths")).alias("path"))
     met = places.groupBy("path").agg(
         F.count("*").alias("size"), F.min("node").alias("pivot"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members")
     ).where("size > 1")
-    # Paths on which exactly the same sets meet are one meeting place.
-    met = met.groupBy("members", "size", "pivot").agg(F.min("path").alias("path"))
-    members = places.join(met, "path").select("path", "size", "pivot", "node", "rep").checkpoint()
-
-    # Each set meets the smallest set of its places, in blocks of bounded size that all hold that smallest set.
-    stars = members.groupBy("pivot", "node", "rep").agg(F.max("size").alias("size"))
-    blocks = stars.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    own = F.when(F.col("node") == F.col("pivot"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    )
-    meetings = stars.join(blocks, "pivot").select(F.col("pivot").alias("g"), F.explode(own).alias("x"), F.lit(0).alias("y"), "node", "rep")
+    # Paths on which exactly the same sets meet are one meeting place, which counts for so many `ways`.
+    met = met.groupBy("members", "size", "pivot").agg(F.min("path").alias("path"), F.count("*").alias("ways"))
+    members = places.join(met, "path").select("path", "ways", "pivot", "node", "rep", "few").checkpoint()
+
+    # First, each set is compared with the smallest set that it meets most often, in blocks that all hold that one.
+    often = members.where("node <> pivot").groupBy("node", "rep", "pivot").agg(F.sum("ways").alias("ways"))
+    stars = often.groupBy("node", "rep").agg(F.max_by("pivot", F.struct("ways", -F.col("pivot"))).alias("g"))
+    hubs = stars.groupBy("g").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    hubs = hubs.join(sets.select("node", F.col("rep").alias("hub_rep")), F.col("g") == F.col("node")).drop("node")
+    dealt = stars.join(hubs, "g").select("g", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("x"), F.lit(0).alias("y"), "node", "rep")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("x")
+    meetings = dealt.unionByName(hubs.select("g", every, F.lit(0).alias("y"), F.col("g").alias("node"), F.col("hub_rep").alias("rep")))
     links = _links(docs, meetings.checkpoint()).checkpoint()
     roots = connected_components(links)
 
-    # Places where several components still meet: all pairs of blocks of their members.
+    # Then come the places where several components still meet, without sets that meet others there too rarely to be
+    # similar to one: all pairs of blocks of their members.
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    still = rooted.groupBy("path").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("path")
-    # The pivot was compared with every member already; two members alone are settled.
-    open_ = rooted.join(still, "path").where("size > 2 AND node <> pivot")
-    n = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
-    own = F.pmod(F.xxhash64("node"), n).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other")
-    pairs = open_.select("path", "node", "rep", n.alias("n"), own.alias("own")).select("path", "node", "rep", "own", other)
+    still = _mixed_places(rooted)
+    usual = still.groupBy("node").agg(F.sum("ways").alias("met")).select(F.col("node").alias("n"), "met")
+    open_ = _mixed_places(still.join(usual, F.col("node") == F.col("n")).where(F.col("few") | (F.col("met") >= LEAST_SHARED)).drop("n", "met"))
+    open_ = open_.join(open_.groupBy("path").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n")), "path")
+    own = F.pmod(F.xxhash64("node"), F.col("n")).cast("int").alias("own")
+    pairs = open_.select("path", "node", "rep", own, F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
     pairs = pairs.select(F.col("path").alias("g"), F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "rep").checkpoint()
     if not pairs.isEmpty():
         more = _links(docs, pairs).checkpoint()
