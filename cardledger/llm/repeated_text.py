@@ -28,8 +28,8 @@ WIDTH = 200
 GRAM = 32
 GRAMS = WIDTH - GRAM + 1
 BYTES_AT_ONCE = 1 << 20
-# Spans go to all executors up to this many (16 bytes each); beyond it the texts are shuffled to them.
-BROADCAST_SPANS = 6_000_000
+# Spans go to all executors up to this many (about 40 bytes each); beyond it the texts are shuffled to them.
+BROADCAST_SPANS = 2_000_000
 
 
 def _least(values: np.ndarray, width: int) -> np.ndarray:
@@ -66,7 +66,6 @@ def _bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
 
 
-@F.pandas_udf("array<struct<gram:long,text:long,first:int,last:int,twice:boolean>>")
 def _stretches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     rolling, names = RollingHash(), ("gram", "text", "first", "last", "twice")
     for texts in batches:
@@ -74,7 +73,6 @@ def _stretches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         yield pd.Series([[dict(zip(names, s, strict=True)) for s in zip(*(x.tolist() for x in f), strict=True)] for f in found])
 
 
-@F.pandas_udf("array<binary>")
 def _cut_out(texts: pd.Series, spans: pd.Series) -> pd.Series:
     """The bytes of each stretch, from its first window to the end of its last."""
     raws = (t.encode("utf-8", "replace") for t in texts)
@@ -118,7 +116,6 @@ def _refine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield found()
 
 
-@F.pandas_udf("struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")
 def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, todo in zip(texts, spans, strict=True):
@@ -132,6 +129,14 @@ def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
 
 
+def _joined(spans: DataFrame) -> DataFrame:
+    """Spans (doc, first, last) with those that touch or overlap made one."""
+    order = Window.partitionBy("doc").orderBy("first", "last")
+    before = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    run = F.sum((F.col("first") > F.coalesce(F.col("before") + 1, F.lit(-1))).cast("int")).over(order)
+    return spans.withColumn("before", before).withColumn("run", run).groupBy("doc", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
 def _by_document(spans: DataFrame) -> DataFrame:
     """The spans of each document, ready to be joined to its text."""
     grouped = spans.groupBy("doc").agg(F.collect_list(F.struct(*[c for c in spans.columns if c != "doc"])).alias("spans")).checkpoint()
@@ -149,7 +154,7 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     base = docs.select(packed(docs).alias("row"), body().alias("t")).withColumn("doc", F.xxhash64("row.doc_id", "t"))
-    rows = base.select("doc", F.explode(_stretches("t")).alias("s")).select("doc", "s.*").repartition("gram")
+    rows = base.select("doc", F.explode(F.pandas_udf(_stretches, "array<struct<gram:long,text:long,first:int,last:int,twice:boolean>>")("t")).alias("s")).select("doc", "s.*").repartition("gram")
     bucket, equal = Window.partitionBy("gram"), Window.partitionBy("gram", "text")
     rows = rows.withColumns({
         "equals": F.count("*").over(equal),
@@ -161,13 +166,13 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     rows = rows.where(whole | sent).select("doc", "gram", "first", "last", whole.alias("whole"), sent.alias("sent")).checkpoint()
 
     asked = _by_document(rows.where("sent").select("doc", "gram", "first", "last"))
-    cut = base.select("doc", "t").join(asked, "doc").select("doc", F.explode(F.arrays_zip("spans", _cut_out("t", "spans").alias("regions"))).alias("s"))
+    cut = base.select("doc", "t").join(asked, "doc").select("doc", F.explode(F.arrays_zip("spans", F.pandas_udf(_cut_out, "array<binary>")("t", "spans").alias("regions"))).alias("s"))
     regions = cut.select("doc", F.col("s.spans.gram").alias("gram"), F.col("s.spans.first").alias("first"), F.col("s.regions").alias("region"))
     ends = regions.repartition("gram").sortWithinPartitions("gram").mapInPandas(_refine, "doc long, first int, last int")
 
-    spans = _by_document(rows.where("whole").select("doc", "first", "last").union(ends))
+    spans = _by_document(_joined(rows.where("whole").select("doc", "first", "last").union(ends)))
     todo = F.coalesce("spans", F.array().cast("array<struct<first:int,last:int>>"))
-    done = base.join(spans, "doc", "left").select("row", _without("t", todo).alias("new"))
+    done = base.join(spans, "doc", "left").select("row", F.pandas_udf(_without, "struct<kept:binary,n_bytes:long,n_removed:long,n_spans:long>")("t", todo).alias("new"))
     return unpacked(done, "row", docs.columns, **{c: F.col("new")[c] for c in ("kept", "n_bytes", "n_removed", "n_spans")})
 
 
