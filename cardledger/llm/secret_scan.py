@@ -110,7 +110,6 @@ def scan_text(text: str) -> list[tuple[int, int, int, str]]:
     return sorted((a, KINDS.index(kind), b, kind) for kind, (a, b) in found)
 
 
-@F.pandas_udf(SPANS)
 def _scan(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for batch in texts:
         yield pd.Series([[dict(zip(("start", "rank", "end", "kind"), s, strict=True)) for s in scan_text(t)] for t in batch])
@@ -121,7 +120,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     NULL and empty texts have none. An existing column `secrets` is replaced.
     """
-    found = docs.select(packed(docs).alias("row"), _scan(body()).alias("secrets"))
+    found = docs.select(packed(docs).alias("row"), F.pandas_udf(_scan, SPANS)(body()).alias("secrets"))
     return unpacked(found, "row", docs.columns, secrets=F.col("secrets"))
 
 
@@ -132,7 +131,7 @@ def _listed(spans: Column) -> Column:
 def secrets_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document: the number of spans of each plain kind, their digest, and all spans as text."""
     docs = read_input(spark, root, "documents", ["doc_id", "text"])
-    found = docs.select("doc_id", _scan(body()).alias("secrets"))
+    found = docs.select("doc_id", F.pandas_udf(_scan, SPANS)(body()).alias("secrets"))
     kinds = F.transform("secrets", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in BASE]
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE))

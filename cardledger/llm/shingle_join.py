@@ -65,7 +65,6 @@ class Shingler:
         return np.unique(mixed(out))
 
 
-@F.pandas_udf("struct<n:long,node:long,paths:array<long>>")
 def _signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     """Size of the set, a digest of it, and its first paths of two hashes (a set of one hash has one path)."""
     shingler = Shingler()
@@ -81,7 +80,6 @@ def _signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield out.assign(node=out["node"].astype("Int64"))
 
 
-@F.pandas_udf("binary")
 def _set_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     shingler = Shingler()
     for texts in batches:
@@ -191,7 +189,7 @@ def _links(docs: DataFrame, meetings: DataFrame) -> DataFrame:
     small = needed.count() <= BROADCAST_IDS
     texts = docs.select(F.col("doc_id").alias("rep"), body().alias("t"))
     found = texts.join(F.broadcast(needed) if small else needed, "rep").select("node", "rep", "t")
-    sets = found.select("node", _set_bytes("t").alias("set"))
+    sets = found.select("node", F.pandas_udf(_set_bytes, "binary")("t").alias("set"))
     groups = meetings.join(sets, "node").select("g", "x", "y", "node", "set").repartition("g", "x", "y")
     return groups.sortWithinPartitions("g", "x", "y", "node").mapInPandas(_join_groups, "a long, b long")
 
@@ -210,7 +208,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     rows without doc_id, whose component_id is NULL. Repeated rows stay repeated.
     """
     shared_dir(docs.sparkSession)
-    base = docs.select("doc_id", _signature(body()).alias("s")).select("doc_id", "s.*").checkpoint()
+    base = docs.select("doc_id", F.pandas_udf(_signature, "struct<n:long,node:long,paths:array<long>>")(body()).alias("s")).select("doc_id", "s.*").checkpoint()
     sets = base.where("doc_id IS NOT NULL AND node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("paths").alias("paths"), F.first("n").alias("n"))
     places = sets.select("node", "rep", (F.col("n") <= PATHS).alias("few"), F.explode(F.array_distinct("paths")).alias("path"))
     met = places.groupBy("path").agg(
