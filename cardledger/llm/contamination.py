@@ -118,6 +118,11 @@ class PassageIndex:
         if not sum(len(p) for p, _ in hits):
             return []
         place, entry = (np.concatenate(x) for x in zip(*hits, strict=True))
+        # A passage that would start before the text isn't whole.
+        whole = place - self.offset[entry] >= -self.budget[self.item[entry]]
+        place, entry = place[whole], entry[whole]
+        if not len(place):
+            return []
         item = self.item[entry]
         # Bands are twice as wide as the budget needs and start every half width, so some band holds all diagonals.
         half = 2 * self.budget[item] + 1
