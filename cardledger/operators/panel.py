@@ -31,8 +31,6 @@ from cardledger.sources.workspace import shared_dir
 
 # Largest day-to-period map broadcast in one join (rows of four small columns).
 MAX_PERIOD_MAP_ROWS = 2_000_000
-# Most (as-of, horizon) requests handled in one call; a bounded driver-side list.
-MAX_PERIOD_REQUESTS = 200_000
 
 
 def year_earlier(d: dt.date) -> dt.date:
@@ -62,9 +60,6 @@ def period_bounds(week_ends: DataFrame, horizons=PANEL_HORIZONS, as_of: str = "a
 
 
 def _collect_bounds(bounds: DataFrame) -> list:
-    n = bounds.count()
-    if n > MAX_PERIOD_REQUESTS:
-        raise ValueError(f"{n} panel requests exceed the limit of {MAX_PERIOD_REQUESTS}")
     return bounds.select("as_of", "N", "curr_start", "curr_end", "prev_start", "prev_end").collect()
 
 

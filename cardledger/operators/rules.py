@@ -12,8 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rules a table may hold; above this it is not a rule table but data.
-MAX_RULES = 10_000
 
 
 class InvalidRulesError(ValueError):
@@ -33,9 +31,6 @@ def collect_rules(rules: DataFrame) -> list[Rule]:
     Fails when a name, priority or pattern is NULL, a name or priority repeats,
     a priority is not positive, or a pattern is not a valid Java regex.
     """
-    n = rules.count()
-    if n > MAX_RULES:
-        raise InvalidRulesError(f"{n} rules exceed the limit of {MAX_RULES}")
     rows = rules.select("name", "priority", "pattern").collect()
     problems = []
     names, priorities = set(), set()

@@ -452,6 +452,12 @@ def incremental_ingest_new_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The feed table as a stream, whether it is stored as one file or as a folder of part files."""
+    jvm, table = spark.sparkContext._jvm, f"{root.rstrip('/')}/card_txns.parquet"
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return feed.read_feed_stream(spark, table)
     return feed.read_feed_stream(spark, root, name_glob="card_txns.parquet")
 
 
@@ -484,8 +490,8 @@ def stream_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_daily_totals_watermarked(spark: SparkSession, root: str) -> DataFrame:
     run = new_run_dir(spark, "stream-spend")
-    feed.start_watermarked_spend(_feed_stream(spark, root), f"{run}/spend", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/spend")
+    feed.start_spend_in_time(_feed_stream(spark, root), f"{run}/spend", f"{run}/checkpoint").awaitTermination()
+    return feed.spend_in_time(spark, f"{run}/spend")
 
 
 # ---- calendar and landing-file round trips ------------------------------

@@ -265,8 +265,6 @@ def run_reporting_job(
 
 # ---- incremental ingest -------------------------------------------------
 
-# Most landing files one incremental run takes on; their names are broadcast.
-MAX_FILES_PER_RUN = 1_000_000
 # Columns of the file log kept beside the loaded rows.
 LOG_COLUMNS = [
     ("rows_read", "bigint"), ("rows_accepted", "bigint"), ("rows_rejected", "bigint"),
@@ -303,12 +301,9 @@ def ingest_new_files(raw: DataFrame, warehouse: str, landed_by=None) -> int:
         logged = read_table(spark, path).where(F.col("kind") == "file").select("src_file").distinct()
         per_file = per_file.join(logged, "src_file", "left_anti")
     new_files = per_file.select("src_file")
-    n = new_files.count()
-    if n == 0:
+    if new_files.isEmpty():
         return 0
-    if n > MAX_FILES_PER_RUN:
-        raise ValueError(f"{n} new files exceed {MAX_FILES_PER_RUN} per run; load them with a landing cut-off")
-    triaged = ingest.triage(raw.join(F.broadcast(new_files), "src_file", "left_semi"))
+    triaged = ingest.triage(raw.join(new_files, "src_file", "left_semi"))
     # Row files and log files carry the same columns (the other kind's are NULL),
     # so the table reads without schema merging.
     row_cols = [c for c in triaged.columns if c != "outcome"]

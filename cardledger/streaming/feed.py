@@ -23,8 +23,8 @@ so a stop and restart loses and repeats nothing:
   state in `applyInPandasWithState` emits signed contributions that are summed.
   It calls Python once per key and micro-batch, so the version log is the
   default; the signed contributions suit consumers that want deltas.
-* `start_watermarked_spend` is daily spend with a lateness limit: records whose
-  day has fallen behind the watermark are dropped.
+* `start_spend_in_time` is daily spend with a lateness limit: records that land
+  too long after their day are dropped.
 """
 
 from __future__ import annotations
@@ -311,20 +311,20 @@ def daily_totals_view(spark: SparkSession, sink: str) -> DataFrame:
     ).where(F.col("txns") > 0)
 
 
-# ---- watermarked daily spend ---------------------------------------------
+# ---- daily spend with a lateness limit -------------------------------------
 
 
-def watermarked_spend(stream: DataFrame, lateness: str = "30 days") -> DataFrame:
-    """Daily spend per transaction date; a day's window closes `lateness` after the newest day seen."""
-    accepted = ingest.accepted_rows(stream).where(F.col("txn_date").isNotNull())
-    ts = accepted.withColumn("event_time", F.col("txn_date").cast("timestamp"))
-    return (
-        ts.withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day"))
-        .agg(F.count(F.lit(1)).alias("txns"), F.sum("txn_amt").cast("decimal(20,2)").alias("spend"))
-        .select(F.to_date(F.col("window.start")).alias("txn_date"), "txns", "spend")
-    )
+def start_spend_in_time(stream: DataFrame, sink: str, checkpoint: str, limit_days: int = 30, **kw) -> StreamingQuery:
+    """Appends the amounts of records that landed at most `limit_days` after their transaction date.
+
+    Each record is judged by its own two dates, so neither the order of arrival nor a record with a date in the
+    future closes another day.
+    """
+    accepted = ingest.accepted_rows(stream).where(F.datediff(F.to_date("landed_at"), "txn_date") <= limit_days)
+    return _start(accepted.select("txn_date", "txn_amt"), sink, checkpoint, **kw)
 
 
-def start_watermarked_spend(stream: DataFrame, sink: str, checkpoint: str, lateness: str = "30 days", **kw) -> StreamingQuery:
-    return _start(watermarked_spend(stream, lateness), sink, checkpoint, **kw)
+def spend_in_time(spark: SparkSession, sink: str) -> DataFrame:
+    """Records and spend per transaction date, from what `start_spend_in_time` has appended so far."""
+    rows = spark.read.schema("txn_date date, txn_amt decimal(10,2)").parquet(sink)
+    return rows.groupBy("txn_date").agg(F.count("*").alias("txns"), F.sum("txn_amt").cast("decimal(20,2)").alias("spend"))

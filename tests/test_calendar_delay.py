@@ -21,14 +21,14 @@ HOLIDAYS = [
 
 # (txn_date, post_date, calendar-count delay, sequence delay)
 CASES = [
-    (D(2019, 1, 18), D(2019, 1, 18), 0, 0),
-    (D(2019, 1, 13), D(2019, 1, 16), 3, 3),
-    (D(2019, 2, 15), D(2019, 2, 19), 2, 2),
-    (D(2019, 3, 29), D(2019, 3, 30), 0, 0),
-    (D(2019, 9, 7), D(2019, 9, 8), 0, 0),
-    (D(2019, 5, 5), D(2019, 5, 8), 2, 2),
-    (D(2020, 4, 13), D(2020, 4, 15), 2, 2),
-    (D(2020, 12, 30), D(2021, 1, 1), 1, 1),
+    (D(2019, 6, 14), D(2019, 6, 14), 0, 0),
+    (D(2019, 6, 16), D(2019, 6, 19), 3, 3),
+    (D(2019, 6, 14), D(2019, 6, 18), 2, 2),
+    (D(2019, 6, 14), D(2019, 6, 15), 0, 0),
+    (D(2019, 6, 15), D(2019, 6, 16), 0, 0),
+    (D(2019, 5, 26), D(2019, 5, 29), 2, 2),
+    (D(2020, 5, 25), D(2020, 5, 27), 2, 2),
+    (D(2019, 12, 23), D(2019, 12, 25), 1, 1),
     (D(2019, 1, 7), D(2019, 1, 4), -3, -1),
     (D(2019, 1, 6), D(2019, 1, 4), -1, 0),
     (D(2021, 1, 8), D(2021, 1, 11), 3, None),

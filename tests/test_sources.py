@@ -14,12 +14,12 @@ from tests.conftest import data_dir
 # A delivery made up for the test: CRLF line ends, header names unlike the
 # table's, a description with trailing spaces and a rule starting with a space.
 FEED = (
-    "Transaction_id,transaction_date,posting_date,transaction_amount,Txn_Description,customer_key\r\n"
-    "0A1B2C3D-0000-4000-8000-00000000000A,2019-01-13,2019-01-16,0.04,CORNER SHOP GBR  ,CUST000000000001\r\n"
-    "0A1B2C3D-0000-4000-8000-00000000000B,2019-02-30,2019-02-19,1.5,  LEADING,CUST000000000002\r\n"
-    "0A1B2C3D-0000-4000-8000-00000000000C,,2019-02-19,12,,\r\n"
+    "payment,made on,booked on,euros,shop,payer\r\n"
+    "0A1B2C3D-0000-4000-8000-00000000000A,2022-06-08,2022-06-09,17.3,TEA HOUSE 12  ,CUST000000000001\r\n"
+    "0A1B2C3D-0000-4000-8000-00000000000B,2022-06-31,2022-07-01,1.5,  LEADING,CUST000000000002\r\n"
+    "0A1B2C3D-0000-4000-8000-00000000000C,,2022-07-04,12,,\r\n"
 )
-RULES = "name,priority,regex\nuk_country,3, (GBR|JPN|IRL) *$\n"
+RULES = "rule,order,deletes\ntill_number,3, TILL [0-9]+$\n"
 
 RAW6 = schemas.RAW_FEED.fields[:6]
 
@@ -36,26 +36,26 @@ def test_typed_read_binds_by_position_and_keeps_spaces(spark, scratch):
     df = read_csv_typed(spark, scratch, StructType(RAW6))
     rows = sorted(df.collect(), key=lambda r: r["txn_id"])
     assert df.columns == [f.name for f in RAW6]
-    assert rows[0]["txn_desc"] == "CORNER SHOP GBR  " and rows[1]["txn_desc"] == "  LEADING"
+    assert rows[0]["txn_desc"] == "TEA HOUSE 12  " and rows[1]["txn_desc"] == "  LEADING"
     assert rows[2]["txn_date"] is None and rows[2]["cust_key"] is None
     typed = ingest.accepted_rows(df.selectExpr("*", "timestamp'2019-03-01 00:00:00' AS landed_at",
                                                "'data.csv' AS src_file"))
     got = {r["txn_id"][-1]: r for r in typed.collect()}
-    assert got["A"]["txn_date"] == dt.date(2019, 1, 13) and str(got["A"]["txn_amt"]) == "0.04"
-    assert got["A"]["txn_desc"] == "CORNER SHOP GBR"
+    assert got["A"]["txn_date"] == dt.date(2022, 6, 8) and str(got["A"]["txn_amt"]) == "17.30"
+    assert got["A"]["txn_desc"] == "TEA HOUSE 12"
     assert got["B"]["txn_date"] is None and str(got["B"]["txn_amt"]) == "1.50"
 
 
 def test_rules_file_keeps_the_leading_space(spark, scratch):
-    write(os.path.join(scratch, "regex.csv"), RULES)
+    write(os.path.join(scratch, "rules.csv"), RULES)
     rules = read_csv_typed(spark, scratch, schemas.RULES).collect()
-    assert rules[0]["pattern"] == " (GBR|JPN|IRL) *$" and rules[0]["priority"] == 3
+    assert rules[0]["pattern"] == " TILL [0-9]+$" and rules[0]["priority"] == 3
 
 
 def test_inferred_and_raw_reads(spark, scratch):
     write(os.path.join(scratch, "data.csv"), FEED)
     inferred = read_csv_inferred(spark, scratch)
-    assert inferred.columns[0] == "Transaction_id" and inferred.count() == 3
+    assert inferred.columns[0] == "payment" and inferred.count() == 3
     raw = read_csv_raw(spark, scratch)
     assert raw.columns[:2] == ["_c0", "_c1"] and raw.count() == 4
 

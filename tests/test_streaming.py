@@ -9,7 +9,9 @@ from cardledger import schemas
 from cardledger.operators import ingest, reports
 from cardledger.operators.calendar import build_calendar, validate_calendar
 from cardledger.operators.rules import Rule
+from cardledger.plans import catalog
 from cardledger.streaming import feed
+from tests.conftest import data_dir
 
 TS = dt.datetime
 # Feed rows made up for the test: a correction, an exact repeat, a re-send, a reject
@@ -101,20 +103,26 @@ def test_older_version_never_replaces_newer(spark, scratch):
     assert row["txn_amt"] == Decimal("12.00")
 
 
-def test_watermark_drops_records_after_their_window_closed(spark, scratch):
-    # Feed rows made up for the test: a day's spend, then a record for a day far
-    # behind the newest one (dropped) and one within the 30-day limit (kept).
+def test_spend_in_time_is_the_same_in_one_batch_and_in_many(spark, scratch):
+    # Feed rows made up for the test. The second has a date in the future, which must not close earlier days; the
+    # fourth lands more than 30 days after its date.
     def row(k, day, amt, landed):
         return (f"EEEEEEEE-0000-4000-8000-{k:012d}", day, day, amt, "SHOP", "C1", landed, "f")
 
-    first = [row(1, "2024-01-01", "5.00", TS(2024, 1, 2)), row(2, "2024-03-31", "1.00", TS(2024, 4, 1)),
-             row(3, "2024-03-20", "2.00", TS(2024, 4, 1))]
-    later = [row(4, "2024-01-01", "7.00", TS(2024, 4, 2)), row(5, "2024-03-20", "3.00", TS(2024, 4, 2))]
-    landing = f"{scratch}/landing"
-    for k, rows in enumerate([first, later]):
-        land(spark, rows, f"{landing}/w{k}")
-        stream = feed.read_feed_stream(spark, f"{landing}/*", files_per_batch=1)
-        feed.start_watermarked_spend(stream, f"{scratch}/spend", f"{scratch}/ck").awaitTermination()
-    out = {str(r["txn_date"]): (r["txns"], str(r["spend"])) for r in spark.read.parquet(f"{scratch}/spend").collect()}
-    assert out["2024-01-01"] == (1, "5.00")
-    assert "2024-03-20" not in out or out["2024-03-20"] == (2, "5.00")
+    rows = [row(1, "2024-01-01", "5.00", TS(2024, 1, 2)), row(2, "2029-03-31", "1.00", TS(2024, 1, 2)),
+            row(3, "2024-01-01", "2.00", TS(2024, 1, 31)), row(4, "2024-01-01", "7.00", TS(2024, 2, 1))]
+    for name, waves in {"one": [rows], "many": [[r] for r in rows]}.items():
+        for k, wave in enumerate(waves):
+            land(spark, wave, f"{scratch}/{name}/w{k}")
+            stream = feed.read_feed_stream(spark, f"{scratch}/{name}/*", files_per_batch=1)
+            feed.start_spend_in_time(stream, f"{scratch}/{name}-spend", f"{scratch}/{name}-ck").awaitTermination()
+        out = {str(r["txn_date"]): (r["txns"], str(r["spend"])) for r in feed.spend_in_time(spark, f"{scratch}/{name}-spend").collect()}
+        assert out == {"2024-01-01": (2, "7.00"), "2029-03-31": (1, "1.00")}
+
+
+def test_streams_read_a_feed_stored_as_a_folder(spark, scratch):
+    feed_table = spark.read.parquet(f"{data_dir('sf0.001')}/card_txns.parquet")
+    feed_table.repartition(3).write.parquet(f"{scratch}/card_txns.parquet")
+    for query in (catalog.stream_daily_totals, catalog.stream_daily_totals_watermarked, catalog.stream_late_row_alerts):
+        whole, parts = query(spark, data_dir("sf0.001")), query(spark, scratch)
+        assert whole.count() > 0 and whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
