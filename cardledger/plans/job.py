@@ -301,7 +301,8 @@ def ingest_new_files(raw: DataFrame, warehouse: str, landed_by=None) -> int:
         logged = read_table(spark, path).where(F.col("kind") == "file").select("src_file").distinct()
         per_file = per_file.join(logged, "src_file", "left_anti")
     new_files = per_file.select("src_file")
-    if new_files.isEmpty():
+    n = new_files.count()
+    if n == 0:
         return 0
     triaged = ingest.triage(raw.join(new_files, "src_file", "left_semi"))
     # Row files and log files carry the same columns (the other kind's are NULL),
