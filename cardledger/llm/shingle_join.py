@@ -1,19 +1,19 @@
 """Near-duplicate documents: an exact-threshold Jaccard join of word n-gram sets over prefix trees.
 
-Every document is the set of its distinct 5-word shingles, as 64-bit hashes in ascending order; that order is the
-same for all documents. Sets that share consecutive hashes share a path of a prefix tree. The join has three steps:
+Every document is the set of its distinct 5-word shingles, as 64-bit hashes. The join has three steps:
 
-1. Documents meet where their sets share a path of two hashes among their smallest ones.
+1. Documents meet at the nodes of `TREES` prefix trees. Each tree puts all hashes into an order of its own, the same
+   for all documents, and a set is filed under its first `DEPTH` hashes in that order.
 2. The sets that met are put into a prefix tree, whose nodes are pieces of sets. A set walks down the tree, overlaps
    with a shared piece are counted once, and a subtree is left as soon as the hashes that remain on both sides cannot
    lift the overlap to what the threshold asks for. A walk that reaches a leaf knows the exact overlap.
 3. Links become connected components. A meeting place whose members are linked already is done; where several
-   components remain, all members are walked against one another.
+   components remain, the members outside the largest one are walked against all.
 
-How many of the smallest hashes step 1 looks at is set by `PATHS`. At a similarity of 0.75, each hash of the union is
-shared with probability 0.75, and the chance that no two consecutive ones are among the first 48 is 0.576 ** 48, about
-3e-12 for a pair just at the threshold and far less above it: as rare as a collision of the hashes. Sets of up to 48
-hashes are looked at as a whole.
+Two sets meet in a tree if the first hashes of their union are all shared. At a similarity of 0.75 that has a chance of
+0.316, so the chance to meet in none of 48 trees is 0.684 ** 48, about 1e-8, and far less above the threshold. Texts
+that only have a passage in common rarely meet: one that makes up a fifth of both brings them together in 1 tree of 600.
+Sets of up to `FEW` hashes are filed under each two neighbouring hashes instead, which misses no similar pair.
 """
 
 from __future__ import annotations
@@ -33,13 +33,17 @@ from cardledger.sources.workspace import shared_dir
 
 WORDS = 5
 THRESHOLD = (3, 4)
-PATHS = 48
-LEAST_SHARED = 3
+TREES, DEPTH = 48, 4
+LEAST_SHARED = 2
+# Sets of up to FEW hashes are filed by neighbours, those of over 3/4 as many in the trees: similar sets share a way.
+FEW = 16
+HASHES_AT_ONCE = 1 << 18
 BLOCK_SETS = 500
 PIECES = 16
 # The ids of sets to fetch are sent to all executors up to this many; beyond it the texts are shuffled to them.
 BROADCAST_IDS = 2_000_000
 
+_ORDERS = np.random.default_rng(9).integers(0, 1 << 63, TREES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
@@ -65,17 +69,29 @@ class Shingler:
         return np.unique(mixed(out))
 
 
+def tree_paths(s: np.ndarray) -> np.ndarray:
+    """The places under which a set is filed, as hashes."""
+    found = []
+    if 1 < len(s) <= FEW:
+        found.append(mixed(s[:-1] * np.uint64(BASE) + s[1:]))
+    if len(s) * 4 > FEW * 3:
+        at_once = max(1, HASHES_AT_ONCE // len(s))
+        for at in range(0, TREES, at_once):
+            orders = _ORDERS[at : at + at_once, None]
+            first = np.partition(s * orders, DEPTH - 1, axis=1)[:, :DEPTH]
+            found.append(mixed(mixed(first).sum(axis=1, dtype=np.uint64) + orders[:, 0]))
+    return np.concatenate([np.zeros(0, dtype=np.uint64), *found])
+
+
 def _signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """Size of the set, a digest of it, and its first paths of two hashes (a set of one hash has one path)."""
+    """Size of the set, a digest of it, and the places where it meets others."""
     shingler = Shingler()
     for texts in batches:
         rows = []
         for text in texts:
             s = shingler.shingles(text)
             digest = mixed(np.bitwise_xor.reduce(mixed(s + np.uint64(1)), keepdims=True) + np.uint64(len(s))) if len(s) else None
-            low = s[: PATHS + 1]
-            paths = mixed(low[:-1] * np.uint64(BASE) + low[1:]) if len(low) > 1 else low
-            rows.append((len(s), None if digest is None else int(digest.view(np.int64)[0]), paths.view(np.int64)))
+            rows.append((len(s), None if digest is None else int(digest.view(np.int64)[0]), tree_paths(s).view(np.int64)))
         out = pd.DataFrame(rows, columns=["n", "node", "paths"])
         yield out.assign(node=out["node"].astype("Int64"))
 
@@ -145,52 +161,53 @@ class PrefixTree:
         return np.flatnonzero(alive[self.leaf])
 
 
-def spanning_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links between similar sets, as many as it takes to join each of their components."""
+def spanning_links(sets: list[np.ndarray], roots: list[int]) -> list[tuple[int, int]]:
+    """Links between similar sets, as many as it takes to join their components; `roots` names those known so far."""
+    group, links = np.unique(roots, return_inverse=True)[1], []
     if len(sets) == 2:
         part, whole = THRESHOLD
         shared = len(np.intersect1d(*sets, assume_unique=True))
         return [(0, 1)] if shared * whole >= part * (len(sets[0]) + len(sets[1]) - shared) else []
-    tree, group, links = PrefixTree(sets), np.arange(len(sets)), []
-    for i in range(len(sets)):
+    # Two components have a member outside the largest one between them, so only those need to walk.
+    tree, walkers = PrefixTree(sets), np.flatnonzero(group != np.bincount(group).argmax())
+    for i in walkers:
         if (group == group[0]).all():
             break
         for j in tree.similar(i):
             if group[j] != group[i]:
                 group[group == group[j]] = group[i]
-                links.append((i, int(j)))
+                links.append((int(i), int(j)))
     return links
 
 
 def _join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links within each group (g, x, y) of a partition that is sorted by group; a group may span batches."""
-    key, nodes, sets = None, [], []
+    key, nodes, roots, sets = None, [], [], []
 
     def links() -> pd.DataFrame:
-        found = spanning_links(sets) if len(sets) > 1 else []
+        found = spanning_links(sets, roots) if len(set(roots)) > 1 else []
         return pd.DataFrame({"a": [nodes[i] for i, _ in found], "b": [nodes[j] for _, j in found]}, dtype="int64")
 
     for batch in batches:
-        for g, x, y, node, data in zip(batch["g"], batch["x"], batch["y"], batch["node"], batch["set"], strict=True):
+        for g, x, y, node, root, data in zip(*(batch[c] for c in ("g", "x", "y", "node", "root", "set")), strict=True):
             if (g, x, y) != key:
-                if len(sets) > 1:
-                    yield links()
-                key, nodes, sets = (g, x, y), [], []
+                yield links()
+                key, nodes, roots, sets = (g, x, y), [], [], []
             if not nodes or nodes[-1] != node:
                 nodes.append(node)
+                roots.append(root)
                 sets.append(np.frombuffer(data, dtype=np.uint64))
-    if len(sets) > 1:
-        yield links()
+    yield links()
 
 
 def _links(docs: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Links (a, b) within groups of sets that met: `meetings` has (group columns g, x, y; node, rep)."""
+    """Links (a, b) within groups of sets that met: `meetings` has (group columns g, x, y; node, rep, root)."""
     needed = meetings.select("rep", "node").distinct()
     small = needed.count() <= BROADCAST_IDS
     texts = docs.select(F.col("doc_id").alias("rep"), body().alias("t"))
     found = texts.join(F.broadcast(needed) if small else needed, "rep").select("node", "rep", "t")
     sets = found.select("node", F.pandas_udf(_set_bytes, "binary")("t").alias("set"))
-    groups = meetings.join(sets, "node").select("g", "x", "y", "node", "set").repartition("g", "x", "y")
+    groups = meetings.join(sets, "node").select("g", "x", "y", "node", "root", "set").repartition("g", "x", "y")
     return groups.sortWithinPartitions("g", "x", "y", "node").mapInPandas(_join_groups, "a long, b long")
 
 
@@ -210,7 +227,7 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     base = docs.select("doc_id", F.pandas_udf(_signature, "struct<n:long,node:long,paths:array<long>>")(body()).alias("s")).select("doc_id", "s.*").checkpoint()
     sets = base.where("doc_id IS NOT NULL AND node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("paths").alias("paths"), F.first("n").alias("n"))
-    places = sets.select("node", "rep", (F.col("n") <= PATHS).alias("few"), F.explode(F.array_distinct("paths")).alias("path"))
+    places = sets.select("node", "rep", (F.col("n") <= FEW).alias("few"), F.explode(F.array_distinct("paths")).alias("path"))
     met = places.groupBy("path").agg(
         F.count("*").alias("size"), F.min("node").alias("pivot"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members")
     ).where("size > 1")
@@ -226,19 +243,26 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     dealt = stars.join(hubs, "g").select("g", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("x"), F.lit(0).alias("y"), "node", "rep")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("x")
     meetings = dealt.unionByName(hubs.select("g", every, F.lit(0).alias("y"), F.col("g").alias("node"), F.col("hub_rep").alias("rep")))
-    links = _links(docs, meetings.checkpoint()).checkpoint()
+    links = _links(docs, meetings.withColumn("root", F.col("node")).checkpoint()).checkpoint()
     roots = connected_components(links)
 
     # Then come the places where several components still meet, without sets that meet others there too rarely to be
-    # similar to one: all pairs of blocks of their members.
+    # similar to one. Blocks of members outside a place's largest component meet all blocks; those of the largest one
+    # don't meet each other.
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     still = _mixed_places(rooted)
     usual = still.groupBy("node").agg(F.sum("ways").alias("met")).select(F.col("node").alias("n"), "met")
     open_ = _mixed_places(still.join(usual, F.col("node") == F.col("n")).where(F.col("few") | (F.col("met") >= LEAST_SHARED)).drop("n", "met"))
-    open_ = open_.join(open_.groupBy("path").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("n")), "path")
-    own = F.pmod(F.xxhash64("node"), F.col("n")).cast("int").alias("own")
-    pairs = open_.select("path", "node", "rep", own, F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("other"))
-    pairs = pairs.select(F.col("path").alias("g"), F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "rep").checkpoint()
+    sizes = open_.groupBy("path", "root").agg(F.count("*").alias("n")).groupBy("path").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK_SETS).cast("int").alias("others"),
+        F.ceil(F.max("n") / BLOCK_SETS).cast("int").alias("mains"),
+    )
+    in_main, dealt_to = F.col("root") == F.col("main"), F.xxhash64("node")
+    own = F.when(in_main, F.col("others") + F.pmod(dealt_to, F.col("mains"))).otherwise(F.pmod(dealt_to, F.col("others"))).cast("int")
+    last = F.when(in_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1)
+    pairs = open_.join(sizes, "path").select("path", "node", "rep", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    pairs = pairs.select(F.col("path").alias("g"), F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "rep", "root").checkpoint()
     if not pairs.isEmpty():
         more = _links(docs, pairs).checkpoint()
         if not more.isEmpty():
