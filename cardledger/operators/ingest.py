@@ -110,7 +110,7 @@ def quarantine_from_triage(triaged: DataFrame) -> DataFrame:
 def latest_versions(bronze: DataFrame, key: str = "txn_id", order: str = "landed_at") -> DataFrame:
     """Keeps, per key, the row with the greatest `order` value.
 
-    A hash aggregate with a map-side partial step: each task sends at most one
+    An aggregate with a map-side partial step: each task sends at most one
     row per key to the shuffle, so repeated deliveries collapse before it.
     Rows that tie on (key, order) must be identical, so the pick is unique.
     """

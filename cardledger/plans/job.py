@@ -252,8 +252,8 @@ def run_reporting_job(
     ingest_feed(raw, warehouse)
     bronze = read_bronze(spark, warehouse)
     # The current transactions feed both the gold sync and the panel; a reliable
-    # checkpoint (in the shared checkpoint folder) computes them once, keeps their
-    # hash partitioning by txn_id for the sync, and survives lost executors.
+    # checkpoint (in the shared checkpoint folder) computes them once and survives
+    # lost executors.
     shared_dir(spark)
     current = ingest.latest_versions(bronze).checkpoint()
     silver = publish_silver(clean(current, valid_rules, clean_method))
