@@ -2,16 +2,17 @@
 
 Every document is the set of its distinct 5-word shingles, as 64-bit hashes. The join has three steps:
 
-1. Documents meet at the nodes of `TREES` prefix trees. Each tree puts all hashes into an order of its own, the same
-   for all documents, and a set is filed under its first `DEPTH` hashes in that order.
+1. Documents meet at the nodes of `TREES` prefix trees. Each tree has an order of all hashes, the same for all
+   documents, and a set is filed under its first `DEPTH` hashes in that order. Large sets have room for several trees in
+   one order, each of which starts at another place of it and goes round.
 2. The sets that met are put into a prefix tree, whose nodes are pieces of sets. A set walks down the tree, overlaps
    with a shared piece are counted once, and a subtree is left as soon as the hashes that remain on both sides cannot
    lift the overlap to what the threshold asks for. A walk that reaches a leaf knows the exact overlap.
-3. Links become connected components. A meeting place whose members are linked already is done; where several
-   components remain, the members outside the largest one are walked against all.
+3. Links become connected components. Each set is first compared with one hub near the middle of its group, which joins
+   most copies. Where several components remain, the members outside the largest one are walked against all.
 
 Two sets meet in a tree if the first hashes of their union are all shared. At a similarity of 0.75 that has a chance of
-0.316, so the chance to meet in none of 48 trees is 0.684 ** 48, about 1e-8, and far less above the threshold. Texts
+0.316, so the chance to meet in fewer than two of 48 trees is about 3e-7, and far less above the threshold. Texts
 that only have a passage in common rarely meet: one that makes up a fifth of both brings them together in 1 tree of 600.
 Sets of up to `FEW` hashes are filed under each two neighbouring hashes instead, which misses no similar pair.
 """
@@ -37,8 +38,10 @@ TREES, DEPTH = 48, 4
 LEAST_SHARED = 2
 # Sets of up to FEW hashes are filed by neighbours, those of over 3/4 as many in the trees: similar sets share a way.
 FEW = 16
-HASHES_AT_ONCE = 1 << 18
+# Sets of under so many hashes are filed in so many orders, from so many evenly spaced starts in each: 48 trees for all.
+FILINGS = [(64, 48, 1), (256, 12, 4), (1024, 3, 16), (float("inf"), 1, 48)]
 BLOCK_SETS = 500
+HUB = -1
 PIECES = 16
 # The ids of sets to fetch are sent to all executors up to this many; beyond it the texts are shuffled to them.
 BROADCAST_IDS = 2_000_000
@@ -55,8 +58,9 @@ class Shingler:
 
     def shingles(self, text: str) -> np.ndarray:
         """Ascending hashes of the distinct 5-word shingles; of the whole sequence if there are fewer words."""
-        raw = np.frombuffer(text.encode("utf-8", "replace").lower(), dtype=np.uint8)
-        edges = np.flatnonzero(np.diff(np.r_[True, _SPACE[raw], True]))
+        raw = np.frombuffer(b" " + text.encode("utf-8", "replace").lower() + b" ", dtype=np.uint8)
+        space = _SPACE[raw]
+        edges = np.flatnonzero(space[1:] != space[:-1]) + 1
         starts, ends = edges[::2], edges[1::2]
         if not len(starts):
             return np.zeros(0, dtype=np.uint64)
@@ -66,21 +70,29 @@ class Shingler:
         out = np.full(n, size, dtype=np.uint64)
         for k in range(size):
             out = out * np.uint64(BASE) + words[k : k + n]
-        return np.unique(mixed(out))
+        out = np.sort(mixed(out))
+        return out[np.concatenate([[True], out[1:] != out[:-1]])]
+
+
+def _filings(n: int) -> list[tuple[int, int]]:
+    """How a set of n hashes is filed: numbers of orders and of starts in each. A set near a limit is filed both ways."""
+    ways = [next(w for w in FILINGS if size < w[0]) for size in (n, -(-n * 4 // 3))]
+    return [w[1:] for w in dict.fromkeys(ways)]
 
 
 def tree_paths(s: np.ndarray) -> np.ndarray:
-    """The places under which a set is filed, as hashes."""
-    found = []
+    """The places under which a set of ascending hashes is filed, as hashes."""
+    found = [np.zeros(0, dtype=np.uint64)]
     if 1 < len(s) <= FEW:
         found.append(mixed(s[:-1] * np.uint64(BASE) + s[1:]))
     if len(s) * 4 > FEW * 3:
-        at_once = max(1, HASHES_AT_ONCE // len(s))
-        for at in range(0, TREES, at_once):
-            orders = _ORDERS[at : at + at_once, None]
-            first = np.partition(s * orders, DEPTH - 1, axis=1)[:, :DEPTH]
-            found.append(mixed(mixed(first).sum(axis=1, dtype=np.uint64) + orders[:, 0]))
-    return np.concatenate([np.zeros(0, dtype=np.uint64), *found])
+        for orders, starts in _filings(len(s)):
+            ways = np.sort(s * _ORDERS[:orders, None], axis=1)
+            limits = np.arange(starts, dtype=np.uint64) * np.uint64((1 << 64) // starts - 1)
+            first = np.array([np.searchsorted(w, limits) for w in ways])[:, :, None] + np.arange(DEPTH)
+            first = mixed(ways[np.arange(orders)[:, None, None], first % len(s)]).sum(axis=2, dtype=np.uint64)
+            found.append(mixed(first + _ORDERS[:orders, None] + limits).ravel())
+    return np.concatenate(found)
 
 
 def _signature(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -161,15 +173,18 @@ class PrefixTree:
         return np.flatnonzero(alive[self.leaf])
 
 
-def spanning_links(sets: list[np.ndarray], roots: list[int]) -> list[tuple[int, int]]:
-    """Links between similar sets, as many as it takes to join their components; `roots` names those known so far."""
+def spanning_links(sets: list[np.ndarray], roots: list[int], hub: int | None = None) -> list[tuple[int, int]]:
+    """Links between similar sets, as many as it takes to join their components; `roots` names those known so far.
+
+    With a hub, the number of one of the sets, only its own links are looked for.
+    """
     group, links = np.unique(roots, return_inverse=True)[1], []
     if len(sets) == 2:
         part, whole = THRESHOLD
         shared = len(np.intersect1d(*sets, assume_unique=True))
         return [(0, 1)] if shared * whole >= part * (len(sets[0]) + len(sets[1]) - shared) else []
     # Two components have a member outside the largest one between them, so only those need to walk.
-    tree, walkers = PrefixTree(sets), np.flatnonzero(group != np.bincount(group).argmax())
+    tree, walkers = PrefixTree(sets), np.flatnonzero(group != np.bincount(group).argmax()) if hub is None else [hub]
     for i in walkers:
         if (group == group[0]).all():
             break
@@ -181,11 +196,14 @@ def spanning_links(sets: list[np.ndarray], roots: list[int]) -> list[tuple[int,
 
 
 def _join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links within each group (g, x, y) of a partition that is sorted by group; a group may span batches."""
+    """Links within each group (g, x, y) of a partition that is sorted by group; a group may span batches.
+
+    In a group whose y is HUB, all are compared with set g only.
+    """
     key, nodes, roots, sets = None, [], [], []
 
     def links() -> pd.DataFrame:
-        found = spanning_links(sets, roots) if len(set(roots)) > 1 else []
+        found = spanning_links(sets, roots, nodes.index(key[0]) if key[2] == HUB else None) if len(set(roots)) > 1 else []
         return pd.DataFrame({"a": [nodes[i] for i, _ in found], "b": [nodes[j] for _, j in found]}, dtype="int64")
 
     for batch in batches:
@@ -228,45 +246,46 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     base = docs.select("doc_id", F.pandas_udf(_signature, "struct<n:long,node:long,paths:array<long>>")(body()).alias("s")).select("doc_id", "s.*").checkpoint()
     sets = base.where("doc_id IS NOT NULL AND node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("paths").alias("paths"), F.first("n").alias("n"))
     places = sets.select("node", "rep", (F.col("n") <= FEW).alias("few"), F.explode(F.array_distinct("paths")).alias("path"))
-    met = places.groupBy("path").agg(
-        F.count("*").alias("size"), F.min("node").alias("pivot"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("members")
-    ).where("size > 1")
+    met = places.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("least"), F.expr("bit_xor(xxhash64(node))").alias("members")).where("size > 1")
     # Paths on which exactly the same sets meet are one meeting place, which counts for so many `ways`.
-    met = met.groupBy("members", "size", "pivot").agg(F.min("path").alias("path"), F.count("*").alias("ways"))
-    members = places.join(met, "path").select("path", "ways", "pivot", "node", "rep", "few").checkpoint()
-
-    # First, each set is compared with the smallest set that it meets most often, in blocks that all hold that one.
-    often = members.where("node <> pivot").groupBy("node", "rep", "pivot").agg(F.sum("ways").alias("ways"))
-    stars = often.groupBy("node", "rep").agg(F.max_by("pivot", F.struct("ways", -F.col("pivot"))).alias("g"))
-    hubs = stars.groupBy("g").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    hubs = hubs.join(sets.select("node", F.col("rep").alias("hub_rep")), F.col("g") == F.col("node")).drop("node")
-    dealt = stars.join(hubs, "g").select("g", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("x"), F.lit(0).alias("y"), "node", "rep")
+    met = met.groupBy("members", "size", "least").agg(F.min("path").alias("path"), F.count("*").alias("ways")).drop("members", "least")
+    members = places.join(met, "path").select("path", "ways", "size", "node", "rep", "few").checkpoint()
+
+    # First, each set is compared with one hub. The hub of a place is the set that meets most others anywhere, so it is
+    # near the middle of its group; a set takes the hub that it meets most often.
+    central = members.groupBy("node").agg(F.sum(F.col("ways") * F.col("size")).alias("met"))
+    hubs = members.join(central, "node").groupBy("path").agg(F.max(F.struct("met", "node", "rep")).alias("hub"))
+    often = members.join(hubs, "path").groupBy("node", "rep", "hub").agg(F.sum("ways").alias("ways"))
+    stars = often.where("node <> hub.node").groupBy("node", "rep").agg(F.max(F.struct("ways", "hub")).alias("best"))
+    stars = stars.select("node", "rep", F.col("best.hub.node").alias("g"), F.col("best.hub.rep").alias("hub_rep")).checkpoint()
+    blocks = stars.groupBy("g", "hub_rep").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
+    dealt = stars.join(blocks.drop("hub_rep"), "g").select("g", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("x"), "node", "rep")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("x")
-    meetings = dealt.unionByName(hubs.select("g", every, F.lit(0).alias("y"), F.col("g").alias("node"), F.col("hub_rep").alias("rep")))
-    links = _links(docs, meetings.withColumn("root", F.col("node")).checkpoint()).checkpoint()
+    meetings = dealt.unionByName(blocks.select("g", every, F.col("g").alias("node"), F.col("hub_rep").alias("rep")))
+    links = _links(docs, meetings.withColumns({"y": F.lit(HUB), "root": F.col("node")})).checkpoint()
     roots = connected_components(links)
 
     # Then come the places where several components still meet, without sets that meet others there too rarely to be
-    # similar to one. Blocks of members outside a place's largest component meet all blocks; those of the largest one
-    # don't meet each other.
+    # similar to one. Places with the same largest component are joined, so that no two sets are compared at each of
+    # their places again. Blocks of members outside that component meet all blocks; its own don't meet each other.
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     still = _mixed_places(rooted)
     usual = still.groupBy("node").agg(F.sum("ways").alias("met")).select(F.col("node").alias("n"), "met")
-    open_ = _mixed_places(still.join(usual, F.col("node") == F.col("n")).where(F.col("few") | (F.col("met") >= LEAST_SHARED)).drop("n", "met"))
-    sizes = open_.groupBy("path", "root").agg(F.count("*").alias("n")).groupBy("path").agg(
-        F.max_by("root", F.struct("n", "root")).alias("main"),
-        F.ceil((F.sum("n") - F.max("n")) / BLOCK_SETS).cast("int").alias("others"),
-        F.ceil(F.max("n") / BLOCK_SETS).cast("int").alias("mains"),
+    open_ = _mixed_places(still.join(usual, F.col("node") == F.col("n")).where(F.col("few") | (F.col("met") >= LEAST_SHARED)).drop("n", "met")).checkpoint()
+    mains = open_.groupBy("path", "root").agg(F.count("*").alias("n")).groupBy("path").agg(F.max(F.struct("n", "root"))["root"].alias("g"))
+    joined = open_.join(mains, "path").select("g", "node", "rep", "root").distinct()
+    in_main = F.col("root") == F.col("g")
+    sizes = joined.groupBy("g").agg(
+        F.ceil(F.count_if(~in_main) / BLOCK_SETS).cast("int").alias("others"), F.ceil(F.count_if(in_main) / BLOCK_SETS).cast("int").alias("mains")
     )
-    in_main, dealt_to = F.col("root") == F.col("main"), F.xxhash64("node")
+    dealt_to = F.xxhash64("node")
     own = F.when(in_main, F.col("others") + F.pmod(dealt_to, F.col("mains"))).otherwise(F.pmod(dealt_to, F.col("others"))).cast("int")
     last = F.when(in_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1)
-    pairs = open_.join(sizes, "path").select("path", "node", "rep", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
-    pairs = pairs.select(F.col("path").alias("g"), F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "rep", "root").checkpoint()
-    if not pairs.isEmpty():
-        more = _links(docs, pairs).checkpoint()
-        if not more.isEmpty():
-            roots = connected_components(links.union(more))
+    pairs = joined.join(sizes, "g").select("g", "node", "rep", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
+    pairs = pairs.select("g", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "rep", "root")
+    more = _links(docs, pairs).checkpoint()
+    if not more.isEmpty():
+        roots = connected_components(links.union(more))
 
     named = sets.select("node", "rep").join(roots, "node").groupBy("root").agg(F.min("rep").alias("component"))
     named = roots.join(named, "root").select("node", "component")
