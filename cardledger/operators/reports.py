@@ -232,7 +232,7 @@ def calendar_day_gaps(current: DataFrame) -> DataFrame:
 def customer_row_share(current: DataFrame, n: int = 20) -> DataFrame:
     """The `n` customers with the most rows and their share of all rows (NULL is one group)."""
     per_cust = current.groupBy("cust_key").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    total = current.agg(F.count(F.lit(1))).scalar()
+    total = per_cust.agg(F.sum("rows")).scalar()
     top = ranked(per_cust, n, [F.col("rows").desc(), F.col("cust_key").asc_nulls_first()])
     return top.select("rank", "cust_key", "rows", (F.col("rows") / total).cast("double").alias("share"))
 
