@@ -21,6 +21,20 @@ def read_input(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df.select(*columns) if columns else df
 
 
+def csv_options(header: bool = True, null_marker: str | None = None) -> dict[str, str | bool]:
+    """How landing files are read, in one batch or as a stream; see `read_csv_typed`."""
+    nulls = {} if null_marker is None else {"nullValue": null_marker, "emptyValue": ""}
+    return nulls | {
+        "header": header,
+        "sep": ",",
+        "mode": "PERMISSIVE",
+        "multiLine": True,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
+    }
+
+
 def read_csv_typed(
     spark: SparkSession, path: str, schema: StructType, header: bool = True, null_marker: str | None = None
 ) -> DataFrame:
@@ -32,20 +46,7 @@ def read_csv_typed(
     unless `null_marker` names the text that stands for NULL (as in files from
     `write_csv_landing`), in which case an empty field is the empty string.
     """
-    reader = spark.read
-    if null_marker is not None:
-        reader = reader.option("nullValue", null_marker).option("emptyValue", "")
-    return (
-        reader.schema(schema)
-        .option("header", header)
-        .option("sep", ",")
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX")
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**csv_options(header, null_marker)).csv(path)
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

@@ -44,6 +44,7 @@ from cardledger.operators.delay import delay_by_sequence
 from cardledger.operators.ingest import latest_versions
 from cardledger.operators.reports import daily_totals, late_rows
 from cardledger.operators.rules import Rule
+from cardledger.sources.feed import csv_options
 from cardledger.sources.snapshots import append_to_table, has_tag, read_table, replace_table, table_exists
 
 
@@ -53,11 +54,13 @@ def read_feed_stream(
     files_per_batch: int | None = None,
     fmt: str = "parquet",
     name_glob: str | None = None,
+    null_marker: str | None = None,
 ) -> DataFrame:
     """The landing files in folder `path` as a stream, oldest first.
 
     `name_glob` keeps only files whose names match it (for example one table's
-    file in a folder shared with other tables).
+    file in a folder shared with other tables). CSV files are read as by
+    `read_csv_typed`, with the same `null_marker`.
     """
     reader = spark.readStream.schema(schemas.RAW_FEED).format(fmt)
     if files_per_batch:
@@ -65,9 +68,7 @@ def read_feed_stream(
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     if fmt == "csv":
-        reader = reader.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
-            "ignoreTrailingWhiteSpace", False
-        )
+        reader = reader.options(**csv_options(null_marker=null_marker))
     return reader.load(path)
 
 

@@ -8,7 +8,8 @@ import os
 from cardledger import schemas
 from cardledger.operators import ingest
 from cardledger.plans import catalog
-from cardledger.sources.feed import read_csv_inferred, read_csv_raw, read_csv_typed
+from cardledger.sources.feed import NULL_MARKER, read_csv_inferred, read_csv_raw, read_csv_typed, write_csv_landing
+from cardledger.streaming.feed import read_feed_stream
 from tests.conftest import data_dir
 
 # A delivery made up for the test: CRLF line ends, header names unlike the
@@ -67,6 +68,16 @@ def test_feed_round_trips_through_csv(spark):
     assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
 
 
+def test_streamed_csv_keeps_nulls_apart_from_text(spark, scratch):
+    orig = spark.read.parquet(f"{data_dir('odd')}/card_txns.parquet")
+    write_csv_landing(orig, f"{scratch}/landing")
+    feed = read_feed_stream(spark, f"{scratch}/landing", fmt="csv", null_marker=NULL_MARKER)
+    sink = feed.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/progress")
+    sink.trigger(availableNow=True).start(f"{scratch}/out").awaitTermination()
+    back = spark.read.parquet(f"{scratch}/out")
+    assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
 def test_calendar_rebuilds_from_its_holidays(spark):
     root = data_dir("sf0.01")
     rebuilt = catalog.rebuild_work_calendar(spark, root)
