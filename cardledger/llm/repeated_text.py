@@ -7,7 +7,8 @@ come under equal grams. Neighbouring windows under one gram form a stretch, and
 1. Initial buckets hold the stretches of one gram. A bucket of one is done: nothing in it repeats.
 2. Buckets are sorted by a hash of each stretch's whole text. Stretches that are equal throughout repeat throughout.
 3. Only where a bucket still holds different texts, one of each kind is cut into its single windows, which are
-   compared by their hashes. These are the ends of repeated passages.
+   compared by their hashes. These are the ends of repeated passages. A small bucket is compared in one task; the
+   windows of a large one, such as that of a phrase in every document, are dealt out by their hashes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ WIDTH = 200
 GRAM = 32
 GRAMS = WIDTH - GRAM + 1
 BYTES_AT_ONCE = 1 << 20
+TEXTS_AT_ONCE = 500
+# Buckets of more stretches are compared by many tasks. One of this size takes some 50 MB in a task.
+LARGE_BUCKET = 5_000
 # Spans go to all executors up to this many (about 40 bytes each); beyond it the texts are shuffled to them.
 BROADCAST_SPANS = 2_000_000
 
@@ -69,8 +73,9 @@ def _bytes(text: str) -> np.ndarray:
 def _stretches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     rolling, names = RollingHash(), ("gram", "text", "first", "last", "twice")
     for texts in batches:
-        found = (stretches(_bytes(t), rolling) for t in texts)
-        yield pd.Series([[dict(zip(names, s, strict=True)) for s in zip(*(x.tolist() for x in f), strict=True)] for f in found])
+        for k in range(0, len(texts), TEXTS_AT_ONCE):
+            found = (stretches(_bytes(t), rolling) for t in texts.iloc[k : k + TEXTS_AT_ONCE])
+            yield pd.Series([[dict(zip(names, s, strict=True)) for s in zip(*(x.tolist() for x in f), strict=True)] for f in found])
 
 
 def _cut_out(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -116,6 +121,21 @@ def _refine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield found()
 
 
+def _window_hashes(regions: pd.Series) -> pd.Series:
+    """The hashes of all windows of each stretch."""
+    rolling = RollingHash()
+    return pd.Series([rolling.of(np.frombuffer(r, dtype=np.uint8)).windows(WIDTH).view(np.int64) for r in regions])
+
+
+def _repeated_anywhere(regions: DataFrame) -> DataFrame:
+    """The windows that occur twice among the stretches, however many share a gram."""
+    hashes = F.posexplode(F.pandas_udf(_window_hashes, "array<long>")("region")).alias("nth", "hash")
+    windows = regions.select("doc", "gram", "first", hashes)
+    twice = windows.groupBy("gram", "hash").count().where("count > 1").select("gram", "hash")
+    at = (F.col("first") + F.col("nth")).alias("first")
+    return windows.join(twice, ["gram", "hash"]).select("doc", at, at.alias("last"))
+
+
 def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, todo in zip(texts, spans, strict=True):
@@ -144,13 +164,20 @@ def _by_document(spans: DataFrame) -> DataFrame:
     return F.broadcast(grouped) if total <= BROADCAST_SPANS else grouped
 
 
-def remove_repeated_text(docs: DataFrame) -> DataFrame:
+def _regions(base: DataFrame, sent: DataFrame) -> DataFrame:
+    """The bytes of the stretches in `sent`, taken from their documents."""
+    asked = _by_document(sent.select("doc", "gram", "first", "last"))
+    cut = base.select("doc", "t").join(asked, "doc").select("doc", F.explode(F.arrays_zip("spans", F.pandas_udf(_cut_out, "array<binary>")("t", "spans").alias("regions"))).alias("s"))
+    return cut.select("doc", F.col("s.spans.gram").alias("gram"), F.col("s.spans.first").alias("first"), F.col("s.regions").alias("region"))
+
+
+def remove_repeated_text(docs: DataFrame, large_bucket: int = LARGE_BUCKET) -> DataFrame:
     """Adds `kept`, the UTF-8 bytes left of `text`, with `n_bytes`, `n_removed` and `n_spans` (removed runs).
 
     A byte goes if some 200-byte string that covers it also starts elsewhere, in any document or in the same one;
     strings are judged on the input, so no copy is spared. Matches never cross documents. NULL texts count as empty;
     texts under 200 bytes stay whole. Repeated rows are copies of each other like any two documents. Existing columns
-    with the new names are replaced.
+    with the new names are replaced. `large_bucket` only decides how the work is dealt out, not the result.
     """
     shared_dir(docs.sparkSession)
     base = docs.select(packed(docs).alias("row"), body().alias("t")).withColumn("doc", F.xxhash64("row.doc_id", "t"))
@@ -159,16 +186,17 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     rows = rows.withColumns({
         "equals": F.count("*").over(equal),
         "nth": F.row_number().over(equal.orderBy("doc", "first")),
+        "large": F.count("*").over(bucket) > large_bucket,
         "low": F.min("text").over(bucket), "high": F.max("text").over(bucket),
     })
     whole, mixed_bucket = F.col("equals") > 1, (F.col("low") != F.col("high")) | F.col("twice")
     sent = (F.col("nth") == 1) & mixed_bucket
-    rows = rows.where(whole | sent).select("doc", "gram", "first", "last", whole.alias("whole"), sent.alias("sent")).checkpoint()
+    rows = rows.where(whole | sent).select("doc", "gram", "first", "last", whole.alias("whole"), sent.alias("sent"), "large").checkpoint()
 
-    asked = _by_document(rows.where("sent").select("doc", "gram", "first", "last"))
-    cut = base.select("doc", "t").join(asked, "doc").select("doc", F.explode(F.arrays_zip("spans", F.pandas_udf(_cut_out, "array<binary>")("t", "spans").alias("regions"))).alias("s"))
-    regions = cut.select("doc", F.col("s.spans.gram").alias("gram"), F.col("s.spans.first").alias("first"), F.col("s.regions").alias("region"))
-    ends = regions.repartition("gram").sortWithinPartitions("gram").mapInPandas(_refine, "doc long, first int, last int")
+    ends = _regions(base, rows.where("sent and not large")).repartition("gram").sortWithinPartitions("gram").mapInPandas(_refine, "doc long, first int, last int")
+    large = rows.where("sent and large")
+    if not large.isEmpty():
+        ends = ends.union(_repeated_anywhere(_regions(base, large)))
 
     spans = _by_document(_joined(rows.where("whole").select("doc", "first", "last").union(ends)))
     todo = F.coalesce("spans", F.array().cast("array<struct<first:int,last:int>>"))
