@@ -31,9 +31,11 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-# Encoded keys start with an ASN.1 sequence of more than 127 bytes, or with the magic word of OpenSSH keys.
+# Most encoded keys start with an ASN.1 sequence of more than 127 bytes, or with the magic word of OpenSSH keys.
 KEY_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:MI[GHI]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/\r\n]+={0,2}")
-KEY_HEX = re.compile(r"(?<![0-9a-fA-F])30(?:8[12])[0-9a-fA-F]{60,}")
+KEY_HEX = re.compile(r"30(?<![0-9a-fA-F]30)(?:8[12]|[2-7][0-9a-fA-F])[0-9a-fA-F]{60,}")
+# Elliptic-curve keys are often shorter; their sequence gives its length in one byte.
+SHORT_KEY_BASE64 = re.compile(r"M(?<![A-Za-z0-9+/]M)[C-H][A-Za-z0-9+/]{2}")
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
 
 
@@ -95,6 +97,13 @@ def is_key_encoding(data: bytes) -> bool:
     return named is not None and named[0] == 0x06
 
 
+def short_key_end(text: str, start: int) -> int | None:
+    """The end of the base64 key at `start`, whose second byte tells how long it is; None if there is no key."""
+    size = base64.b64decode(text[start : start + 4])[1] + 2
+    encoded = re.compile(r"(?:[\r\n]*[A-Za-z0-9+/]){%d}(?![A-Za-z0-9+/])={0,2}" % -(-size * 4 // 3)).match(text, start)
+    return encoded.end() if encoded and is_key_encoding(_unpadded(encoded[0])) else None
+
+
 def scan_text(text: str) -> list[tuple[int, int, int, str]]:
     """All secrets of one text as (start, rank of the kind, end, kind), in order; offsets are code points."""
     found = [("assign", m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
@@ -105,7 +114,9 @@ def scan_text(text: str) -> list[tuple[int, int, int, str]]:
         found += [("token", m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
     if "MI" in text or "b3Blbn" in text:
         found += [("key", m.span()) for m in KEY_BASE64.finditer(text) if is_key_encoding(_unpadded(m[0]))]
-    if "308" in text:
+    short = ((m.start(), short_key_end(text, m.start())) for m in SHORT_KEY_BASE64.finditer(text))
+    found += [("key", span) for span in short if span[1]]
+    if "30" in text:
         found += [("key", m.span()) for m in KEY_HEX.finditer(text) if is_key_encoding(bytes.fromhex(m[0][: len(m[0]) // 2 * 2]))]
     return sorted((a, KINDS.index(kind), b, kind) for kind, (a, b) in found)
 
