@@ -83,7 +83,10 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
     text = F.when(changed, F.array_join(F.transform("left", with_break), "")).otherwise(F.col("row.text"))
     lines_left = F.size(F.array_distinct(F.transform("left", lambda x: x["at"])))
     removed = F.when(changed, F.col("n_lines") - lines_left).otherwise(0)
-    return found.select("row", text.alias("text"), "n_lines", removed.alias("n_removed"), changed.alias("changed"))
+    new = F.struct(text.alias("text"), "n_lines", removed.alias("n_removed"), changed.alias("changed"))
+    # As a generated row, the new text is computed once. A later filter on a plain column would move below the steps above
+    # and repeat them for every line.
+    return found.select("row", F.explode(F.array(new)).alias("new")).select("row", "new.*")
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
