@@ -306,7 +306,11 @@ def approx_customers_per_week(current: DataFrame, span: CalendarSpan, rsd: float
 
 
 def with_merchant(silver: DataFrame) -> DataFrame:
-    return silver.withColumn("merchant", merchant_name("desc_cleaned"))
+    """Silver with the merchant that its cleaned description names, NULL where it names none.
+
+    As a generated column it is computed once per row; a filter on a plain column would clean each description again.
+    """
+    return silver.select("*", F.explode(F.array(merchant_name("desc_cleaned"))).alias("merchant"))
 
 
 def merchant_monthly_spend(silver: DataFrame) -> DataFrame:
@@ -379,3 +383,37 @@ def approx_delay_percentiles(delayed: DataFrame, accuracy: int = 10_000) -> Data
         F.col("q")[1].cast("int").alias("p90"),
         F.col("q")[2].cast("int").alias("p99"),
     )
+
+
+# ---- merchants as the card scheme reports them ---------------------------
+
+
+def customer_spend_by_channel(current: DataFrame, merchants: DataFrame, categories: DataFrame) -> DataFrame:
+    """Transactions and spend per customer and merchant category, 'unknown' where no category is known.
+
+    `current` comes shuffled by txn_id from the removal of older versions, so only `merchants` is shuffled for the join.
+    """
+    codes = merchants.select("txn_id", "category_code")
+    known = current.where(F.col("cust_key").isNotNull()).join(codes, "txn_id", "left").join(categories, "category_code", "left")
+    return known.groupBy("cust_key", F.coalesce("category", F.lit("unknown")).alias("category")).agg(
+        F.count("*").alias("txns"), _dec(F.sum("txn_amt")).alias("spend")
+    )
+
+
+def merchant_directory(silver: DataFrame, merchants: DataFrame) -> DataFrame:
+    """One row per merchant id: its most usual name, number of spellings, transactions, customers and spend.
+
+    Ties between names go to the first in alphabetical order. Transactions are first counted by merchant, name and
+    customer, so a merchant with many of them sends few rows on.
+    """
+    ids = merchants.where(F.col("merchant_id").isNotNull()).select("txn_id", "merchant_id")
+    counts = with_merchant(silver).join(ids, "txn_id").groupBy("merchant_id", F.col("merchant").alias("spelling"), "cust_key").agg(
+        F.count("*").alias("n"), F.sum("txn_amt").alias("amt")
+    )
+    totals = counts.groupBy("merchant_id").agg(
+        F.count_distinct("spelling").alias("spellings"), F.sum("n").alias("txns"),
+        F.count_distinct("cust_key").alias("customers"), _dec(F.sum("amt")).alias("spend"),
+    )
+    usual = counts.where(F.col("spelling").isNotNull()).groupBy("merchant_id", "spelling").agg(F.sum("n").alias("n"))
+    names = usual.groupBy("merchant_id").agg(F.min_by("spelling", F.struct(-F.col("n"), "spelling")).alias("name"))
+    return totals.join(names, "merchant_id", "left").select("merchant_id", "name", "spellings", "txns", "customers", "spend")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cardledger import schemas
 from cardledger.operators import calendar as cal
-from cardledger.operators import cleaning, delay, ingest, merge, panel, reports
+from cardledger.operators import cleaning, delay, history, ingest, merge, panel, refunds, reports
 from cardledger.operators.ordering import number_in_order
 from cardledger.plans import job
 from cardledger.plans.inputs import REPORT_DATE, Inputs
@@ -336,6 +336,40 @@ def approx_top_merchants(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_top_merchants(Inputs(spark, root).silver())
 
 
+def _payments(spark: SparkSession, root: str) -> DataFrame:
+    """Dated amounts of known customers at named merchants, stored so that reports can read them more than once."""
+    rows = reports.with_merchant(Inputs(spark, root).silver().where("cust_key IS NOT NULL AND txn_date IS NOT NULL AND txn_amt IS NOT NULL"))
+    path = f"{new_run_dir(spark, 'payments')}/payments"
+    rows.where(F.col("merchant").isNotNull()).select("txn_id", "cust_key", "merchant", "txn_date", "txn_amt").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def match_refunds(spark: SparkSession, root: str) -> DataFrame:
+    """Every refund with the purchase it most likely reverses, so that spend can be netted per purchase."""
+    return refunds.match_refunds(_payments(spark, root))
+
+
+def recurring_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Standing payments such as subscriptions: customers who pay the same merchant month after month."""
+    return history.recurring_payments(_payments(spark, root).where(F.col("txn_amt") > 0))
+
+
+def month_end_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How each month's reported figures moved afterwards, month end by month end."""
+    return history.month_end_restatements(ingest.accepted_rows(Inputs(spark, root).raw))
+
+
+def customer_spend_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    current = i.current("cust_key", "txn_amt")
+    return reports.customer_spend_by_channel(current, i.table("txn_merchants"), i.table("merchant_categories"))
+
+
+def merchant_directory(spark: SparkSession, root: str) -> DataFrame:
+    i = Inputs(spark, root)
+    return reports.merchant_directory(i.silver(), i.table("txn_merchants"))
+
+
 # ---- panel --------------------------------------------------------------
 
 
@@ -369,6 +403,15 @@ def panel_backfill(spark: SparkSession, root: str) -> DataFrame:
     return job.backfill_panels(i.current("cust_key", "txn_date", "txn_amt"), i.calendar, i.report_dates, new_run_dir(spark, "panel"))
 
 
+def panel_history_diff(spark: SparkSession, root: str) -> DataFrame:
+    """What a rerun of the panel history changes against the one built from the ledger of an earlier run."""
+    i = Inputs(spark, root)
+    columns = ("cust_key", "txn_date", "txn_amt")
+    old = job.backfill_panels(i.ledger.select(*columns), i.calendar, i.report_dates, new_run_dir(spark, "panel-old"))
+    new = job.backfill_panels(i.current(*columns), i.calendar, i.report_dates, new_run_dir(spark, "panel-new"))
+    return history.panel_history_diff(old, new)
+
+
 def active_customer_counts(spark: SparkSession, root: str) -> DataFrame:
     """Customers and spend per (as_of, N), with 0 for horizons nobody qualifies for."""
     i = Inputs(spark, root)

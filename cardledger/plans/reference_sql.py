@@ -1,7 +1,8 @@
 """Reference SQL for the named queries, written for DuckDB.
 
 Each constant states what one query returns, over views named after the input
-tables (card_txns, ledger_snapshot, clean_rules, work_calendar, report_dates).
+tables (card_txns, ledger_snapshot, clean_rules, work_calendar, report_dates, txn_merchants,
+merchant_categories).
 They are written for clarity, not speed: counts are correlated subqueries and
 cleaning is a recursive walk over the rules, so they check the Spark plans by an
 independent route. Shared steps are composed from the fragments below.
@@ -599,6 +600,107 @@ FROM work_calendar
 FEED_CSV_ROUND_TRIP = "SELECT * FROM card_txns"
 
 
+# Dated amounts of known customers at named merchants.
+_PAYMENTS = _SILVER + r""",
+pay AS (
+  SELECT * FROM (SELECT *, """ + _MERCHANT + r""" AS merchant FROM silver)
+  WHERE merchant IS NOT NULL AND cust_key IS NOT NULL AND txn_date IS NOT NULL AND txn_amt IS NOT NULL
+)"""
+
+MATCH_REFUNDS = "WITH RECURSIVE " + _PAYMENTS + r""",
+ranked AS (
+  SELECT r.txn_id AS refund_id, r.cust_key, r.merchant, r.txn_date AS refund_date, r.txn_amt AS refund_amt,
+    p.txn_id AS purchase_id, p.txn_date AS purchase_date, p.txn_amt AS purchase_amt,
+    datediff('day', p.txn_date, r.txn_date)::INTEGER AS days_between,
+    row_number() OVER (PARTITION BY r.txn_id ORDER BY p.txn_date DESC NULLS LAST, p.txn_amt, p.txn_id) AS k
+  FROM pay r LEFT JOIN pay p ON p.cust_key = r.cust_key AND p.merchant = r.merchant AND p.txn_amt > 0
+    AND p.txn_amt >= -r.txn_amt AND p.txn_date <= r.txn_date
+  WHERE r.txn_amt < 0
+)
+SELECT * EXCLUDE (k) FROM ranked WHERE k = 1
+"""
+
+RECURRING_PAYMENTS = "WITH RECURSIVE " + _PAYMENTS + r""",
+months AS (SELECT DISTINCT cust_key, merchant, date_trunc('month', txn_date)::DATE AS m FROM pay WHERE txn_amt > 0),
+firsts AS (
+  SELECT * FROM months a WHERE NOT EXISTS (
+    SELECT 1 FROM months b WHERE b.cust_key = a.cust_key AND b.merchant = a.merchant AND b.m + INTERVAL 1 MONTH = a.m)
+),
+lasts AS (
+  SELECT * FROM months a WHERE NOT EXISTS (
+    SELECT 1 FROM months b WHERE b.cust_key = a.cust_key AND b.merchant = a.merchant AND b.m - INTERVAL 1 MONTH = a.m)
+),
+runs AS (
+  SELECT f.cust_key, f.merchant, f.m AS first_month, min(l.m) AS last_month
+  FROM firsts f JOIN lasts l ON l.cust_key = f.cust_key AND l.merchant = f.merchant AND l.m >= f.m GROUP BY ALL
+)
+SELECT r.*, (datediff('month', first_month, last_month) + 1)::INTEGER AS months, count(*) AS payments,
+  min(p.txn_amt) AS min_amt, max(p.txn_amt) AS max_amt, sum(p.txn_amt)::DECIMAL(20,2) AS spend
+FROM runs r JOIN pay p ON p.cust_key = r.cust_key AND p.merchant = r.merchant AND p.txn_amt > 0
+  AND date_trunc('month', p.txn_date) BETWEEN first_month AND last_month
+GROUP BY r.cust_key, r.merchant, first_month, last_month HAVING datediff('month', first_month, last_month) >= 2
+"""
+
+MONTH_END_RESTATEMENTS = "WITH " + _ACCEPTED + r""",
+landed AS (SELECT *, last_day((landed_at AT TIME ZONE 'UTC')::DATE) AS landed_on FROM acc),
+ends AS (SELECT DISTINCT landed_on AS known_on FROM landed),
+known AS (
+  SELECT e.known_on, strftime(l.txn_date, '%Y-%m') AS txn_month, l.txn_amt,
+    row_number() OVER (PARTITION BY e.known_on, l.txn_id ORDER BY l.landed_at DESC) AS k
+  FROM ends e JOIN landed l ON l.landed_on <= e.known_on
+),
+figures AS (
+  SELECT m.txn_month, e.known_on, count(k.known_on) AS txns, coalesce(sum(k.txn_amt), 0)::DECIMAL(20,2) AS spend
+  FROM (SELECT DISTINCT txn_month FROM known WHERE txn_month IS NOT NULL) m CROSS JOIN ends e
+  LEFT JOIN known k ON k.k = 1 AND k.txn_month = m.txn_month AND k.known_on = e.known_on
+  GROUP BY m.txn_month, e.known_on
+),
+changes AS (
+  SELECT *, txns - lag(txns, 1, 0) OVER w AS txns_change,
+    (spend - lag(spend, 1, 0::DECIMAL(20,2)) OVER w)::DECIMAL(20,2) AS spend_change
+  FROM figures WINDOW w AS (PARTITION BY txn_month ORDER BY known_on)
+)
+SELECT * FROM changes WHERE txns_change <> 0 OR spend_change <> 0
+"""
+
+CUSTOMER_SPEND_BY_CHANNEL = "WITH " + _CURRENT + r"""
+SELECT c.cust_key, coalesce(k.category, 'unknown') AS category, count(*) AS txns, sum(c.txn_amt)::DECIMAL(20,2) AS spend
+FROM cur c LEFT JOIN txn_merchants m ON m.txn_id = c.txn_id LEFT JOIN merchant_categories k ON k.category_code = m.category_code
+WHERE c.cust_key IS NOT NULL GROUP BY 1, 2
+"""
+
+MERCHANT_DIRECTORY = "WITH RECURSIVE " + _SILVER + r""",
+t AS (
+  SELECT m.merchant_id, s.*, """ + _MERCHANT + r""" AS spelling
+  FROM silver s JOIN txn_merchants m ON m.txn_id = s.txn_id WHERE m.merchant_id IS NOT NULL
+),
+named AS (
+  SELECT merchant_id, spelling, row_number() OVER (PARTITION BY merchant_id ORDER BY count(*) DESC, spelling) AS k
+  FROM t WHERE spelling IS NOT NULL GROUP BY merchant_id, spelling
+)
+SELECT t.merchant_id, min(n.spelling) AS name, count(DISTINCT t.spelling) AS spellings, count(*) AS txns,
+  count(DISTINCT cust_key) AS customers, sum(txn_amt)::DECIMAL(20,2) AS spend
+FROM t LEFT JOIN named n ON n.merchant_id = t.merchant_id AND n.k = 1 GROUP BY t.merchant_id
+"""
+
+PANEL_HISTORY_DIFF = "WITH " + _CURRENT + "," + _CALENDAR + _BACKFILL_BOUNDS + r""",
+old_panel AS (
+  SELECT b.as_of, c.cust_key, b.N, sum(c.txn_amt)::DECIMAL(20,2) AS spent,
+    count(DISTINCT c.txn_date)::INTEGER AS days, count(*)::INTEGER AS cnt
+  FROM bounds b JOIN ledger_snapshot c ON c.txn_date BETWEEN b.cs AND b.ce AND c.cust_key IS NOT NULL
+  WHERE EXISTS (SELECT 1 FROM ledger_snapshot p WHERE p.cust_key = c.cust_key AND p.txn_date BETWEEN b.ps AND b.pe)
+  GROUP BY b.as_of, c.cust_key, b.N
+)
+SELECT coalesce(o.as_of, n.as_of) AS as_of, coalesce(o.N, n.N)::SMALLINT AS N, coalesce(o.cust_key, n.cust_key) AS cust_key,
+  CASE WHEN o.cust_key IS NULL THEN 'added' WHEN n.cust_key IS NULL THEN 'removed' ELSE 'changed' END AS change,
+  o.spent AS old_spent_amt, n.total_spent_amt AS new_spent_amt, o.days AS old_active_days,
+  n.total_active_days AS new_active_days, o.cnt AS old_txn_cnt, n.total_txn_cnt AS new_txn_cnt
+FROM old_panel o FULL JOIN panel n ON o.as_of = n.as_of AND o.N = n.N AND o.cust_key = n.cust_key
+WHERE o.spent IS DISTINCT FROM n.total_spent_amt OR o.days IS DISTINCT FROM n.total_active_days
+  OR o.cnt IS DISTINCT FROM n.total_txn_cnt
+"""
+
+
 # Query name -> reference SQL. Queries whose result is the same table share SQL.
 BY_QUERY = {
     "current_transactions": CURRENT_TRANSACTIONS,
@@ -668,4 +770,10 @@ BY_QUERY = {
     "infer_raw_types": INFER_RAW_TYPES,
     "rebuild_work_calendar": REBUILD_WORK_CALENDAR,
     "feed_csv_round_trip": FEED_CSV_ROUND_TRIP,
+    "match_refunds": MATCH_REFUNDS,
+    "recurring_payments": RECURRING_PAYMENTS,
+    "month_end_restatements": MONTH_END_RESTATEMENTS,
+    "customer_spend_by_channel": CUSTOMER_SPEND_BY_CHANNEL,
+    "merchant_directory": MERCHANT_DIRECTORY,
+    "panel_history_diff": PANEL_HISTORY_DIFF,
 }

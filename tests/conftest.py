@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["card_txns", "ledger_snapshot", "clean_rules", "work_calendar", "report_dates"]
+TABLES = ["card_txns", "ledger_snapshot", "clean_rules", "work_calendar", "report_dates", "txn_merchants", "merchant_categories"]
 
 
 def data_dir(name: str) -> str:
