@@ -24,7 +24,9 @@ from cardledger.functions import (
 REASON_BAD_ID = "bad_id"
 REASON_DESC_TOO_LONG = "desc_too_long"
 
-BRONZE_COLUMNS = [f.name for f in schemas.BRONZE.fields]
+# When and in which file a row arrived. The first of these columns orders the versions of a transaction.
+ARRIVAL = ("landed_at", "src_file")
+TYPED_COLUMNS = [f.name for f in schemas.BRONZE.fields if f.name not in ARRIVAL]
 RAW_COLUMNS = [f.name for f in schemas.RAW_FEED.fields]
 
 
@@ -36,7 +38,7 @@ def rejection_reason(raw: DataFrame):
     )
 
 
-def triage(raw: DataFrame) -> DataFrame:
+def triage(raw: DataFrame, arrival: tuple[str, ...] = ARRIVAL) -> DataFrame:
     """Raw feed rows with the typed bronze values, a `reason` and an `outcome`.
 
     `outcome` is 'accepted' or 'rejected'. The raw text of the typed columns is
@@ -55,8 +57,7 @@ def triage(raw: DataFrame) -> DataFrame:
         amount_or_null("txn_amt").alias("txn_amt"),
         trim_trailing_spaces("txn_desc").alias("txn_desc"),
         F.col("cust_key"),
-        F.col("landed_at"),
-        F.col("src_file"),
+        *arrival,
         raw_if_rejected("txn_date").alias("raw_txn_date"),
         raw_if_rejected("post_date").alias("raw_post_date"),
         raw_if_rejected("txn_amt").alias("raw_txn_amt"),
@@ -89,11 +90,11 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def bronze_from_triage(triaged: DataFrame) -> DataFrame:
-    return triaged.where(F.col("outcome") == "accepted").select(*BRONZE_COLUMNS)
+def bronze_from_triage(triaged: DataFrame, arrival: tuple[str, ...] = ARRIVAL) -> DataFrame:
+    return triaged.where(F.col("outcome") == "accepted").select(*TYPED_COLUMNS, *arrival)
 
 
-def quarantine_from_triage(triaged: DataFrame) -> DataFrame:
+def quarantine_from_triage(triaged: DataFrame, arrival: tuple[str, ...] = ARRIVAL) -> DataFrame:
     return triaged.where(F.col("outcome") == "rejected").select(
         "txn_id",
         F.col("raw_txn_date").alias("txn_date"),
@@ -101,8 +102,7 @@ def quarantine_from_triage(triaged: DataFrame) -> DataFrame:
         F.col("raw_txn_amt").alias("txn_amt"),
         F.col("raw_txn_desc").alias("txn_desc"),
         "cust_key",
-        "landed_at",
-        "src_file",
+        *arrival,
         "reason",
     )
 

@@ -56,17 +56,51 @@ def raw_row_count(raw: DataFrame) -> DataFrame:
     )
 
 
-def infer_raw_types(raw: DataFrame) -> DataFrame:
-    """Per raw text column: counts of values that read as dates or decimals, and the longest."""
+def _value_counts(columns: list[str]) -> list[Column]:
+    """Per text column: non-NULL values, those that read as dates and as decimals, and the longest in characters."""
     aggs = []
-    for c in RAW_TEXT_COLUMNS:
+    for c in columns:
         aggs += [
             F.count(c).alias(f"{c}__nn"),
             F.count_if(iso_date_or_null(c).isNotNull()).alias(f"{c}__date"),
             F.count_if(is_plain_decimal(c)).alias(f"{c}__dec"),
             F.max(F.char_length(c)).alias(f"{c}__max"),
         ]
-    totals = raw.agg(*aggs)
+    return aggs
+
+
+def _suggested(non_null: Column, dates: Column, decimals: Column) -> Column:
+    """The type that fits all values of a column."""
+    some = non_null > 0
+    return F.when(some & (dates == non_null), "date").when(some & (decimals == non_null), "decimal").otherwise("string")
+
+
+def delivery_profile(rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per delivered file and column: header text, rows, how full and how wide the column is, and a type that fits it.
+
+    `rows` has the text columns in the files' order and `src_file`; `headers` has one row per file: (src_file, names).
+    A file with nothing but a header has 0 rows.
+    """
+    columns = [c for c in rows.columns if c not in ("arrived", "src_file")]
+    totals = rows.groupBy("src_file").agg(F.count("*").alias("rows"), *_value_counts(columns))
+
+    def number(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    profile = [
+        F.struct(
+            F.lit(at + 1).alias("position"), F.get("names", F.lit(at)).alias("column_name"), number("rows").alias("rows"),
+            number(f"{c}__nn").alias("non_null"), F.col(f"{c}__max").cast("int").alias("max_chars"),
+            _suggested(*[number(f"{c}__{kind}") for kind in ("nn", "date", "dec")]).alias("suggested"),
+        )
+        for at, c in enumerate(columns)
+    ]
+    return headers.join(totals, "src_file", "left").select("src_file", F.inline(F.array(*profile)))
+
+
+def infer_raw_types(raw: DataFrame) -> DataFrame:
+    """Per raw text column: counts of values that read as dates or decimals, and the longest."""
+    totals = raw.agg(*_value_counts(RAW_TEXT_COLUMNS))
     rows = []
     for c in RAW_TEXT_COLUMNS:
         nn, d, dec = F.col(f"{c}__nn"), F.col(f"{c}__date"), F.col(f"{c}__dec")
@@ -76,7 +110,7 @@ def infer_raw_types(raw: DataFrame) -> DataFrame:
             d.cast("bigint").alias("date_ok"),
             dec.cast("bigint").alias("decimal_ok"),
             F.col(f"{c}__max").cast("int").alias("max_chars"),
-            F.when((nn > 0) & (d == nn), "date").when((nn > 0) & (dec == nn), "decimal").otherwise("string").alias("suggested"),
+            _suggested(nn, d, dec).alias("suggested"),
         ))
     return totals.select(F.inline(F.array(*rows)))
 

@@ -20,7 +20,7 @@ from cardledger.operators import cleaning, delay, history, ingest, merge, panel,
 from cardledger.operators.ordering import number_in_order
 from cardledger.plans import job
 from cardledger.plans.inputs import REPORT_DATE, Inputs
-from cardledger.sources.feed import NULL_MARKER, read_csv_typed, write_csv_landing
+from cardledger.sources.feed import read_csv_typed, write_csv_landing
 from cardledger.sources.snapshots import read_table, replace_table, table_profile
 from cardledger.sources.workspace import new_run_dir
 from cardledger.streaming import feed
@@ -560,4 +560,4 @@ def feed_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """
     run = new_run_dir(spark, "csv-landing")
     write_csv_landing(Inputs(spark, root).raw, f"{run}/landing")
-    return read_csv_typed(spark, f"{run}/landing", schemas.RAW_FEED, null_marker=NULL_MARKER)
+    return read_csv_typed(spark, f"{run}/landing", schemas.RAW_FEED)

@@ -24,8 +24,8 @@ from cardledger.operators import ingest, merge, panel
 from cardledger.operators.cleaning import clean_by_passes, clean_by_rules
 from cardledger.operators.delay import add_delay
 from cardledger.operators.rules import Rule, collect_rules
-from cardledger.sources.snapshots import append_to_table, read_table, replace_table, segment_count, table_exists
-from cardledger.sources.workspace import shared_dir
+from cardledger.sources.feed import read_csv_typed, read_deliveries
+from cardledger.sources.snapshots import append_to_table, ensure_table, read_table, replace_table, segment_count, table_exists
 
 log = logging.getLogger(__name__)
 
@@ -39,20 +39,20 @@ def table_path(warehouse: str, name: str) -> str:
 # ---- ingest -------------------------------------------------------------
 
 
-def ingest_feed(raw: DataFrame, warehouse: str) -> None:
+def ingest_feed(raw: DataFrame, warehouse: str, arrival: tuple[str, ...] = ingest.ARRIVAL) -> None:
     """Types the feed and stores bronze and the quarantine as one snapshot, from one scan.
 
     The snapshot is partitioned by outcome, so each side reads only its own files.
     """
-    replace_table(ingest.triage(raw), table_path(warehouse, "ingest"), partition_by=["outcome"])
+    replace_table(ingest.triage(raw, arrival), table_path(warehouse, "ingest"), partition_by=["outcome"])
 
 
-def read_bronze(spark: SparkSession, warehouse: str) -> DataFrame:
-    return ingest.bronze_from_triage(read_table(spark, table_path(warehouse, "ingest")))
+def read_bronze(spark: SparkSession, warehouse: str, arrival: tuple[str, ...] = ingest.ARRIVAL) -> DataFrame:
+    return ingest.bronze_from_triage(read_table(spark, table_path(warehouse, "ingest")), arrival)
 
 
-def read_quarantine(spark: SparkSession, warehouse: str) -> DataFrame:
-    return ingest.quarantine_from_triage(read_table(spark, table_path(warehouse, "ingest")))
+def read_quarantine(spark: SparkSession, warehouse: str, arrival: tuple[str, ...] = ingest.ARRIVAL) -> DataFrame:
+    return ingest.quarantine_from_triage(read_table(spark, table_path(warehouse, "ingest")), arrival)
 
 
 # ---- dimensions ---------------------------------------------------------
@@ -236,6 +236,7 @@ def run_reporting_job(
     initial_gold: DataFrame | None = None,
     clean_method: str = "rules",
     delay_method: str = "sequence",
+    arrival: tuple[str, ...] = ingest.ARRIVAL,
 ) -> DataFrame:
     """Runs ingest, cleaning, delay, the gold sync and the panel; returns the gold table.
 
@@ -249,13 +250,12 @@ def run_reporting_job(
 
     load_rules(rules, warehouse)
     load_calendar(calendar, warehouse)
-    ingest_feed(raw, warehouse)
-    bronze = read_bronze(spark, warehouse)
-    # The current transactions feed both the gold sync and the panel; a reliable
-    # checkpoint (in the shared checkpoint folder) computes them once and survives
-    # lost executors.
-    shared_dir(spark)
-    current = ingest.latest_versions(bronze).checkpoint()
+    ingest_feed(raw, warehouse, arrival)
+    bronze = read_bronze(spark, warehouse, arrival)
+    # The current transactions feed both the gold sync and the panel, which reads three of their columns.
+    current_path = table_path(warehouse, "current_txn")
+    replace_table(ingest.latest_versions(bronze, order=arrival[0]), current_path)
+    current = read_table(spark, current_path)
     silver = publish_silver(clean(current, valid_rules, clean_method))
     delayed = add_delay(silver, calendar, delay_method, span)
     gold = sync_gold(delayed, warehouse, initial=initial_gold)
@@ -263,6 +263,22 @@ def run_reporting_job(
     return gold
 
 
+def report_from_deliveries(
+    spark: SparkSession, deliveries: str, rules_file: str, calendar_file: str, warehouse: str, today: dt.date
+) -> DataFrame:
+    """Runs the whole job from delivered CSV files alone; returns the gold transaction table.
+
+    `deliveries` is laid out as for `read_deliveries`. A transaction's current version is its last accepted line in the
+    file that arrived last. Tables that the warehouse lacks are created first, so it may be empty. Running again over
+    the same files ends with the same tables.
+    """
+    for name, schema in (("gold_txn", schemas.GOLD_TXN), ("gold_panel", schemas.PANEL)):
+        ensure_table(spark, table_path(warehouse, name), schema)
+    raw = read_deliveries(spark, deliveries, schemas.DELIVERED)
+    rules, calendar = read_csv_typed(spark, rules_file, schemas.RULES), read_csv_typed(spark, calendar_file, schemas.CALENDAR)
+    return run_reporting_job(spark, raw, rules, calendar, warehouse, today, arrival=("arrived", "src_file"))
+
+
 # ---- incremental ingest -------------------------------------------------
 
 # Columns of the file log kept beside the loaded rows.

@@ -14,6 +14,9 @@ RAW_FEED = T.StructType([
     T.StructField("src_file", T.StringType()),
 ])
 
+# Columns of a delivered feed file, in their order.
+DELIVERED = T.StructType(RAW_FEED.fields[:6])
+
 RAW_TEXT_COLUMNS = ["txn_id", "txn_date", "post_date", "txn_amt", "txn_desc", "cust_key"]
 
 # Bronze: typed feed rows that passed validation.

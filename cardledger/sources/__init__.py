@@ -1,7 +1,6 @@
 """Readers of the inputs and the versioned table store the jobs write to."""
 
 from cardledger.sources.feed import (
-    NULL_MARKER,
     read_csv_inferred,
     read_csv_raw,
     read_csv_typed,
@@ -20,7 +19,6 @@ from cardledger.sources.snapshots import (
 from cardledger.sources.workspace import new_run_dir, shared_dir
 
 __all__ = [
-    "NULL_MARKER",
     "append_to_table",
     "ensure_table",
     "has_tag",

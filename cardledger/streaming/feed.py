@@ -54,13 +54,12 @@ def read_feed_stream(
     files_per_batch: int | None = None,
     fmt: str = "parquet",
     name_glob: str | None = None,
-    null_marker: str | None = None,
 ) -> DataFrame:
     """The landing files in folder `path` as a stream, oldest first.
 
     `name_glob` keeps only files whose names match it (for example one table's
     file in a folder shared with other tables). CSV files are read as by
-    `read_csv_typed`, with the same `null_marker`.
+    `read_csv_typed`.
     """
     reader = spark.readStream.schema(schemas.RAW_FEED).format(fmt)
     if files_per_batch:
@@ -68,7 +67,7 @@ def read_feed_stream(
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     if fmt == "csv":
-        reader = reader.options(**csv_options(null_marker=null_marker))
+        reader = reader.options(**csv_options())
     return reader.load(path)
 
 

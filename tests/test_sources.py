@@ -8,7 +8,7 @@ import os
 from cardledger import schemas
 from cardledger.operators import ingest
 from cardledger.plans import catalog
-from cardledger.sources.feed import NULL_MARKER, read_csv_inferred, read_csv_raw, read_csv_typed, write_csv_landing
+from cardledger.sources.feed import read_csv_inferred, read_csv_raw, read_csv_typed, write_csv_landing
 from cardledger.streaming.feed import read_feed_stream
 from tests.conftest import data_dir
 
@@ -71,7 +71,7 @@ def test_feed_round_trips_through_csv(spark):
 def test_streamed_csv_keeps_nulls_apart_from_text(spark, scratch):
     orig = spark.read.parquet(f"{data_dir('odd')}/card_txns.parquet")
     write_csv_landing(orig, f"{scratch}/landing")
-    feed = read_feed_stream(spark, f"{scratch}/landing", fmt="csv", null_marker=NULL_MARKER)
+    feed = read_feed_stream(spark, f"{scratch}/landing", fmt="csv")
     sink = feed.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/progress")
     sink.trigger(availableNow=True).start(f"{scratch}/out").awaitTermination()
     back = spark.read.parquet(f"{scratch}/out")
