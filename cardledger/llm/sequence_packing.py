@@ -11,7 +11,6 @@ own, longest pieces first. Hardly a sequence then closes before it is full, and
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,12 +25,14 @@ from cardledger.sources.feed import read_input
 from cardledger.sources.workspace import shared_dir
 
 VOCABULARY_FILE = "word_bpe_49k.json"
+WORD_END = "</w>"
+SIGNS = ".,;:!?"
 # The id that ends every document.
 END = 1
 CAPACITY = 4096
 OPEN = 4096
 TEXTS_AT_ONCE = 500
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 ID_BYTES = 4
 
 DETAILS = ["piece", "start", "length", "ids_crc32"]
@@ -49,24 +50,45 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_buffer(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
-        # Signs at the end of a word are tokens of their own, so that "word" and "word," share its ids.
-        self.signs = re.compile(r"(.*[a-z0-9])([.,;:!?]+)", re.DOTALL)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def _encode(self, words: list[str]) -> dict[str, bytes]:
+        encoded = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        owners = np.array(encoded.word_ids, dtype=np.int64)
+        return self._cut(words, encoded.ids, np.searchsorted(owners, np.arange(len(words)), side="right"))
+
+    def _encode_letters(self, words: list[str]) -> dict[str, bytes] | None:
+        """Encodes words as one text, which is faster: the tokens that end words tell where each ends.
+
+        None if some word has several ends, as letters can that fall apart in lower case.
+        """
+        encoded = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(self.ends_word[encoded]) + 1
+        return self._cut(words, encoded, ends) if len(ends) == len(words) else None
+
+    @staticmethod
+    def _cut(words: list[str], ids: list[int], ends: np.ndarray) -> dict[str, bytes]:
+        held, ends = np.array(ids, dtype="<u4").tobytes(), (ends * ID_BYTES).tolist()
+        return {w: held[a:b] for w, a, b in zip(words, [0, *ends], ends, strict=False)}
 
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > KNOWN_WORDS:
             self.known.clear()
-        parts = {}
-        for word in words - self.known.keys():
-            low = word.lower() if word.isascii() else word
-            found = self.signs.fullmatch(low)
-            parts[word] = found.groups() if found else (low,)
-        new = list({p for each in parts.values() for p in each} - self.known.keys())
-        encoded = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoded.ids, dtype="<u4").tobytes()
-        owners = np.array(encoded.word_ids, dtype=np.int64)
-        ends = np.searchsorted(owners, np.arange(len(new)), side="right") * ID_BYTES
-        self.known.update(zip(new, (ids[a:b] for a, b in zip([0, *ends], ends, strict=False)), strict=True))
-        self.known.update({w: b"".join(self.known[p] for p in each) for w, each in parts.items()})
+        # Signs at the end of a word are tokens of their own, so "Word" and "word," take their ids from "word".
+        stems, signs = {}, set()
+        for word in words:
+            if word not in self.known:
+                low = word.lower() if word.isascii() else word
+                stem = low.rstrip(SIGNS)
+                stems[word] = stem if stem[-1:].isalnum() and stem[-1:].isascii() else low
+                signs.add(low[len(stems[word]) :])
+        new = {s for s in stems.values() if s not in self.known}
+        letters = [s for s in new if s.isalpha()]
+        self.known.update(self._encode_letters(letters) or self._encode(letters))
+        self.known.update(self._encode([s for s in new.union(signs) if not s.isalpha()]))
+        for word, stem in stems.items():
+            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
 
     def ids(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text, as little-endian 32-bit numbers."""
