@@ -14,6 +14,7 @@ agreements stay rare, and each costs no more than a phrase that is counted and f
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,7 +36,7 @@ NO_LANG = "und"
 
 BLOCK_BYTES = 8 << 20
 BUCKET_BYTES = 32 << 20
-SEGMENT_BYTES = 8 << 20
+SEGMENT_BYTES = 1 << 20
 VALUE_BITS = 32
 
 _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
@@ -104,17 +105,18 @@ class Segment:
 
 
 def _segments(texts: list[bytes]) -> Iterator[bytes]:
-    """The texts one after the other, in stretches of limited size that end where a piece does."""
+    """The texts one after the other, in stretches of limited size; a longer text is cut where a piece ends."""
     held, size = [], 0
     for text in texts:
         at = 0
         while len(text) - at > SEGMENT_BYTES:
-            cut = max(text.rfind(b, at, at + SEGMENT_BYTES) for b in (b"\n", b".", b",")) + 1
-            if cut <= at:
-                break
+            limit = at + SEGMENT_BYTES
+            cut = max(text.rfind(b, at, limit) for b in (b"\n", b".", b",")) + 1
+            if not cut:
+                cut = min((c for c in (text.find(b, limit) for b in (b"\n", b".", b",")) if c >= 0), default=len(text) - 1) + 1
             yield text[at:cut]
             at = cut
-        held.append(text[at:] if at else text)
+        held.append(text[at:])
         size += len(held[-1])
         if size >= SEGMENT_BYTES:
             yield b"\n".join(held)
@@ -149,14 +151,11 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
         rolling, found = RollingHash(), []
         block = int(batch["block"].iloc[0])
         for _, own, segment in _by_lang(batch, rolling):
-            every = np.concatenate([segment.ngrams(n)[1] for n in range(1, longest + 1)])
-            keys, counts = np.unique(mixed(every ^ own) >> keep, return_counts=True)
-            buckets = np.arange(1 << bits, dtype=np.uint64)
-            limits = np.r_[np.searchsorted(keys, buckets << np.uint64(VALUE_BITS)), len(keys)].tolist()
-            values, counts = keys.astype(np.uint32), np.minimum(counts, least).astype(np.uint32)
-            found += [
-                (b, block, values[x:y].tobytes(), counts[x:y].tobytes()) for b, (x, y) in enumerate(zip(limits, limits[1:], strict=False)) if x < y
-            ]
+            found += [mixed(segment.ngrams(n)[1] ^ own) >> keep for n in range(1, longest + 1)]
+        keys, counts = np.unique(np.concatenate(found), return_counts=True)
+        limits = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(VALUE_BITS)).tolist()
+        values, counts = keys.astype(np.uint32), np.minimum(counts, least).astype(np.uint32)
+        found = [(b, block, values[x:y].tobytes(), counts[x:y].tobytes()) for b, (x, y) in enumerate(zip(limits, limits[1:], strict=False)) if x < y]
         return pd.DataFrame(found, columns=["bucket", "block", "fingerprints", "counts"])
 
     def frequent(bucket: pd.DataFrame) -> pd.DataFrame:
@@ -172,17 +171,21 @@ def phrase_counts(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_CO
         return pd.DataFrame([x for x in back if x[2]], columns=["block", "bucket", "fingerprints"])
 
     def phrases(batch: pd.DataFrame, often: pd.DataFrame) -> pd.DataFrame:
-        rolling, found = RollingHash(), []
-        if len(batch):
-            keys = [np.frombuffer(v, dtype=np.uint32).astype(np.uint64) | np.uint64(b << VALUE_BITS) for b, v in zip(often["bucket"], often["fingerprints"], strict=True)]
-            keys = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *keys]))
-            for lang, own, segment in _by_lang(batch, rolling):
-                found.append((lang, 0, b"", len(segment.words)))
-                for n in range(1, longest + 1):
-                    firsts, hashes = segment.ngrams(n)
-                    is_often = np.isin(mixed(hashes ^ own) >> keep, keys)
-                    found += [(lang, n, *x) for x in zip(*segment.phrases(firsts[is_often], hashes[is_often], n), strict=True)]
-        return pd.DataFrame(found, columns=["lang", "words", "phrase", "count"])
+        rolling, found = RollingHash(), defaultdict(Counter)
+        keys = [np.frombuffer(v, dtype=np.uint32).astype(np.uint64) | np.uint64(b << VALUE_BITS) for b, v in zip(often["bucket"], often["fingerprints"], strict=True)]
+        # The last key is larger than any fingerprint, so that each has a key to be compared with.
+        keys = np.sort(np.concatenate([*keys, np.array([np.iinfo(np.uint64).max])]))
+        for lang, own, segment in _by_lang(batch, rolling) if len(batch) else ():
+            found[lang, 0][b""] += len(segment.words)
+            for n in range(1, longest + 1):
+                firsts, hashes = segment.ngrams(n)
+                own_keys = mixed(hashes ^ own) >> keep
+                is_often = keys[np.searchsorted(keys, own_keys)] == own_keys
+                counts = found[lang, n]
+                for phrase, count in zip(*segment.phrases(firsts[is_often], hashes[is_often], n), strict=True):
+                    counts[phrase] += count
+        parts = [pd.DataFrame({"lang": lang, "words": n, "phrase": list(c), "count": list(c.values())}) for (lang, n), c in found.items() if c]
+        return pd.concat(parts) if parts else pd.DataFrame(columns=["lang", "words", "phrase", "count"])
 
     sent = dealt.groupBy("block").applyInPandas(fingerprints, "bucket long, block long, fingerprints binary, counts binary")
     back = sent.groupBy("bucket").applyInPandas(frequent, "block long, bucket long, fingerprints binary")
