@@ -18,7 +18,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     shared_dir(links.sparkSession)
 
     def hand_on(pairs: DataFrame, larger: bool) -> DataFrame:
-        both = pairs.select(F.col("a").alias("u"), F.col("b").alias("v")).union(pairs.select("b", "a"))
+        ways = [F.struct(F.col(u).alias("u"), F.col(v).alias("v")) for u, v in ("ab", "ba")]
+        both = pairs.select(F.inline(F.array(*ways)))
         near = both if larger else both.where("v < u")
         least = near.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
         to = (both.where("v > u") if larger else near).join(least, "u")

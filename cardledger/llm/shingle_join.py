@@ -285,7 +285,8 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     pairs = pairs.select("g", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "rep", "root")
     more = _links(docs, pairs).checkpoint()
     if not more.isEmpty():
-        roots = connected_components(links.union(more))
+        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
+        roots = connected_components(known.union(more))
 
     named = sets.select("node", "rep").join(roots, "node").groupBy("root").agg(F.min("rep").alias("component"))
     named = roots.join(named, "root").select("node", "component")
