@@ -12,8 +12,9 @@ Every document is the set of its distinct 5-word shingles, as 64-bit hashes. The
    most copies. Where several components remain, the members outside the largest one are walked against all.
 
 Two sets meet in a tree if the first hashes of their union are all shared. At a similarity of 0.75 that has a chance of
-0.316, so the chance to meet in fewer than two of 48 trees is about 3e-7, and far less above the threshold. Texts
-that only have a passage in common rarely meet: one that makes up a fifth of both brings them together in 1 tree of 600.
+0.316, and of 0.282 in the worst case, a union of 20 hashes. So the chance to meet in none of 48 trees is between 1e-8
+and 1.3e-7, and far less above the threshold. Texts that only have a passage in common rarely meet: one that makes up
+a fifth of both brings them together in 1 tree of 600.
 Sets of up to `FEW` hashes are filed under each two neighbouring hashes instead, which misses no similar pair.
 """
 
@@ -26,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardledger.llm.components import connected_components
+from cardledger.llm.components import connected_components, tops
 from cardledger.llm.hashing import BASE, RollingHash, mixed
 from cardledger.llm.tables import body, packed, unpacked
 from cardledger.sources.feed import read_input
@@ -35,7 +36,6 @@ from cardledger.sources.workspace import shared_dir
 WORDS = 5
 THRESHOLD = (3, 4)
 TREES, DEPTH = 48, 4
-LEAST_SHARED = 2
 # Sets of up to FEW hashes are filed by neighbours, those of over 3/4 as many in the trees: similar sets share a way.
 FEW = 16
 # Sets of under so many hashes are filed in so many orders, from so many evenly spaced starts in each: 48 trees for all.
@@ -176,13 +176,14 @@ class PrefixTree:
 def spanning_links(sets: list[np.ndarray], roots: list[int], hub: int | None = None) -> list[tuple[int, int]]:
     """Links between similar sets, as many as it takes to join their components; `roots` names those known so far.
 
-    With a hub, the number of one of the sets, only its own links are looked for.
+    With a hub, the number of one of the sets, only its own links are looked for, and it comes first in each.
     """
     group, links = np.unique(roots, return_inverse=True)[1], []
     if len(sets) == 2:
         part, whole = THRESHOLD
         shared = len(np.intersect1d(*sets, assume_unique=True))
-        return [(0, 1)] if shared * whole >= part * (len(sets[0]) + len(sets[1]) - shared) else []
+        pair = (1, 0) if hub == 1 else (0, 1)
+        return [pair] if shared * whole >= part * (len(sets[0]) + len(sets[1]) - shared) else []
     # Two components have a member outside the largest one between them, so only those need to walk.
     tree, walkers = PrefixTree(sets), np.flatnonzero(group != np.bincount(group).argmax()) if hub is None else [hub]
     for i in walkers:
@@ -196,7 +197,7 @@ def spanning_links(sets: list[np.ndarray], roots: list[int], hub: int | None = N
 
 
 def _join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links within each group (g, x, y) of a partition that is sorted by group; a group may span batches.
+    """Links between the roots in each group (g, x, y) of a partition that is sorted by group; a group may span batches.
 
     In a group whose y is HUB, all are compared with set g only.
     """
@@ -204,7 +205,7 @@ def _join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     def links() -> pd.DataFrame:
         found = spanning_links(sets, roots, nodes.index(key[0]) if key[2] == HUB else None) if len(set(roots)) > 1 else []
-        return pd.DataFrame({"a": [nodes[i] for i, _ in found], "b": [nodes[j] for _, j in found]}, dtype="int64")
+        return pd.DataFrame({"a": [roots[i] for i, _ in found], "b": [roots[j] for _, j in found]}, dtype="int64")
 
     for batch in batches:
         for g, x, y, node, root, data in zip(*(batch[c] for c in ("g", "x", "y", "node", "root", "set")), strict=True):
@@ -219,7 +220,7 @@ def _join_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _links(docs: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Links (a, b) within groups of sets that met: `meetings` has (group columns g, x, y; node, rep, root)."""
+    """Links (a, b) between the roots of sets that met: `meetings` has (group columns g, x, y; node, rep, root)."""
     needed = meetings.select("rep", "node").distinct()
     small = needed.count() <= BROADCAST_IDS
     texts = docs.select(F.col("doc_id").alias("rep"), body().alias("t"))
@@ -229,12 +230,6 @@ def _links(docs: DataFrame, meetings: DataFrame) -> DataFrame:
     return groups.sortWithinPartitions("g", "x", "y", "node").mapInPandas(_join_groups, "a long, b long")
 
 
-def _mixed_places(members: DataFrame) -> DataFrame:
-    """The members of those places where sets of several components meet."""
-    mixed = members.groupBy("path").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return members.join(mixed.select("path"), "path")
-
-
 def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id it is linked to, directly or not.
 
@@ -245,11 +240,11 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     base = docs.select("doc_id", F.pandas_udf(_signature, "struct<n:long,node:long,paths:array<long>>")(body()).alias("s")).select("doc_id", "s.*").checkpoint()
     sets = base.where("doc_id IS NOT NULL AND node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("rep"), F.first("paths").alias("paths"), F.first("n").alias("n"))
-    places = sets.select("node", "rep", (F.col("n") <= FEW).alias("few"), F.explode(F.array_distinct("paths")).alias("path"))
+    places = sets.select("node", "rep", F.explode(F.array_distinct("paths")).alias("path"))
     met = places.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("least"), F.expr("bit_xor(xxhash64(node))").alias("members")).where("size > 1")
     # Paths on which exactly the same sets meet are one meeting place, which counts for so many `ways`.
     met = met.groupBy("members", "size", "least").agg(F.min("path").alias("path"), F.count("*").alias("ways")).drop("members", "least")
-    members = places.join(met, "path").select("path", "ways", "size", "node", "rep", "few").checkpoint()
+    members = places.join(met, "path").select("path", "ways", "size", "node", "rep").checkpoint()
 
     # First, each set is compared with one hub. The hub of a place is the set that meets most others anywhere, so it is
     # near the middle of its group; a set takes the hub that it meets most often.
@@ -262,16 +257,16 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     dealt = stars.join(blocks.drop("hub_rep"), "g").select("g", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("x"), "node", "rep")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("x")
     meetings = dealt.unionByName(blocks.select("g", every, F.col("g").alias("node"), F.col("hub_rep").alias("rep")))
-    links = _links(docs, meetings.withColumns({"y": F.lit(HUB), "root": F.col("node")})).checkpoint()
-    roots = connected_components(links)
-
-    # Then come the places where several components still meet, without sets that meet others there too rarely to be
-    # similar to one. Places with the same largest component are joined, so that no two sets are compared at each of
-    # their places again. Blocks of members outside that component meet all blocks; its own don't meet each other.
-    rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    still = _mixed_places(rooted)
-    usual = still.groupBy("node").agg(F.sum("ways").alias("met")).select(F.col("node").alias("n"), "met")
-    open_ = _mixed_places(still.join(usual, F.col("node") == F.col("n")).where(F.col("few") | (F.col("met") >= LEAST_SHARED)).drop("n", "met")).checkpoint()
+    links = _links(docs, meetings.withColumns({"y": F.lit(HUB), "root": F.col("node")}))
+    # A hub meets more sets than those that took it, so links lead upwards and never round in a circle.
+    roots = tops(links.select(F.col("b").alias("node"), F.col("a").alias("root")))
+
+    # Then come the places where several components still meet. Places with the same largest component are joined, so that
+    # no two sets are compared at each of their places again. Blocks of members outside that component meet all blocks;
+    # its own don't meet each other.
+    rooted = members.join(roots, "node", "left").select("path", "node", "rep", F.coalesce("root", "node").alias("root"))
+    several = rooted.groupBy("path").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    open_ = rooted.join(several.select("path"), "path").checkpoint()
     mains = open_.groupBy("path", "root").agg(F.count("*").alias("n")).groupBy("path").agg(F.max(F.struct("n", "root"))["root"].alias("g"))
     joined = open_.join(mains, "path").select("g", "node", "rep", "root").distinct()
     in_main = F.col("root") == F.col("g")
@@ -283,14 +278,11 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     last = F.when(in_main, F.col("others") - 1).otherwise(F.col("others") + F.col("mains") - 1)
     pairs = joined.join(sizes, "g").select("g", "node", "rep", "root", own.alias("own"), F.explode(F.sequence(F.lit(0), last)).alias("other"))
     pairs = pairs.select("g", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "rep", "root")
-    more = _links(docs, pairs).checkpoint()
-    if not more.isEmpty():
-        known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-        roots = connected_components(known.union(more))
-
-    named = sets.select("node", "rep").join(roots, "node").groupBy("root").agg(F.min("rep").alias("component"))
-    named = roots.join(named, "root").select("node", "component")
-    least = sets.select("node", "rep").join(named, "node", "left").select("node", F.coalesce("component", "rep").alias("component"))
+    merged = connected_components(_links(docs, pairs)).select(F.col("node").alias("root"), F.col("root").alias("top"))
+
+    named = sets.select("node", "rep").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    named = named.join(merged, "root", "left").select("node", "rep", F.coalesce("top", "root").alias("top"))
+    least = named.join(named.groupBy("top").agg(F.min("rep").alias("component")), "top").select("node", "component")
     return base.select("doc_id", F.col("n").alias("n_shingles"), "node").join(least, "node", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")
     )
