@@ -31,17 +31,20 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}")
 TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-# Most encoded keys start with an ASN.1 sequence of more than 127 bytes, or with the magic word of OpenSSH keys.
-KEY_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:MI[GHI]|b3BlbnNzaC1rZXktdjE)[A-Za-z0-9+/\r\n]+={0,2}")
+# Encoded keys start with an ASN.1 sequence, whose first bytes tell how long it is, or with the magic word of OpenSSH keys.
+KEY_BASE64 = re.compile(r"M(?:[C-H][A-Za-z0-9+/]|I[GHI])[A-Za-z0-9+/]{5}")
+OPENSSH_BASE64 = re.compile(r"b3BlbnNzaC1rZXktdjE")
+# A line break may also be written as two characters, as in JSON, both before a key and inside it.
+BREAK = r"(?:[\r\n]|\\[nr])"
+KEY_BOUND = re.compile(r"(?<![A-Za-z0-9+/])|(?<=\\[nr])")
+ENCODED = re.compile(rf"(?:[A-Za-z0-9+/]|{BREAK})+")
 KEY_HEX = re.compile(r"30(?<![0-9a-fA-F]30)(?:8[12]|[2-7][0-9a-fA-F])[0-9a-fA-F]{60,}")
-# Elliptic-curve keys are often shorter; their sequence gives its length in one byte.
-SHORT_KEY_BASE64 = re.compile(r"M(?<![A-Za-z0-9+/]M)[C-H][A-Za-z0-9+/]{2}")
 OPENSSH_MAGIC = b"openssh-key-v1\x00"
 
 
 def _unpadded(text: str, altchars: bytes | None = None) -> bytes:
     """The bytes of base64 text, whose padding may be missing; empty if it isn't base64."""
-    text = re.sub(r"[\r\n=]", "", text)
+    text = re.sub(rf"{BREAK}|=", "", text)
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), altchars, validate=True)
     except (binascii.Error, ValueError):
@@ -70,14 +73,29 @@ def _element(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
     return (tag, start, start + size) if start + size <= end else None
 
 
+def _openssh_size(data: bytes) -> int | None:
+    """How many bytes the OpenSSH key takes that `data` starts with; None if it isn't whole.
+
+    Three strings come after the magic word, then the number of public keys, these keys, and the private part.
+    """
+    at = len(OPENSSH_MAGIC)
+    for _ in range(3):
+        at += 4 + int.from_bytes(data[at : at + 4])
+    keys, at = int.from_bytes(data[at : at + 4]), at + 4
+    for _ in range(keys + 1):
+        at += 4 + int.from_bytes(data[at : at + 4])
+        if at > len(data):
+            return None
+    return at
+
+
 def is_key_encoding(data: bytes) -> bool:
     """Whether the bytes are an OpenSSH key, or one ASN.1 sequence filled exactly by elements that start a key.
 
     Keys begin with a small version number (private keys) or with a sequence that names an algorithm.
     """
     if data.startswith(OPENSSH_MAGIC):
-        size = int.from_bytes(data[15:19])
-        return len(data) >= 19 + size and data[19 : 19 + size].isascii()
+        return _openssh_size(data) == len(data)
     outer = _element(data, 0, len(data))
     if outer is None or outer[0] != 0x30:
         return False
@@ -97,13 +115,31 @@ def is_key_encoding(data: bytes) -> bool:
     return named is not None and named[0] == 0x06
 
 
-def short_key_end(text: str, start: int) -> int | None:
-    """The end of the base64 key at `start`, whose second byte tells how long it is; None if there is no key."""
-    size = base64.b64decode(text[start : start + 4])[1] + 2
-    encoded = re.compile(r"(?:[\r\n]*[A-Za-z0-9+/]){%d}(?![A-Za-z0-9+/])={0,2}" % -(-size * 4 // 3)).match(text, start)
+def key_end(text: str, start: int) -> int | None:
+    """The end of the base64 key at `start`, whose encoding tells how long it is; None if there is no key."""
+    if OPENSSH_BASE64.match(text, start):
+        encoded = re.sub(BREAK, "", ENCODED.match(text, start)[0])
+        size = _openssh_size(_unpadded(encoded[: len(encoded) - (len(encoded) % 4 == 1)]))
+    else:
+        head = base64.b64decode(text[start : start + 8])
+        more = head[1] & 0x7F if head[1] & 0x80 else 0
+        size = 2 + more + (int.from_bytes(head[2 : 2 + more]) if more else head[1])
+    if size is None:
+        return None
+    encoded = re.compile(rf"(?:{BREAK}*[A-Za-z0-9+/]){{%d}}(?![A-Za-z0-9+/])={{0,2}}" % -(-size * 4 // 3)).match(text, start)
     return encoded.end() if encoded and is_key_encoding(_unpadded(encoded[0])) else None
 
 
+def _base64_keys(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the keys in base64; a key inside another one isn't reported."""
+    for pattern in (KEY_BASE64, OPENSSH_BASE64):
+        last = 0
+        for m in pattern.finditer(text):
+            if m.start() >= last and KEY_BOUND.match(text, m.start()) and (end := key_end(text, m.start())):
+                yield m.start(), end
+                last = end
+
+
 def scan_text(text: str) -> list[tuple[int, int, int, str]]:
     """All secrets of one text as (start, rank of the kind, end, kind), in order; offsets are code points."""
     found = [("assign", m.span()) for m in ASSIGN.finditer(text) if len(m[1]) >= 12]
@@ -112,10 +148,7 @@ def scan_text(text: str) -> list[tuple[int, int, int, str]]:
     found += [("hex", m.span()) for m in HEX.finditer(text)]
     if "eyJ" in text:
         found += [("token", m.span()) for m in TOKEN.finditer(text) if is_signed_token(m[0])]
-    if "MI" in text or "b3Blbn" in text:
-        found += [("key", m.span()) for m in KEY_BASE64.finditer(text) if is_key_encoding(_unpadded(m[0]))]
-    short = ((m.start(), short_key_end(text, m.start())) for m in SHORT_KEY_BASE64.finditer(text))
-    found += [("key", span) for span in short if span[1]]
+    found += [("key", span) for span in _base64_keys(text)]
     if "30" in text:
         found += [("key", m.span()) for m in KEY_HEX.finditer(text) if is_key_encoding(bytes.fromhex(m[0][: len(m[0]) // 2 * 2]))]
     return sorted((a, KINDS.index(kind), b, kind) for kind, (a, b) in found)
