@@ -32,9 +32,9 @@ NEAREST = 10
 
 
 def sign_code(vector: Column) -> Column:
-    """A 64-bit code from the signs of the first 64 components: bit i is set where component i is positive.
+    """A 64-bit code from the signs of a vector: bit i is set where component i is positive.
 
-    Missing components count as not positive; a NULL vector has no code.
+    Missing components count as not positive; a NULL vector has no code. A vector of over 64 components is an error.
     """
     bits = [
         F.when(F.coalesce(F.get(vector, F.lit(i)), F.lit(0.0)) > 0, F.lit(1 << i if i < 63 else -(1 << 63)).cast("long")).otherwise(F.lit(0).cast("long"))
@@ -43,7 +43,8 @@ def sign_code(vector: Column) -> Column:
     code = bits[0]
     for b in bits[1:]:
         code = code.bitwiseOR(b)
-    return F.when(vector.isNotNull(), code)
+    too_wide = F.raise_error(F.lit(f"a sign code holds vectors of up to {BITS} components"))
+    return F.when(F.size(vector) > BITS, too_wide).when(vector.isNotNull(), code)
 
 
 def _segments(codes: np.ndarray) -> np.ndarray:

@@ -73,10 +73,9 @@ def fit_quality(
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
     # At most max_documents rows of two numbers: safe to send to every executor.
-    known = docs.join(F.broadcast(chosen.select(F.col("doc_id").alias("_labelled"), F.col("quality").alias("_quality"))),
-                      F.col("doc_id") == F.col("_labelled"))
-    texts = known.select("doc_id", "text", *[c for c in ("n_chars",) if c in docs.columns], "_quality")
-    train = with_features(texts).select("features", F.col("row._quality").cast("double").alias("label"))
+    texts = docs.select("doc_id", "text", *[c for c in ("n_chars",) if c in docs.columns])
+    known = texts.join(F.broadcast(chosen.withColumnRenamed("quality", "_quality")), "doc_id")
+    train = with_features(known).select("features", F.col("row._quality").cast("double").alias("label"))
     train = train.repartition(8).persist()
     try:
         if train.select("label").distinct().count() < 2:

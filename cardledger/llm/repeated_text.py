@@ -1,8 +1,8 @@
-"""Removal of text that repeats anywhere in the corpus, by refining buckets of sparse suffixes.
+"""Removal of text that repeats anywhere in the corpus, by comparing the windows that share a sampled gram.
 
-Every 200-byte string that occurs twice is removed wherever it occurs. Instead of sorting all suffixes, only sampled
-ones are: each 200-byte window is filed under the 32-byte gram in it with the smallest hash, so equal windows always
-come under equal grams. Neighbouring windows under one gram form a stretch, and stretches are refined in three steps:
+Every 200-byte string that occurs twice is removed wherever it occurs. No suffixes
+are sorted: each 200-byte window is filed under the 32-byte gram in it with the smallest hash, so equal windows always
+come under equal grams. Neighbouring windows under one gram form a stretch, and stretches are compared in three steps:
 
 1. Initial buckets hold the stretches of one gram. A bucket of one is done: nothing in it repeats.
 2. Buckets are sorted by a hash of each stretch's whole text. Stretches that are equal throughout repeat throughout.
