@@ -247,15 +247,33 @@ def daily_totals(current: DataFrame) -> DataFrame:
         F.sum(F.when(amt < 0, amt)).alias("neg"),
         F.count_if(amt.isNull()).alias("nulls"),
     )
+    return totals_by_day(per_cust)
+
+
+def totals_by_day(per_cust: DataFrame) -> DataFrame:
+    """Daily totals from one row per date and customer; a date whose rows have all gone (n = 0) has 0 `txns`."""
     return per_cust.groupBy("txn_date").agg(
         F.sum("n").cast("bigint").alias("txns"),
-        F.count("cust_key").cast("bigint").alias("customers"),
+        F.count(F.when(F.col("n") > 0, F.col("cust_key"))).cast("bigint").alias("customers"),
         _zero_if_null(F.sum("pos")).alias("spend"),
         _zero_if_null(F.sum("neg")).alias("refunds"),
         F.sum("nulls").cast("bigint").alias("null_amounts"),
     )
 
 
+def compare_daily_totals(batch: DataFrame, stream: DataFrame) -> DataFrame:
+    """Both sides' transactions and spend for each day that either holds, and whether all their totals agree."""
+    sides = [
+        totals.select("txn_date", F.struct("txns", "customers", "spend", "refunds", "null_amounts").alias(side))
+        for side, totals in (("batch", batch), ("stream", stream))
+    ]
+    return sides[0].join(sides[1], "txn_date", "full").select(
+        "txn_date",
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in ("txns", "spend") for side in ("batch", "stream")],
+        F.col("batch").eqNullSafe(F.col("stream")).alias("agree"),
+    )
+
+
 def calendar_day_gaps(current: DataFrame) -> DataFrame:
     f = current.where(F.col("txn_date").isNotNull() & F.col("post_date").isNotNull())
     return f.groupBy(F.datediff("post_date", "txn_date").cast("int").alias("gap")).agg(

@@ -475,23 +475,7 @@ def panel_report_ordered(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, path)
 
 
-# ---- incremental and streaming -----------------------------------------
-
-
-def incremental_ingest_new_files(spark: SparkSession, root: str) -> DataFrame:
-    """Loads the feed in runs by landing cut-off (each file once), then returns the file log.
-
-    The cut-offs are the ends of the feed's landing years, then everything; the
-    last run finds nothing new.
-    """
-    i = Inputs(spark, root)
-    wh = new_run_dir(spark, "incremental")
-    years = [r["y"] for r in i.raw.select(F.year("landed_at").alias("y")).distinct().orderBy("y").collect()]
-    for y in years[:-1]:
-        job.ingest_new_files(i.raw, wh, landed_by=dt.datetime(y + 1, 1, 1))
-    job.ingest_new_files(i.raw, wh)
-    job.ingest_new_files(i.raw, wh)
-    return job.read_file_log(spark, wh)
+# ---- streaming ----------------------------------------------------------
 
 
 def _feed_stream(spark: SparkSession, root: str) -> DataFrame:

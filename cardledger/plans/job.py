@@ -26,6 +26,7 @@ from cardledger.operators.delay import add_delay
 from cardledger.operators.rules import Rule, collect_rules
 from cardledger.sources.feed import read_csv_typed, read_deliveries
 from cardledger.sources.snapshots import append_to_table, ensure_table, read_table, replace_table, segment_count, table_exists
+from cardledger.streaming.feed import read_feed_stream
 
 log = logging.getLogger(__name__)
 
@@ -299,28 +300,34 @@ def file_log_rows(triaged: DataFrame) -> DataFrame:
     )
 
 
-def ingest_new_files(raw: DataFrame, warehouse: str, landed_by=None) -> int:
-    """Loads the landing files not yet in the file log; returns how many were loaded.
+def ingest_new_files(spark: SparkSession, landing: str, warehouse: str) -> int:
+    """Loads the landing files that no earlier run has loaded; returns how many.
 
-    A file is taken when every one of its rows landed by `landed_by` (all files
-    when None). Its accepted and rejected rows are appended to the ingest table
-    as one segment, and the file's log rows are written into the same snapshot
-    folder before the segment commits, so a file is either fully loaded and
-    logged or not at all, and a restart skips what is logged.
+    `landing` is a folder of Parquet files or a pattern. Spark's file source notes in a checkpoint which of them it has
+    read, so a run opens new ones only, whenever their rows landed. The accepted and rejected rows are appended to the
+    ingest table as one segment, and their log rows are written into the same snapshot folder before the segment
+    commits, so a file is either fully loaded and logged or not at all. A file name that is already logged is skipped,
+    also when a stopped run is repeated or a file is delivered again.
     """
-    spark = raw.sparkSession
     path = table_path(warehouse, "ingest_log")
-    per_file = raw.groupBy("src_file").agg(F.max("landed_at").alias("last"))
-    if landed_by is not None:
-        per_file = per_file.where(F.col("last") <= F.lit(landed_by))
-    if table_exists(spark, path):
-        logged = read_table(spark, path).where(F.col("kind") == "file").select("src_file").distinct()
-        per_file = per_file.join(logged, "src_file", "left_anti")
-    new_files = per_file.select("src_file")
-    n = new_files.count()
-    if n == 0:
-        return 0
-    triaged = ingest.triage(raw.join(new_files, "src_file", "left_semi"))
+    loaded = []
+
+    def load(batch: DataFrame, _: int) -> None:
+        session = batch.sparkSession
+        if table_exists(session, path):
+            batch = batch.join(read_file_log(session, warehouse).select("src_file"), "src_file", "left_anti")
+        if not batch.isEmpty():
+            loaded.append(_append_files(ingest.triage(batch), path))
+
+    progress = f"{table_path(warehouse, 'ingest_log')}_progress"
+    stream = read_feed_stream(spark, landing).writeStream.option("checkpointLocation", progress)
+    stream.trigger(availableNow=True).foreachBatch(load).start().awaitTermination()
+    return sum(loaded)
+
+
+def _append_files(triaged: DataFrame, path: str) -> int:
+    """Commits the rows of whole landing files with their log; returns the number of files."""
+    spark = triaged.sparkSession
     # Row files and log files carry the same columns (the other kind's are NULL),
     # so the table reads without schema merging.
     row_cols = [c for c in triaged.columns if c != "outcome"]
@@ -328,7 +335,7 @@ def ingest_new_files(raw: DataFrame, warehouse: str, landed_by=None) -> int:
 
     def add_file_log(folder: str) -> None:
         # The log is computed from the rows just written (a few columns read
-        # back), so the feed is scanned once, and it commits with them.
+        # back), so the files are read once, and it commits with them.
         written = spark.read.parquet(f"{folder}/kind=row")
         log = file_log_rows(written)
         log_rows = log.select(
@@ -338,9 +345,8 @@ def ingest_new_files(raw: DataFrame, warehouse: str, landed_by=None) -> int:
         )
         log_rows.write.partitionBy("outcome").parquet(f"{folder}/kind=file")
 
-    append_to_table(rows.withColumn("kind", F.lit("row")), path, partition_by=["kind", "outcome"],
-                    before_commit=add_file_log)
-    return n
+    segment = append_to_table(rows.withColumn("kind", F.lit("row")), path, partition_by=["kind", "outcome"], before_commit=add_file_log)
+    return spark.read.parquet(f"{path}/{segment}/kind=file").count()
 
 
 def read_file_log(spark: SparkSession, warehouse: str) -> DataFrame:

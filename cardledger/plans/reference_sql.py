@@ -468,18 +468,6 @@ panel AS (""" + _PANEL_BODY + r""")
 SELECT (row_number() OVER (ORDER BY N, cust_key))::INTEGER AS row_no, * FROM panel
 """
 
-INCREMENTAL_INGEST_NEW_FILES = r"""
-SELECT src_file, count(*) AS rows_read,
-  count(*) FILTER (coalesce(regexp_full_match(txn_id,
-      '[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}'), false)
-      AND coalesce(length(rtrim(txn_desc, ' ')) <= 100, true)) AS rows_accepted,
-  count(*) FILTER (NOT (coalesce(regexp_full_match(txn_id,
-      '[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}'), false)
-      AND coalesce(length(rtrim(txn_desc, ' ')) <= 100, true))) AS rows_rejected,
-  min(landed_at) AS first_landed, max(landed_at) AS last_landed
-FROM card_txns GROUP BY src_file
-"""
-
 STREAM_LATE_ROW_ALERTS = "WITH " + _ACCEPTED + r"""
 SELECT txn_id, txn_date, landed_at, datediff('day', txn_date, (landed_at AT TIME ZONE 'UTC')::DATE)::INTEGER AS lag_days,
        src_file
@@ -757,7 +745,6 @@ BY_QUERY = {
     "panel_backfill": PANEL_BACKFILL,
     "active_customer_counts": ACTIVE_CUSTOMER_COUNTS,
     "panel_report_ordered": PANEL_REPORT_ORDERED,
-    "incremental_ingest_new_files": INCREMENTAL_INGEST_NEW_FILES,
     "stream_late_row_alerts": STREAM_LATE_ROW_ALERTS,
     "stream_upsert_gold": STREAM_UPSERT_GOLD,
     "restart_stream_upsert": STREAM_UPSERT_GOLD,

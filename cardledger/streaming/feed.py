@@ -19,22 +19,17 @@ so a stop and restart loses and repeats nothing:
   compacting snapshot table (the same keyed upsert as the gold stream), and
   `daily_totals_from_versions` totals those versions, so corrections and
   re-sends replace rather than add to earlier versions. The work stays in the JVM.
-* `start_daily_totals` is the same result from Spark's state store: per-txn_id
-  state in `applyInPandasWithState` emits signed contributions that are summed.
-  It calls Python once per key and micro-batch, so the version log is the
-  default; the signed contributions suit consumers that want deltas.
+* `start_stored_totals` keeps the totals themselves stored and changes only the
+  days that a micro-batch touches, for readers who ask for them often.
 * `start_spend_in_time` is daily spend with a lateness limit: records that land
   too long after their day are dropped.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cardledger import schemas
 from cardledger.operators import ingest
@@ -42,7 +37,7 @@ from cardledger.operators.calendar import CalendarSpan
 from cardledger.operators.cleaning import clean_by_rules
 from cardledger.operators.delay import delay_by_sequence
 from cardledger.operators.ingest import latest_versions
-from cardledger.operators.reports import daily_totals, late_rows
+from cardledger.operators.reports import daily_totals, late_rows, totals_by_day
 from cardledger.operators.rules import Rule
 from cardledger.sources.feed import csv_options
 from cardledger.sources.snapshots import append_to_table, has_tag, read_table, replace_table, table_exists
@@ -59,9 +54,10 @@ def read_feed_stream(
 
     `name_glob` keeps only files whose names match it (for example one table's
     file in a folder shared with other tables). CSV files are read as by
-    `read_csv_typed`.
+    `read_csv_typed`. A file counts as new however old its time stamp is, so a
+    copy that keeps an old one is not lost.
     """
-    reader = spark.readStream.schema(schemas.RAW_FEED).format(fmt)
+    reader = spark.readStream.schema(schemas.RAW_FEED).format(fmt).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if name_glob:
@@ -137,24 +133,35 @@ def start_keyed_upserts(
     the rows before the stream (they lose to any arriving version); the first
     compaction folds them in, so `keyed_view` must be given the same one.
     """
-    columns = versions.columns
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tag = f"batch{batch_id:012d}"
-        if not has_tag(spark, table, tag):
-            append_to_table(batch.select(*columns), table, tag=tag)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_tag = f"compact{batch_id:012d}"
-            if not has_tag(spark, table, compact_tag):
-                resolved = keyed_view(spark, table, columns, key, order, start)
-                replace_table(resolved, table, tag=compact_tag)
+        write_versions(batch, batch_id, table, key, order, start, compact_every)
 
     w = versions.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.foreachBatch(write_batch).start()
 
 
+def write_versions(
+    batch: DataFrame,
+    batch_id: int,
+    table: str,
+    key: str = "txn_id",
+    order: str = "landed_at",
+    start: DataFrame | None = None,
+    compact_every: int = 50,
+) -> None:
+    """Commits one micro-batch to the table of `start_keyed_upserts`, unless it has been."""
+    spark = batch.sparkSession
+    tag = f"batch{batch_id:012d}"
+    if not has_tag(spark, table, tag):
+        append_to_table(batch, table, tag=tag)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        compact_tag = f"compact{batch_id:012d}"
+        if not has_tag(spark, table, compact_tag):
+            resolved = keyed_view(spark, table, batch.columns, key, order, start)
+            replace_table(resolved, table, tag=compact_tag)
+
+
 def keyed_view(
     spark: SparkSession,
     table: str,
@@ -239,76 +246,76 @@ def daily_totals_from_versions(spark: SparkSession, table: str) -> DataFrame:
     return daily_totals(current)
 
 
-CONTRIBUTION = T.StructType([
-    T.StructField("txn_id", T.StringType()),
-    T.StructField("txn_date", T.DateType()),
-    T.StructField("cust_key", T.StringType()),
-    T.StructField("txn_amt", T.DecimalType(10, 2)),
-    T.StructField("sign", T.IntegerType()),
-    T.StructField("landed_at", T.TimestampType()),
-])
-_STATE = T.StructType([
-    T.StructField("landed_at", T.TimestampType()),
-    T.StructField("txn_date", T.DateType()),
-    T.StructField("cust_key", T.StringType()),
-    T.StructField("txn_amt", T.DecimalType(10, 2)),
-])
-
-
-def daily_contributions(stream: DataFrame) -> DataFrame:
-    """Signed per-transaction contributions of the accepted rows, from per-txn_id state.
-
-    The state of a txn_id is its current version. A newer arriving version emits
-    -1 for the current one and +1 for itself; an older or equal one emits nothing.
-    The state function is defined here so that it is shipped to the Python
-    workers by value.
+def start_stored_totals(
+    stream: DataFrame, folder: str, checkpoint: str, compact_every: int = 50, available_now: bool = True
+) -> StreamingQuery:
+    """Keeps daily totals stored under `folder`; each micro-batch recomputes only the days that its records touch.
+
+    Three tables are kept: the current version of each transaction, the totals of each customer's day, and those of
+    each day. A batch takes the versions it replaces out of their customer-days, adds its own, and then totals the days
+    concerned. Each step is tagged with the batch, and the versions come last, so a batch that was stopped anywhere
+    and is replayed changes each table once.
     """
-    columns = [f.name for f in CONTRIBUTION.fields]
-
-    def replace_versions(key, batches, state):
-        txn_id = key[0]
-        rows = pd.concat(list(batches), ignore_index=True)
-        newest = rows.sort_values("landed_at").iloc[-1]
-        old = state.get if state.exists else None
-        if old is not None and pd.Timestamp(old[0]) >= pd.Timestamp(newest["landed_at"]):
-            return
-        out = []
-        if old is not None:
-            out.append({"txn_id": txn_id, "txn_date": old[1], "cust_key": old[2], "txn_amt": old[3],
-                        "sign": -1, "landed_at": newest["landed_at"]})
-        out.append({"txn_id": txn_id, "txn_date": newest["txn_date"], "cust_key": newest["cust_key"],
-                    "txn_amt": newest["txn_amt"], "sign": 1, "landed_at": newest["landed_at"]})
-        state.update((newest["landed_at"], newest["txn_date"], newest["cust_key"], newest["txn_amt"]))
-        yield pd.DataFrame(out, columns=columns)
-
-    accepted = ingest.accepted_rows(stream).select("txn_id", "txn_date", "cust_key", "txn_amt", "landed_at")
-    return accepted.groupBy("txn_id").applyInPandasWithState(
-        replace_versions, CONTRIBUTION, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    versions, customer_days, days = (f"{folder}/{name}" for name in ("versions", "customer_days", "days"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, tag = batch.sparkSession, f"batch{batch_id:012d}"
+        if not has_tag(spark, customer_days, tag):
+            stored = read_table(spark, versions) if table_exists(spark, versions) else None
+            append_to_table(customer_day_changes(batch, stored).withColumn("batch", F.lit(batch_id)), customer_days, tag=tag)
+        if not has_tag(spark, days, tag):
+            changes = read_table(spark, customer_days)
+            touched = changes.where(F.col("batch") == batch_id).select("txn_date").distinct()
+            totals = totals_by_day(_summed(changes.join(touched, "txn_date", "left_semi")))
+            append_to_table(totals.withColumn("batch", F.lit(batch_id)), days, tag=tag)
+        write_versions(batch, batch_id, versions, compact_every=compact_every)
+        compact_tag = f"compact{batch_id:012d}"
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            if not has_tag(spark, customer_days, compact_tag):
+                whole = _summed(read_table(spark, customer_days)).where("n <> 0")
+                replace_table(whole.withColumn("batch", F.lit(batch_id)), customer_days, tag=compact_tag)
+            if not has_tag(spark, days, compact_tag):
+                replace_table(latest_versions(read_table(spark, days), "txn_date", "batch"), days, tag=compact_tag)
+
+    rows = ingest.accepted_rows(stream).select("txn_id", "txn_date", "cust_key", "txn_amt", "landed_at")
+    w = rows.writeStream.option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.foreachBatch(write_batch).start()
+
 
+def customer_day_changes(arriving: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What arriving versions change in the totals of each customer's day: (txn_date, cust_key, n, pos, neg, nulls).
 
-def start_daily_totals(stream: DataFrame, sink: str, checkpoint: str, **kw) -> StreamingQuery:
-    return _start(daily_contributions(stream), sink, checkpoint, **kw)
-
-
-def daily_totals_view(spark: SparkSession, sink: str) -> DataFrame:
-    """Daily totals from the signed contributions: retracted versions cancel out."""
-    c = spark.read.parquet(sink).where(F.col("txn_date").isNotNull())
-    amt, sign = F.col("txn_amt"), F.col("sign")
-    per_cust = c.groupBy("txn_date", "cust_key").agg(
-        F.sum(sign).alias("n"),
-        F.sum(F.when(amt > 0, amt * sign)).alias("pos"),
-        F.sum(F.when(amt < 0, amt * sign)).alias("neg"),
-        F.sum(F.when(amt.isNull(), sign).otherwise(0)).alias("nulls"),
-    ).where(F.col("n") != 0)
-    zero = F.lit(0).cast("decimal(20,2)")
-    return per_cust.groupBy("txn_date").agg(
-        F.sum("n").cast("bigint").alias("txns"),
-        F.count("cust_key").cast("bigint").alias("customers"),
-        F.coalesce(F.sum("pos").cast("decimal(20,2)"), zero).alias("spend"),
-        F.coalesce(F.sum("neg").cast("decimal(20,2)"), zero).alias("refunds"),
-        F.sum("nulls").cast("bigint").alias("null_amounts"),
-    ).where(F.col("txns") > 0)
+    A version counts if it landed after the stored one of its transaction, which is then taken out.
+    """
+    new = latest_versions(arriving)
+    old = latest_versions(stored.join(new.select("txn_id"), "txn_id", "left_semi")) if stored is not None else new.limit(0)
+    both = new.select("txn_id", F.struct(*new.columns).alias("new")).join(
+        old.select("txn_id", F.struct(*new.columns).alias("old")), "txn_id", "left"
+    )
+    newer = both.where("old IS NULL OR new.landed_at > old.landed_at")
+    signed = newer.select(F.inline(F.array(*[
+        F.struct(*[F.col(f"{side}.{c}").alias(c) for c in ("txn_date", "cust_key", "txn_amt")], F.lit(sign).alias("sign"))
+        for side, sign in (("new", 1), ("old", -1))
+    ]))).where("txn_date IS NOT NULL")
+    amount = F.when(F.col("sign") > 0, F.col("txn_amt")).otherwise(-F.col("txn_amt"))
+    return _summed(signed.select(
+        "txn_date", "cust_key", F.col("sign").cast("bigint").alias("n"),
+        F.when(F.col("txn_amt") > 0, amount).alias("pos"), F.when(F.col("txn_amt") < 0, amount).alias("neg"),
+        F.when(F.col("txn_amt").isNull(), F.col("sign")).otherwise(0).cast("bigint").alias("nulls"),
+    ))
+
+
+def _summed(customer_days: DataFrame) -> DataFrame:
+    """One row per date and customer."""
+    amounts = [F.sum(c).cast("decimal(20,2)").alias(c) for c in ("pos", "neg")]
+    return customer_days.groupBy("txn_date", "cust_key").agg(F.sum("n").alias("n"), *amounts, F.sum("nulls").alias("nulls"))
+
+
+def stored_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily totals that `start_stored_totals` keeps, as of its last batch."""
+    days = latest_versions(read_table(spark, f"{folder}/days"), "txn_date", "batch")
+    return days.where("txns > 0").drop("batch")
 
 
 # ---- daily spend with a lateness limit -------------------------------------

@@ -73,9 +73,18 @@ def test_invalid_calendar_or_date_stop_the_job_before_any_write(spark, inputs, s
 
 
 def test_incremental_ingest_loads_each_file_once(spark, inputs, scratch):
-    first = job.ingest_new_files(inputs.raw, scratch, landed_by=dt.datetime(2023, 1, 1))
-    rest = job.ingest_new_files(inputs.raw, scratch)
-    assert job.ingest_new_files(inputs.raw, scratch) == 0
+    landing, early = f"{scratch}/landing", F.col("landed_at") < F.lit(dt.datetime(2023, 1, 1))
+    inputs.raw.where(~early).repartition("src_file").write.parquet(f"{landing}/late")
+    first = job.ingest_new_files(spark, f"{landing}/*", scratch)
+    # Older rows that arrive afterwards are loaded too, and only their files are opened.
+    inputs.raw.where(early).repartition("src_file").write.parquet(f"{landing}/early")
+    rest = job.ingest_new_files(spark, f"{landing}/*", scratch)
+    opened = spark.read.text(f"{scratch}/ingest_log_progress/sources/0/1").where("value LIKE '%path%'").collect()
+    assert opened and all("/early/" in r["value"] for r in opened)
+    # The same files delivered once more under other names are not loaded again.
+    inputs.raw.where(early).coalesce(1).write.parquet(f"{landing}/again")
+    assert job.ingest_new_files(spark, f"{landing}/*", scratch) == 0
+    assert job.ingest_new_files(spark, f"{landing}/*", scratch) == 0
     files = inputs.raw.select("src_file").distinct().count()
     assert first + rest == files
     log = job.read_file_log(spark, scratch)

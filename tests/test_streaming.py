@@ -54,7 +54,7 @@ def test_streams_survive_restart_and_match_batch(spark, scratch):
             feed.start_ingest(stream, f"{scratch}/bronze", f"{scratch}/ck1"),
             feed.start_gold_upserts(stream, RULES, calendar, span, f"{scratch}/gold", f"{scratch}/ck2",
                                     start=START_DF, compact_every=2),
-            feed.start_daily_totals(stream, f"{scratch}/contrib", f"{scratch}/ck3"),
+            feed.start_stored_totals(stream, f"{scratch}/totals", f"{scratch}/ck3", compact_every=2),
             feed.start_late_alerts(stream, f"{scratch}/alerts", f"{scratch}/ck4"),
             feed.start_version_log(stream, f"{scratch}/log", f"{scratch}/ck5"),
         ):
@@ -79,7 +79,7 @@ def test_streams_survive_restart_and_match_batch(spark, scratch):
     assert gold[ID_A]["txn_amt"] == Decimal("12.00") and gold[ID_A]["txn_desc"] == "SHOP"
     assert gold[ID_B]["txn_desc"] == "CAFE "
 
-    totals = sorted(map(tuple, feed.daily_totals_view(spark, f"{scratch}/contrib").collect()))
+    totals = sorted(map(tuple, feed.stored_totals(spark, f"{scratch}/totals").collect()))
     expected = sorted(map(tuple, reports.daily_totals(ingest.current_transactions(raw)).collect()))
     assert totals == expected
     from_log = sorted(map(tuple, feed.daily_totals_from_versions(spark, f"{scratch}/log").collect()))
@@ -126,3 +126,37 @@ def test_streams_read_a_feed_stored_as_a_folder(spark, scratch):
     for query in (catalog.stream_daily_totals, catalog.stream_daily_totals_watermarked, catalog.stream_late_row_alerts):
         whole, parts = query(spark, data_dir("sf0.001")), query(spark, scratch)
         assert whole.count() > 0 and whole.exceptAll(parts).count() == 0 and parts.exceptAll(whole).count() == 0
+
+
+def test_stored_totals_drop_a_day_whose_records_all_moved(spark, scratch):
+    # Feed rows made up for the test: a correction moves the only record of 4 March, an unreadable date takes one out of
+    # 5 March, and an older version that arrives last changes nothing.
+    def row(k, day, amt, cust, hour):
+        return (f"FFFFFFFF-0000-4000-8000-{k:012d}", day, day, amt, "SHOP", cust, TS(2024, 3, 9, hour), "f")
+
+    waves = [
+        [row(1, "2024-03-04", "5.00", "C1", 1), row(2, "2024-03-05", None, None, 1), row(3, "2024-03-05", "-2.00", "C1", 1)],
+        [row(1, "2024-03-05", "6.00", "C1", 3), row(3, "soon", "-2.00", "C1", 3)],
+        [row(1, "2024-03-04", "5.00", "C1", 2)],
+    ]
+    seen = []
+    for k, wave in enumerate(waves):
+        land(spark, wave, f"{scratch}/landing/w{k}")
+        stream = feed.read_feed_stream(spark, f"{scratch}/landing/*")
+        feed.start_stored_totals(stream, f"{scratch}/totals", f"{scratch}/ck").awaitTermination()
+        seen.append({r["txn_date"].day: tuple(r)[1:] for r in feed.stored_totals(spark, f"{scratch}/totals").collect()})
+    zero, two = Decimal("0.00"), Decimal("-2.00")
+    assert seen[0] == {4: (1, 1, Decimal("5.00"), zero, 0), 5: (2, 1, zero, two, 1)}
+    assert seen[1] == seen[2] == {5: (2, 1, Decimal("6.00"), zero, 1)}
+
+
+def test_days_that_differ_are_listed(spark):
+    schema = "txn_date date, txns long, customers long, spend decimal(20,2), refunds decimal(20,2), null_amounts long"
+
+    def totals(*rows):
+        return spark.createDataFrame([(dt.date(2024, 3, d), 1, c, Decimal(5), Decimal(0), 0) for d, c in rows], schema)
+
+    # 1 March agrees, 2 March differs in customers only, and each side lacks a day of the other.
+    compared = reports.compare_daily_totals(totals((1, 1), (2, 1), (3, 1)), totals((1, 1), (2, 0), (4, 1)))
+    found = {r["txn_date"].day: (r["batch_txns"], r["stream_txns"], r["agree"]) for r in compared.collect()}
+    assert found == {1: (1, 1, True), 2: (1, 1, False), 3: (1, None, False), 4: (None, 1, False)}
