@@ -7,6 +7,7 @@ from cardledger.functions.parsing import (
     is_iso_date,
     is_plain_decimal,
     is_txn_id,
+    short_txn_id,
     trim_trailing_spaces,
 )
 from cardledger.functions.text import collapse_double_spaces, count_matches, merchant_name
@@ -21,5 +22,6 @@ __all__ = [
     "is_plain_decimal",
     "is_txn_id",
     "merchant_name",
+    "short_txn_id",
     "trim_trailing_spaces",
 ]

@@ -6,31 +6,28 @@ both bounds one calendar year earlier. A customer with transactions in both
 periods gets a row with spend, active days and transaction count over the
 current period.
 
-Plan: the facts are pre-aggregated once to one row per (customer, day) with a
+Plan: the facts are pre-aggregated to one row per (customer, day) with a
 map-side partial aggregate, which bounds every later row count by active
-customer-days, even for a customer holding a large share of the rows. The
-windows of one as-of date are nested (a shared end, earlier starts for longer
-horizons), so a small map sends each day to each as-of date whose widest window
-holds it, tagged with the narrowest horizon ("band") that holds it. The map is
-broadcast and equi-joined to the customer-days, and one aggregate per (as-of,
-customer) keeps per-band sums; a horizon's measures are the sums over its band
-and the narrower ones. The map has about 730 rows per as-of date; its size is
-computed on the driver and requests are split into groups that each stay under
-the broadcast limit.
+customer-days, even for a customer holding a large share of the rows. These rows
+are clustered by customer. Running totals over a customer's days then give any
+period as the difference of two of them, so each task holds a few customers at a
+time, however many dates are asked for, and panel rows leave it as they are found.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardledger.schemas import PANEL_HORIZONS
-from cardledger.sources.workspace import shared_dir
 
-# Largest day-to-period map broadcast in one join (rows of four small columns).
-MAX_PERIOD_MAP_ROWS = 2_000_000
+# Running totals, or panel figures, that a task holds at once for each measure.
+CELLS_AT_ONCE = 2**18
 
 
 def year_earlier(d: dt.date) -> dt.date:
@@ -63,61 +60,6 @@ def _collect_bounds(bounds: DataFrame) -> list:
     return bounds.select("as_of", "N", "curr_start", "curr_end", "prev_start", "prev_end").collect()
 
 
-def _per_date(bounds: list) -> list[dict]:
-    """Requests grouped by as-of date, horizons ascending, with their window starts."""
-    by_date: dict = {}
-    for b in bounds:
-        by_date.setdefault(b["as_of"], []).append(b)
-    out = []
-    for as_of, rows in sorted(by_date.items()):
-        rows = sorted(rows, key=lambda r: r["N"])
-        out.append({
-            "as_of": as_of,
-            "week_end": rows[0]["curr_end"],
-            "prev_end": rows[0]["prev_end"],
-            "horizons": [int(r["N"]) for r in rows],
-            "curr_starts": [r["curr_start"] for r in rows],
-            "prev_starts": [r["prev_start"] for r in rows],
-        })
-    return out
-
-
-def _map_rows(d: dict) -> int:
-    return (d["week_end"] - d["curr_starts"][-1]).days + 1 + (d["prev_end"] - d["prev_starts"][-1]).days + 1
-
-
-def _requests(spark: SparkSession, group: list[dict]) -> DataFrame:
-    """One row per as-of date of a group, numbered by `aid`, with its window starts."""
-    return spark.createDataFrame(
-        [(k, d["as_of"], d["week_end"], d["prev_end"], d["curr_starts"], d["prev_starts"])
-         for k, d in enumerate(group)],
-        "aid int, as_of date, week_end date, prev_end date, curr_starts array<date>, prev_starts array<date>",
-    )
-
-
-def _band(day, starts) -> object:
-    """Index of the smallest horizon whose window (starts ascending by horizon) holds `day`."""
-    return F.array_position(F.transform(starts, lambda s: day >= s), F.lit(True)).cast("int") - 1
-
-
-def _period_map(requests: DataFrame) -> DataFrame:
-    """Day -> (aid, is_curr, band) over each as-of date's widest current and prior windows.
-
-    The windows of one as-of date are nested (same end, earlier starts for longer
-    horizons), so each day needs one entry, tagged with the smallest horizon
-    holding it, instead of one entry per horizon.
-    """
-    curr = requests.select(
-        "aid", "curr_starts", F.lit(True).alias("is_curr"),
-        F.explode(F.sequence(F.element_at("curr_starts", -1), F.col("week_end"))).alias("day"),
-    ).select("aid", "is_curr", "day", _band(F.col("day"), F.col("curr_starts")).alias("band"))
-    prev = requests.select(
-        "aid", "prev_starts", F.lit(False).alias("is_curr"),
-        F.explode(F.sequence(F.element_at("prev_starts", -1), F.col("prev_end"))).alias("day"),
-    ).select("aid", "is_curr", "day", _band(F.col("day"), F.col("prev_starts")).alias("band"))
-    return curr.unionByName(prev)
-
-
 def customer_days(txns: DataFrame, lo: dt.date | None = None, hi: dt.date | None = None) -> DataFrame:
     """One row per (cust_key, txn_date): amount in cents (NULL when all NULL) and row count `txn_rows`.
 
@@ -136,20 +78,6 @@ def customer_days(txns: DataFrame, lo: dt.date | None = None, hi: dt.date | None
     )
 
 
-def _groups(dates: list[dict]) -> list[list[dict]]:
-    groups, cur, size = [], [], 0
-    for d in dates:
-        rows = _map_rows(d)
-        if cur and size + rows > MAX_PERIOD_MAP_ROWS:
-            groups.append(cur)
-            cur, size = [], 0
-        cur.append(d)
-        size += rows
-    if cur:
-        groups.append(cur)
-    return groups
-
-
 def panel_for_bounds(txns: DataFrame, bounds: DataFrame) -> DataFrame:
     """Panel rows for every (as_of, N) in `bounds` (from `period_bounds`).
 
@@ -157,82 +85,83 @@ def panel_for_bounds(txns: DataFrame, bounds: DataFrame) -> DataFrame:
     total_active_days, total_txn_cnt.
     """
     spark = txns.sparkSession
-    rows = _collect_bounds(bounds)
-    schema = (
-        "as_of date, cust_key string, N smallint, last_day_of_curr_wk date, "
-        "total_spent_amt decimal(20,2), total_active_days int, total_txn_cnt int"
-    )
+    rows = sorted(_collect_bounds(bounds), key=lambda b: (b["as_of"], b["N"]))
     if not rows:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], (
+            "as_of date, cust_key string, N smallint, last_day_of_curr_wk date, "
+            "total_spent_amt decimal(20,2), total_active_days int, total_txn_cnt int"
+        ))
     lo = min(min(b["curr_start"], b["prev_start"]) for b in rows)
     hi = max(max(b["curr_end"], b["prev_end"]) for b in rows)
     # Customer-days are few per customer (at most one per calendar day, however
-    # many rows a customer holds), so clustering them by customer is skew-safe;
-    # it lets the (as_of, customer) aggregate after the broadcast join run without
-    # shuffling the joined rows, which outnumber the customer-days many times.
-    days = customer_days(txns, lo, hi).repartition("cust_key")
-    dates = _per_date(rows)
-    groups = _groups(dates)
-    if len(groups) > 1:
-        shared_dir(spark)
-        days = days.checkpoint()
-    out = None
-    for g in groups:
-        part = _panel_group(days, _requests(spark, g), g)
-        out = part if out is None else out.unionByName(part)
-    return out
-
-
-def _panel_group(days: DataFrame, requests: DataFrame, group: list[dict]) -> DataFrame:
-    """Panel rows of one group of as-of dates: one broadcast equi-join and one aggregate.
-
-    Per (as-of date, customer) the aggregate keeps, for each horizon band, the
-    current-window spend, active days and rows, and the smallest band with a
-    prior-window day. A horizon's measures are the sums over its band and the
-    narrower ones, and it is active when both its windows hold a day.
+    # many rows a customer holds), so clustering them by customer is skew-safe.
+    days = customer_days(txns, lo, hi).repartition("cust_key").sortWithinPartitions("cust_key")
+    found = days.mapInArrow(_panel_rows(rows, lo, hi), (
+        "as_of date, cust_key string, N smallint, last_day_of_curr_wk date, "
+        "spent_cents bigint, total_active_days int, total_txn_cnt int"
+    ))
+    spent = (F.col("spent_cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("total_spent_amt")
+    return found.select("as_of", "cust_key", "N", "last_day_of_curr_wk", spent, "total_active_days", "total_txn_cnt")
+
+
+def _whole_customers(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """The rows, sorted by customer, in tables that split no customer, with the place of each customer's first row."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = (pa.concat_tables([rest, table]) if rest is not None else table).combine_chunks()
+        if not table.num_rows:
+            continue
+        keys = table["cust_key"].to_numpy()
+        firsts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        if len(firsts) > 1:
+            yield table.slice(0, firsts[-1]), firsts[:-1]
+        rest = table.slice(firsts[-1])
+    if rest is not None:
+        yield rest, np.array([0])
+
+
+def _panel_rows(bounds: list, lo: dt.date, hi: dt.date) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from customer-days, sorted by customer, to the panel rows of all `bounds`, which lie from `lo` to `hi`.
+
+    A customer has a row where both periods hold a day. Spend is in cents, NULL when all its amounts are.
     """
-    horizons = sorted({n for d in group for n in d["horizons"]})
-    if any(d["horizons"] != horizons for d in group):
-        raise ValueError("every as-of date of a group must ask for the same horizons")
-    period_map = _period_map(requests)
-    joined = days.join(F.broadcast(period_map), days["txn_date"] == period_map["day"], "inner")
-    cur, band = F.col("is_curr"), F.col("band")
-    aggs = [F.min(F.when(~cur, band)).alias("prev_band")]
-    for h in range(len(horizons)):
-        in_band = cur & (band == h)
-        aggs += [
-            F.sum(F.when(in_band, F.col("amt_cents"))).alias(f"a{h}"),
-            F.count_if(in_band).alias(f"d{h}"),
-            F.sum(F.when(in_band, F.col("txn_rows"))).alias(f"c{h}"),
-        ]
-    agg = joined.groupBy("aid", "cust_key").agg(*aggs)
-    per_horizon = []
-    for h, n in enumerate(horizons):
-        amounts = [F.col(f"a{b}") for b in range(h + 1)]
-        spent = F.when(F.coalesce(*amounts).isNotNull(),
-                       sum((F.coalesce(a, F.lit(0)) for a in amounts[1:]), F.coalesce(amounts[0], F.lit(0))))
-        active_days = sum((F.col(f"d{b}") for b in range(1, h + 1)), F.col("d0"))
-        txn_cnt = sum((F.coalesce(F.col(f"c{b}"), F.lit(0)) for b in range(1, h + 1)), F.coalesce(F.col("c0"), F.lit(0)))
-        per_horizon.append(F.struct(
-            F.lit(n).cast("smallint").alias("N"),
-            spent.alias("spent_cents"),
-            active_days.alias("active_days"),
-            txn_cnt.alias("txn_cnt"),
-            (F.col("prev_band") <= h).alias("in_prev"),
-        ))
-    exploded = agg.select("aid", "cust_key", F.explode(F.array(*per_horizon)).alias("p")).select(
-        "aid", "cust_key", "p.*"
-    )
-    active = exploded.where((F.col("active_days") > 0) & F.coalesce(F.col("in_prev"), F.lit(False)))
-    return active.join(F.broadcast(requests.select("aid", "as_of", "week_end")), "aid").select(
-        "as_of",
-        "cust_key",
-        "N",
-        F.col("week_end").alias("last_day_of_curr_wk"),
-        (F.col("spent_cents").cast("decimal(20,0)") / 100).cast("decimal(20,2)").alias("total_spent_amt"),
-        F.col("active_days").cast("int").alias("total_active_days"),
-        F.col("txn_cnt").cast("int").alias("total_txn_cnt"),
+    start, end, prev_start, prev_end = (
+        np.array([(b[name] - lo).days + last for b in bounds])
+        for name, last in (("curr_start", 0), ("curr_end", 1), ("prev_start", 0), ("prev_end", 1))
     )
+    as_of, week_end = (pa.array([b[name] for b in bounds], pa.date32()) for name in ("as_of", "curr_end"))
+    horizon = pa.array([b["N"] for b in bounds], pa.int16())
+    width, first_day = (hi - lo).days + 2, (lo - dt.date(1970, 1, 1)).days
+    at_once = max(1, CELLS_AT_ONCE // max(width, len(bounds)))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, firsts in _whole_customers(batches):
+            ends = np.append(firsts[1:], table.num_rows)
+            for k in range(0, len(firsts), at_once):
+                own, lengths = firsts[k : k + at_once], (ends - firsts)[k : k + at_once]
+                part = table.slice(own[0], lengths.sum())
+                customer = np.repeat(np.arange(len(own)), lengths)
+                day = part["txn_date"].cast(pa.int32()).to_numpy() - first_day + 1
+                cents = part["amt_cents"]
+                # Column d has the totals of the days before day d.
+                totals = np.zeros((4, len(own), width), np.int64)
+                totals[:, customer, day] = cents.fill_null(0), cents.is_valid(), np.ones(len(day)), part["txn_rows"]
+                totals.cumsum(axis=2, out=totals)
+                spent, known, active, txns = totals[:, :, end] - totals[:, :, start]
+                before = totals[2][:, prev_end] - totals[2][:, prev_start]
+                who, which = np.nonzero((active > 0) & (before > 0))
+                yield pa.RecordBatch.from_arrays([
+                    as_of.take(pa.array(which)),
+                    part["cust_key"].combine_chunks().take(pa.array(own[who] - own[0])),
+                    horizon.take(pa.array(which)),
+                    week_end.take(pa.array(which)),
+                    pa.array(spent[who, which], mask=known[who, which] == 0),
+                    pa.array(active[who, which].astype(np.int32)),
+                    pa.array(txns[who, which].astype(np.int32)),
+                ], ["as_of", "cust_key", "N", "last_day_of_curr_wk", "spent_cents", "total_active_days", "total_txn_cnt"])
+
+    return rows
 
 
 def single_date_bounds(spark: SparkSession, week_end: dt.date, horizons=PANEL_HORIZONS, as_of: dt.date | None = None) -> DataFrame:

@@ -131,3 +131,33 @@ def test_backfill_history_compacts(spark, scratch):
                                f"{scratch}/fresh")
     got = job.read_panel_history(spark, scratch)
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_customers_stay_whole_across_batches(spark):
+    """Tiny batches and few totals at once give the same rows; the customers and amounts are made up for the test."""
+    start = D(2023, 8, 1)
+    rows = [(f"C{k % 7}", start + dt.timedelta(k * 3 % 390), Decimal(k) if k % 5 else None) for k in range(400)]
+    df = spark.createDataFrame(rows, "cust_key string, txn_date date, txn_amt decimal(10,2)")
+
+    def panels():
+        return sorted(map(str, panel.periodic_panel(df, D(2024, 8, 25)).collect()))
+
+    expected, size = panels(), panel.CELLS_AT_ONCE
+    rows_per_batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        panel.CELLS_AT_ONCE = 1
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+        assert panels() == expected and len(expected) > 7
+    finally:
+        panel.CELLS_AT_ONCE = size
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
+
+
+def test_many_dates_do_not_multiply_what_a_task_holds(spark):
+    """Each as-of date adds panel rows, which may not pass through a join, a sort or an aggregate on their way out."""
+    i = Inputs(spark, data_dir("sf0.001"))
+    week_ends = cal.resolve_week_ends(i.report_dates, i.calendar, "as_of")
+    rows = panel.panel_for_bounds(i.current("cust_key", "txn_date", "txn_amt"), panel.period_bounds(week_ends))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.index("MapInArrow")]
+    assert not any(step in above for step in ("Join", "Aggregate", "Sort", "Repartition"))
