@@ -199,11 +199,12 @@ def backfill_panels(
     )
     seq = time.time_ns()
     segment = rows.select(*PANEL_HISTORY_COLUMNS).unionByName(markers.select(*PANEL_HISTORY_COLUMNS))
-    append_to_table(segment.withColumn("_seq", F.lit(seq)), path, partition_by=["as_of"])
+    # Not partitioned by date: that would sort all rows first, and split each customer's similar ones among many files.
+    append_to_table(segment.withColumn("_seq", F.lit(seq)), path)
     if segment_count(spark, path) > compact_after:
         # Fold the segments into one snapshot so reads stay bounded.
         current_history = read_panel_history(spark, warehouse, keep_seq=True)
-        replace_table(current_history, path, partition_by=["as_of"])
+        replace_table(current_history, path)
     return read_panel_history(spark, warehouse)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -161,3 +162,11 @@ def test_many_dates_do_not_multiply_what_a_task_holds(spark):
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     above = plan[: plan.index("MapInArrow")]
     assert not any(step in above for step in ("Join", "Aggregate", "Sort", "Repartition"))
+
+
+def test_backfill_is_stored_without_a_sort_by_date(spark, scratch):
+    from cardledger.plans import job
+
+    i = Inputs(spark, data_dir("sf0.001"))
+    job.backfill_panels(i.current("cust_key", "txn_date", "txn_amt"), i.calendar, i.report_dates, scratch)
+    assert not list(Path(scratch).glob("panel_history/snapshot-*/as_of=*"))
