@@ -64,12 +64,20 @@ def panel_history_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that only one of two panel histories holds ('added', 'removed'), or whose figures differ ('changed').
 
     Both histories go through one aggregate by key, which brings equal keys together without a join. NULL equals NULL.
+    Rows are dealt out by customer, so that a customer's rows, which are much alike, stay together and pack well. They
+    pack so well that the number of partitions must be given: merged by packed size, one would outgrow a task's memory.
     """
-    figures = F.struct(*PANEL_VALUES)
-    sides = old.select(*PANEL_KEY, figures.alias("old"), F.lit(None).cast(old.select(figures).schema[0].dataType).alias("new")).unionByName(
-        new.select(*PANEL_KEY, F.lit(None).cast(new.select(figures).schema[0].dataType).alias("old"), figures.alias("new"))
+    rows = [side.select(*PANEL_KEY, *PANEL_VALUES, F.lit(is_new).alias("is_new")) for is_new, side in ((False, old), (True, new))]
+    sides = {"old": ~F.col("is_new"), "new": F.col("is_new")}
+    figures = [(side, c, f"{side}_{name}") for c, name in PANEL_VALUES.items() for side in sides]
+    # Plain values, not structs, so that the aggregate need not sort.
+    partitions = int(old.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = rows[0].unionByName(rows[1]).repartition(partitions, "cust_key").groupBy(*PANEL_KEY).agg(
+        *[F.max(held).alias(side) for side, held in sides.items()],
+        *[F.max(F.when(sides[side], F.col(c))).alias(name) for side, c, name in figures],
     )
-    both = sides.groupBy(*PANEL_KEY).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
-    values = [F.col(f"{side}.{c}").alias(f"{side}_{name}") for c, name in PANEL_VALUES.items() for side in ("old", "new")]
-    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(*PANEL_KEY, change.alias("change"), *values)
+    change = F.when(~F.col("old"), "added").when(~F.col("new"), "removed").otherwise("changed")
+    equal = F.col("old") & F.col("new")
+    for name in PANEL_VALUES.values():
+        equal = equal & F.col(f"old_{name}").eqNullSafe(F.col(f"new_{name}"))
+    return both.where(~equal).select(*PANEL_KEY, change.alias("change"), *[name for _, _, name in figures])

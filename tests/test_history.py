@@ -65,6 +65,13 @@ def test_panel_histories_compared_both_ways(spark):
     assert back == {(4, "gone"): "added", (9, "gone"): "removed", (4, "other"): "changed"}
 
 
+def test_panel_histories_are_dealt_out_once_by_customer(spark):
+    columns = "as_of date, N smallint, cust_key string, total_spent_amt decimal(20,2), total_active_days int, total_txn_cnt int"
+    rows = spark.createDataFrame([(dt.date(2024, 1, 4), 4, "a", None, 1, 1)], columns)
+    plan = history.panel_history_diff(rows, rows)._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange ") == 1 and "hashpartitioning(cust_key" in plan and "SortAggregate" not in plan
+
+
 def test_the_last_line_of_the_last_delivery_counts(spark, scratch):
     """The deliveries are made up; their texts are what CSV files tend to spoil."""
     lines = [
