@@ -170,3 +170,12 @@ def test_backfill_is_stored_without_a_sort_by_date(spark, scratch):
     i = Inputs(spark, data_dir("sf0.001"))
     job.backfill_panels(i.current("cust_key", "txn_date", "txn_amt"), i.calendar, i.report_dates, scratch)
     assert not list(Path(scratch).glob("panel_history/snapshot-*/as_of=*"))
+
+
+def test_active_set_of_many_weeks_needs_no_map_of_days(spark):
+    """One horizon over every week end of the calendar: no table of days is sent to the tasks."""
+    i = Inputs(spark, data_dir("sf0.001"))
+    weeks = cal.week_table(i.calendar).select(F.col("week_end").alias("as_of"), "week_end")
+    rows = panel.panel_for_bounds(i.current("cust_key", "txn_date", "txn_amt"), panel.period_bounds(weeks, horizons=(4,)))
+    assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.groupBy("as_of", "cust_key").count().where("count > 1").count() == 0 and rows.count() > 0
