@@ -56,6 +56,11 @@ def read_quarantine(spark: SparkSession, warehouse: str, arrival: tuple[str, ...
     return ingest.quarantine_from_triage(read_table(spark, table_path(warehouse, "ingest")), arrival)
 
 
+def read_current(spark: SparkSession, warehouse: str, arrival: tuple[str, ...] = ingest.ARRIVAL) -> DataFrame:
+    """Current transactions of the stored bronze table, without the landing file, which no later step needs."""
+    return ingest.latest_versions(read_bronze(spark, warehouse, arrival).select(*ingest.TYPED_COLUMNS, arrival[0]), order=arrival[0])
+
+
 # ---- dimensions ---------------------------------------------------------
 
 
@@ -253,15 +258,11 @@ def run_reporting_job(
     load_rules(rules, warehouse)
     load_calendar(calendar, warehouse)
     ingest_feed(raw, warehouse, arrival)
-    bronze = read_bronze(spark, warehouse, arrival)
-    # The current transactions feed both the gold sync and the panel, which reads three of their columns.
-    current_path = table_path(warehouse, "current_txn")
-    replace_table(ingest.latest_versions(bronze, order=arrival[0]), current_path)
-    current = read_table(spark, current_path)
-    silver = publish_silver(clean(current, valid_rules, clean_method))
+    silver = publish_silver(clean(read_current(spark, warehouse, arrival), valid_rules, clean_method))
     delayed = add_delay(silver, calendar, delay_method, span)
     gold = sync_gold(delayed, warehouse, initial=initial_gold)
-    store_panel(current, calendar, today, warehouse)
+    # After the sync the gold table holds exactly the current transactions, so they are not put together again.
+    store_panel(gold, calendar, today, warehouse)
     return gold
 
 

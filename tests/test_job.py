@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -54,6 +55,11 @@ def test_job_stores_every_table(spark, inputs, scratch):
     assert spark.table("global_temp.silver_txn_data").count() == gold.count()
 
 
+def test_job_stores_no_table_between_bronze_and_gold(spark, inputs, scratch):
+    run(spark, inputs, scratch, "rules", "sequence")
+    assert {p.name for p in Path(scratch).iterdir()} == {"ingest", "rules", "calendar", "gold_txn", "gold_panel"}
+
+
 def test_invalid_rules_stop_the_job_before_any_write(spark, inputs, scratch):
     bad = inputs.table("clean_rules").withColumn("priority", F.lit(5))
     with pytest.raises(InvalidRulesError):
