@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardledger import schemas
+from cardledger.functions import short_txn_id
 from cardledger.operators import ingest
 from cardledger.operators.calendar import CalendarSpan
 from cardledger.operators.cleaning import clean_by_rules
@@ -288,6 +289,8 @@ def customer_day_changes(arriving: DataFrame, stored: DataFrame | None) -> DataF
 
     A version counts if it landed after the stored one of its transaction, which is then taken out.
     """
+    arriving = arriving.withColumn("txn_id", short_txn_id("txn_id"))
+    stored = stored.withColumn("txn_id", short_txn_id("txn_id")) if stored is not None else None
     new = latest_versions(arriving)
     old = latest_versions(stored.join(new.select("txn_id"), "txn_id", "left_semi")) if stored is not None else new.limit(0)
     both = new.select("txn_id", F.struct(*new.columns).alias("new")).join(

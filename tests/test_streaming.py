@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 from cardledger import schemas
+from cardledger.functions import short_txn_id
 from cardledger.operators import ingest, reports
 from cardledger.operators.calendar import build_calendar, validate_calendar
 from cardledger.operators.rules import Rule
@@ -160,3 +161,10 @@ def test_days_that_differ_are_listed(spark):
     compared = reports.compare_daily_totals(totals((1, 1), (2, 1), (3, 1)), totals((1, 1), (2, 0), (4, 1)))
     found = {r["txn_date"].day: (r["batch_txns"], r["stream_txns"], r["agree"]) for r in compared.collect()}
     assert found == {1: (1, 1, True), 2: (1, 1, False), 3: (1, None, False), 4: (None, 1, False)}
+
+
+def test_short_ids_tell_apart_what_ids_do(spark):
+    """Made-up ids: the same digits in capitals and small letters are two transactions."""
+    ids = ["0A1B2C3D-0000-4000-8000-00000000000F", "0a1b2c3d-0000-4000-8000-00000000000f", "0A1B2C3D-0000-4000-8000-00000000000f", "x", None]
+    keys = [r[0] for r in spark.createDataFrame([(i,) for i in ids], "i string").select(short_txn_id("i")).collect()]
+    assert len(set(map(str, keys))) == 5 and [k and len(k) for k in keys] == [16, 36, 36, 1, None]
