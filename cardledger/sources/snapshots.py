@@ -107,7 +107,8 @@ def replace_table(
     if tag:
         snap = f"{snap}-{tag}"
     writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
-    writer = writer_df.write.mode("errorifexists")
+    # Ids and descriptions make up most of the bytes, and zstd packs them better than the default.
+    writer = writer_df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/{snap}")

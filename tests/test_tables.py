@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 from decimal import Decimal
 
 import pytest
@@ -126,3 +127,9 @@ def test_run_folders_live_under_the_shared_checkpoint_folder(spark):
     assert base == spark.sparkContext.getCheckpointDir().rstrip("/")
     a, b = new_run_dir(spark, "x"), new_run_dir(spark, "x")
     assert a.startswith(base + "/cardledger/x-") and a != b
+
+
+def test_snapshots_are_packed_with_zstd(spark, scratch):
+    name = replace_table(spark.range(3).toDF("n"), f"{scratch}/t")
+    files = [p.name for p in Path(f"{scratch}/t/{name}").glob("part-*")]
+    assert files and all(f.endswith(".zstd.parquet") for f in files)
