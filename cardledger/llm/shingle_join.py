@@ -265,10 +265,9 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     # no two sets are compared at each of their places again. Blocks of members outside that component meet all blocks;
     # its own don't meet each other.
     rooted = members.join(roots, "node", "left").select("path", "node", "rep", F.coalesce("root", "node").alias("root"))
-    several = rooted.groupBy("path").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    open_ = rooted.join(several.select("path"), "path").checkpoint()
-    mains = open_.groupBy("path", "root").agg(F.count("*").alias("n")).groupBy("path").agg(F.max(F.struct("n", "root"))["root"].alias("g"))
-    joined = open_.join(mains, "path").select("g", "node", "rep", "root").distinct()
+    parts = rooted.groupBy("path", "root").agg(F.count("*").alias("n")).groupBy("path").agg(F.count("*").alias("parts"), F.max(F.struct("n", "root"))["root"].alias("g"))
+    # What follows reads the joined places several times, so they are stored.
+    joined = rooted.join(parts.where("parts > 1").select("path", "g"), "path").select("g", "node", "rep", "root").distinct().checkpoint()
     in_main = F.col("root") == F.col("g")
     sizes = joined.groupBy("g").agg(
         F.ceil(F.count_if(~in_main) / BLOCK_SETS).cast("int").alias("others"), F.ceil(F.count_if(in_main) / BLOCK_SETS).cast("int").alias("mains")
