@@ -82,7 +82,8 @@ def panel_for_bounds(txns: DataFrame, bounds: DataFrame) -> DataFrame:
     """Panel rows for every (as_of, N) in `bounds` (from `period_bounds`).
 
     Columns: as_of, cust_key, N, last_day_of_curr_wk, total_spent_amt,
-    total_active_days, total_txn_cnt.
+    total_active_days, total_txn_cnt. A customer's rows follow each other in one
+    partition.
     """
     spark = txns.sparkSession
     rows = sorted(_collect_bounds(bounds), key=lambda b: (b["as_of"], b["N"]))
@@ -164,6 +165,34 @@ def _panel_rows(bounds: list, lo: dt.date, hi: dt.date) -> Callable[[Iterator[pa
     return rows
 
 
+def active_set_changes(panel: DataFrame, dates: DataFrame, days: int = 7) -> DataFrame:
+    """Customers in just one of two active sets: that of an as_of in `dates`, and that of the date `days` days before.
+
+    `panel` comes from `panel_for_bounds`, for one horizon. As it keeps a customer's rows together, the sets are compared
+    customer by customer: no task gathers more, and only changes leave it.
+    """
+    compared = np.array(sorted((r["as_of"] - dt.date(1970, 1, 1)).days for r in dates.select("as_of").distinct().collect()), np.int64)
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, firsts in _whole_customers(batches):
+            customer = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, table.num_rows)))
+            day = table["as_of"].cast(pa.int32()).to_numpy()
+            later, earlier = (
+                customer[known] * len(compared) + np.searchsorted(compared, on[known])
+                for on, known in ((on, np.isin(on, compared)) for on in (day, day + days))
+            )
+            for change, found in (("entered", np.setdiff1d(later, earlier)), ("left", np.setdiff1d(earlier, later))):
+                if len(found):
+                    who, which = np.divmod(found, len(compared))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(compared[which].astype(np.int32)).cast(pa.date32()),
+                        table["cust_key"].combine_chunks().take(pa.array(firsts[who])),
+                        pa.array([change] * len(found)),
+                    ], ["as_of", "cust_key", "change"])
+
+    return panel.select("as_of", "cust_key").mapInArrow(changes, "as_of date, cust_key string, change string")
+
+
 def single_date_bounds(spark: SparkSession, week_end: dt.date, horizons=PANEL_HORIZONS, as_of: dt.date | None = None) -> DataFrame:
     """Bounds for one resolved week end, computed on the driver (a handful of rows)."""
     rows = []

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardledger.operators import calendar as cal
-from cardledger.operators import panel
+from cardledger.operators import ingest, panel
 from cardledger.plans import catalog
 from cardledger.plans.inputs import REPORT_DATE, Inputs
 from tests.conftest import data_dir
@@ -179,3 +179,29 @@ def test_active_set_of_many_weeks_needs_no_map_of_days(spark):
     rows = panel.panel_for_bounds(i.current("cust_key", "txn_date", "txn_amt"), panel.period_bounds(weeks, horizons=(4,)))
     assert "Broadcast" not in rows._jdf.queryExecution().executedPlan().toString()
     assert rows.groupBy("as_of", "cust_key").count().where("count > 1").count() == 0 and rows.count() > 0
+
+
+def test_changes_between_active_sets(spark):
+    """Sets of made-up customers on made-up dates; the last compared date has no panel, and one date is not compared."""
+    active = {D(2024, 1, 4): "AB", D(2024, 1, 11): "BC", D(2024, 1, 18): "BC", D(2024, 2, 8): "A"}
+    rows = sorted((c, d) for d, customers in active.items() for c in customers)
+    dates = spark.createDataFrame([(D(2024, 1, 11),), (D(2024, 1, 18),), (D(2024, 1, 25),)], "as_of date")
+    changes = panel.active_set_changes(spark.createDataFrame(rows, "cust_key string, as_of date").coalesce(1), dates)
+    assert sorted(map(tuple, changes.collect())) == [
+        (D(2024, 1, 11), "A", "left"), (D(2024, 1, 11), "C", "entered"), (D(2024, 1, 25), "B", "left"), (D(2024, 1, 25), "C", "left"),
+    ]
+
+
+def test_weekly_changes_gather_no_panel_rows(spark):
+    """Each week adds a panel row per active customer, which may not be gathered again to compare the weeks."""
+    plan = catalog.panel_week_over_week(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    above = plan[: plan.rindex("MapInArrow")]
+    assert not any(step in above for step in ("Join", "Aggregate", "Sort", "Repartition"))
+
+
+def test_more_versions_take_more_tasks(spark, monkeypatch):
+    raw = Inputs(spark, data_dir("sf0.001")).raw
+    monkeypatch.setattr(ingest, "VERSIONS_PER_TASK", 50)
+    values = ingest.current_values(raw, "cust_key", "txn_date")
+    assert values.rdd.getNumPartitions() == -(-raw.count() // 50) > 8
+    assert values.count() == ingest.current_transactions(raw).count()
